@@ -35,11 +35,12 @@ def clean_budget(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame
 
 
 def expense_rows_prepared(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
-                          rates: DataFrame) -> DataFrame:
+                          rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Qualifying expense rows with resolved ids, dates, parsed amounts and rates.
 
     Keeps ``source_file``, ``id``, ``landed_at`` and the raw period and amount
-    text next to the silver columns, for queries that need them.
+    text next to the silver columns, for queries that need them, plus any
+    ``keep`` columns of the input.
     """
     t = tagged_expense_rows(expense_rows, projects, aliases)
     prepared = t.select(
@@ -49,7 +50,7 @@ def expense_rows_prepared(expense_rows: DataFrame, projects: DataFrame, aliases:
         F.col("_reg_currency").alias("original_currency"),
         month_end("year", "month").alias("date"),
         "source_file", "id", "landed_at", "year", "month",
-        F.col("amount_local").alias("amount_text"))
+        F.col("amount_local").alias("amount_text"), *keep)
     with_rate = attach_rate(prepared, rates)
     return with_rate.withColumn("amount_eur", F.col("amount_local") * F.col("rate"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from budgetmart.operators import (bronze, currency, gold, labels, quality, registry, reporting, sampling,
                                   silver, star, versions)
+from budgetmart.plans import publish
 from budgetmart.plans.layers import Layers
 
 
@@ -372,3 +373,20 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.heavy_projects(Layers(spark, tables_dir).clean_expenses)
+
+
+# ---- published and staged outputs ----------------------------------------------
+
+def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write gold, five dimensions and the fact below the work folder; return the fact."""
+    return publish.publish_star_schema(spark, tables_dir)
+
+
+def reload_gold_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold written as headed CSV and read back with its schema."""
+    return publish.reload_gold_export(spark, tables_dir)
+
+
+def staged_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The restartable staged flow; returns the stored long fact."""
+    return publish.staged_layer_run(spark, tables_dir)
