@@ -154,8 +154,8 @@ rate_usable AS (
     AND json_type(payload, '$.conversion_rates.EUR') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
 ),
 rate_latest AS (
-  SELECT currency, arg_max(rate, (requested_at, response_id)) AS rate,
-         arg_max(requested_at, (requested_at, response_id)) AS rated_at
+  SELECT currency, arg_max_null(rate, (requested_at, response_id)) AS rate,
+         arg_max_null(requested_at, (requested_at, response_id)) AS rated_at
   FROM rate_usable GROUP BY currency
 ),
 rate_table AS (

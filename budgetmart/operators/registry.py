@@ -109,8 +109,8 @@ alias_walk AS (
     FROM walk w JOIN project_aliases a ON a.alias_id = w.cur
     WHERE NOT list_contains(w.visited, w.cur)
   )
-  SELECT alias_id, arg_max(cur, hops) AS cur, max(hops) AS hops,
-         arg_max(len(visited), hops) AS n_visited
+  SELECT alias_id, arg_max_null(cur, hops) AS cur, max(hops) AS hops,
+         arg_max_null(len(visited), hops) AS n_visited
   FROM walk GROUP BY alias_id
 ),
 alias_resolved AS (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from budgetmart.operators import (bronze, currency, gold, labels, quality, registry, reporting, sampling,
                                   silver, star, versions)
-from budgetmart.plans import publish
+from budgetmart.plans import incremental, publish
 from budgetmart.plans.layers import Layers
 
 
@@ -390,3 +390,13 @@ def reload_gold_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restartable staged flow; returns the stored long fact."""
     return publish.staged_layer_run(spark, tables_dir)
+
+
+def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load only landing files not loaded before; returns the silver expense table."""
+    return incremental.incremental_file_ingest(spark, tables_dir)
+
+
+def expense_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed expense rows into the keyed silver table; returns the merged table."""
+    return incremental.expense_upsert_merge(spark, tables_dir)
