@@ -25,38 +25,44 @@ def file_token(name: Column | str, suffix: str) -> Column:
     return F.when(n.endswith(F.lit(suffix)), n.substr(F.lit(1), F.length(n) - F.lit(len(suffix))))
 
 
-def _tagged(rows: DataFrame, suffix: str, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def _tagged(rows: DataFrame, suffix: str, projects: DataFrame, aliases: DataFrame,
+            lookup: DataFrame | None) -> DataFrame:
     tokened = rows.withColumn("_file_token", file_token("source_file", suffix)) \
                   .filter(F.col("_file_token").isNotNull())
-    return tag_with_registry(tokened, "_file_token", project_lookup(projects, aliases))
+    return tag_with_registry(tokened, "_file_token",
+                             lookup if lookup is not None else project_lookup(projects, aliases))
 
 
-def tagged_budget_lines(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def tagged_budget_lines(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
+                        lookup: DataFrame | None = None) -> DataFrame:
     """Qualifying budget lines with the token and the resolved registry entry.
 
     Keeps every raw column plus ``_file_token``, ``_resolved_id``,
     ``_reg_country`` and ``_reg_currency``; shared by bronze, silver and the
     version queries.
     """
-    return _tagged(budget_rows, BUDGET_SUFFIX, projects, aliases) \
+    return _tagged(budget_rows, BUDGET_SUFFIX, projects, aliases, lookup) \
         .withColumn("budget_eur", nan_to_null("budget_eur"))
 
 
-def tagged_expense_rows(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def tagged_expense_rows(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
+                        lookup: DataFrame | None = None) -> DataFrame:
     """Qualifying expense rows with the token and the resolved registry entry."""
-    return _tagged(expense_rows, EXPENSE_SUFFIX, projects, aliases)
+    return _tagged(expense_rows, EXPENSE_SUFFIX, projects, aliases, lookup)
 
 
-def ingest_budget_files(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def ingest_budget_files(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
+                        lookup: DataFrame | None = None) -> DataFrame:
     """Bronze budget: raw columns, ``project_id`` as written in the file name, registry country."""
-    t = tagged_budget_lines(budget_rows, projects, aliases)
+    t = tagged_budget_lines(budget_rows, projects, aliases, lookup)
     return t.select("id", "year", "month", "department", "category", "budget_eur", "version",
                     F.col("_file_token").alias("project_id"), F.col("_reg_country").alias("country"))
 
 
-def ingest_expense_files(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def ingest_expense_files(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
+                         lookup: DataFrame | None = None) -> DataFrame:
     """Bronze expenses: raw columns, token as ``project_id``, registry country and currency."""
-    t = tagged_expense_rows(expense_rows, projects, aliases)
+    t = tagged_expense_rows(expense_rows, projects, aliases, lookup)
     return t.select("id", "year", "month", "department", "category", "amount_local", "amount_eur",
                     "currency", F.col("_file_token").alias("project_id"),
                     F.col("_reg_country").alias("country"),

@@ -27,6 +27,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return a plan that reads it.
+
+    Used for small derived tables that several joins or size checks reuse,
+    and for results that must not be recomputed differently (numbering).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Equi-join condition on ``cols`` where null equals null.
 

@@ -14,25 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetmart.operators.joins import broadcast_if_small
-from budgetmart.session import checkpoint_root
+from budgetmart.operators.joins import broadcast_if_small, cut_lineage
 
-# Cut the lineage of the alias walk every so many steps (chains are short in
-# practice; this only matters for pathological inputs).
-CHECKPOINT_EVERY = 8
+# Hops advanced per round of the alias walk before checking for unfinished
+# chains; real chains are one or two hops, so one round (one Spark action)
+# usually resolves every alias.
+HOPS_PER_ROUND = 4
 
 
 def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
     """One row per alias: ``alias_id, resolved_id, hops, registered``.
 
-    The walk is a distributed fixpoint: every round joins the unfinished
-    chains with the alias table and advances them one hop.  A chain stops at
+    The walk is a distributed fixpoint: every round joins the chains with the
+    alias table a few times, advancing each unfinished chain one hop per join,
+    then materializes the state (cutting the lineage) and checks whether any
+    chain is unfinished.  A chain stops at
     the first id that is not an alias, or when it revisits an alias (a cycle:
     ``resolved_id`` null, ``hops`` = distinct aliases visited).  The number of
     rounds is the longest chain plus one, and it is bounded by the alias
     count because every round either finishes a chain or visits a new alias.
     """
-    spark = aliases.sparkSession
     edges = aliases.select(F.col("alias_id").alias("_src"), F.col("project_id").alias("_dst"))
     state = aliases.select(
         "alias_id",
@@ -42,24 +43,12 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
         F.lit(False).alias("done"),
         F.lit(False).alias("cycle"),
     )
-    rounds = 0
-    while not state.filter(~F.col("done")).isEmpty():
-        rounds += 1
-        step = state.join(edges, state["cur"] == edges["_src"], "left")
-        is_alias = F.col("_src").isNotNull()
-        revisit = is_alias & F.array_contains("visited", F.col("cur"))
-        advance = ~F.col("done") & is_alias & ~revisit
-        state = step.select(
-            "alias_id",
-            F.when(advance, F.col("_dst")).otherwise(F.col("cur")).alias("cur"),
-            F.when(advance, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            F.when(advance, F.array_append("visited", F.col("cur"))).otherwise(F.col("visited"))
-            .alias("visited"),
-            (F.col("done") | ~advance).alias("done"),
-            (F.col("cycle") | (~F.col("done") & revisit)).alias("cycle"),
-        )
-        if rounds % CHECKPOINT_EVERY == 0 and checkpoint_root(spark, required=False):
-            state = state.checkpoint(eager=True)
+    while True:
+        for _ in range(HOPS_PER_ROUND):
+            state = _advance(state, edges)
+        state = cut_lineage(state)
+        if state.filter(~F.col("done")).isEmpty():
+            break
     ids = projects.select(F.col("project_id").alias("_reg")).distinct()
     resolved = state.select(
         "alias_id",
@@ -70,6 +59,23 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
             .select("alias_id", "resolved_id", "hops", F.col("_reg").isNotNull().alias("registered")))
 
 
+def _advance(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move every unfinished chain one hop along the alias table."""
+    step = state.join(edges, state["cur"] == edges["_src"], "left")
+    is_alias = F.col("_src").isNotNull()
+    revisit = is_alias & F.array_contains("visited", F.col("cur"))
+    advance = ~F.col("done") & is_alias & ~revisit
+    return step.select(
+        "alias_id",
+        F.when(advance, F.col("_dst")).otherwise(F.col("cur")).alias("cur"),
+        F.when(advance, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
+        F.when(advance, F.array_append("visited", F.col("cur"))).otherwise(F.col("visited"))
+        .alias("visited"),
+        (F.col("done") | ~advance).alias("done"),
+        (F.col("cycle") | (~F.col("done") & revisit)).alias("cycle"),
+    )
+
+
 def project_lookup(projects: DataFrame, aliases: DataFrame) -> DataFrame:
     """Token -> registered project: ``token, project_id, country, currency``.
 
@@ -82,7 +88,7 @@ def project_lookup(projects: DataFrame, aliases: DataFrame) -> DataFrame:
     chains = resolve_alias_chains(aliases, projects).filter("registered")
     via_alias = (chains.join(reg, chains["resolved_id"] == reg["project_id"])
                  .select(F.col("alias_id").alias("token"), "project_id", "country", "currency"))
-    return direct.unionByName(via_alias)
+    return cut_lineage(direct.unionByName(via_alias))
 
 
 def tag_with_registry(rows: DataFrame, token: str, lookup: DataFrame) -> DataFrame:

@@ -22,14 +22,14 @@ OPEN_PERIOD_START = "2025-07-31"
 
 
 def actual_rows(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
-                rates: DataFrame) -> DataFrame:
+                rates: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Distinct raw expense rows, prepared as silver, keeping only dated rows.
 
     The distinct runs on the raw rows (all ten columns, so one hot project
     still spreads over every reducer); Spark aggregates partially before the
     shuffle.
     """
-    prepared = expense_rows_prepared(expense_rows.distinct(), projects, aliases, rates)
+    prepared = expense_rows_prepared(expense_rows.distinct(), projects, aliases, rates, lookup=lookup)
     return prepared.filter(F.col("date").isNotNull())
 
 

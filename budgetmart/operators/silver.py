@@ -19,30 +19,33 @@ SILVER_EXPENSE_COLUMNS = ["department", "category", "amount_local", "project_id"
                           "original_currency", "date", "rate", "amount_eur"]
 
 
-def budget_lines_dated(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def budget_lines_dated(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
+                       lookup: DataFrame | None = None) -> DataFrame:
     """Qualifying budget lines with resolved ids and dates, keeping raw ``version``,
     ``landed_at``, ``source_file`` and ``id`` for the version-aware queries."""
-    t = tagged_budget_lines(budget_rows, projects, aliases)
+    t = tagged_budget_lines(budget_rows, projects, aliases, lookup)
     return t.select("department", "category", "budget_eur",
                     F.col("_resolved_id").alias("project_id"), F.col("_reg_country").alias("country"),
                     month_end("year", "month").alias("date"),
                     "version", "landed_at", "source_file", "id", "year", "month")
 
 
-def clean_budget(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_budget(budget_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
+                 lookup: DataFrame | None = None) -> DataFrame:
     """Silver budget: ``department, category, budget_eur, project_id, country, date``."""
-    return budget_lines_dated(budget_rows, projects, aliases).select(*SILVER_BUDGET_COLUMNS)
+    return budget_lines_dated(budget_rows, projects, aliases, lookup).select(*SILVER_BUDGET_COLUMNS)
 
 
 def expense_rows_prepared(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame,
-                          rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+                          rates: DataFrame, keep: tuple[str, ...] = (),
+                          lookup: DataFrame | None = None) -> DataFrame:
     """Qualifying expense rows with resolved ids, dates, parsed amounts and rates.
 
     Keeps ``source_file``, ``id``, ``landed_at`` and the raw period and amount
     text next to the silver columns, for queries that need them, plus any
     ``keep`` columns of the input.
     """
-    t = tagged_expense_rows(expense_rows, projects, aliases)
+    t = tagged_expense_rows(expense_rows, projects, aliases, lookup)
     prepared = t.select(
         "department", "category",
         parse_amount("amount_local").alias("amount_local"),

@@ -51,10 +51,25 @@ def named_dimension(gold: DataFrame, value_col: str, key_col: str) -> DataFrame:
 
 
 def dimensions(gold: DataFrame) -> dict[str, DataFrame]:
-    """All five dimensions of the star schema, keyed by table name."""
+    """All five dimensions of the star schema, keyed by table name.
+
+    The four text dimensions come from one pass over gold: every (dimension,
+    value) pair is numbered in a single distributed sort, and each
+    dimension's keys are shifted to start at 1 by subtracting its first
+    number (a four-row table, broadcast).
+    """
+    pairs = gold.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_d"), F.col(value_col).alias("_v"))
+        for i, (_, value_col, _) in enumerate(NAMED_DIMENSIONS)])).alias("_kv"))
+    values = pairs.select("_kv._d", "_kv._v").distinct()
+    numbered = number_in_order(values, ["_d", "_v"], "_seq")
+    first = numbered.groupBy("_d").agg(F.min("_seq").alias("_first"))
+    keyed = numbered.join(F.broadcast(first), "_d").withColumn("_key", (F.col("_seq") - F.col("_first") + 1)
+                                                               .cast("int"))
     dims = {"dim_date": dim_date(gold)}
-    for table, value_col, key_col in NAMED_DIMENSIONS:
-        dims[table] = named_dimension(gold, value_col, key_col)
+    for i, (table, value_col, key_col) in enumerate(NAMED_DIMENSIONS):
+        dims[table] = keyed.filter(F.col("_d") == i).select(F.col("_v").alias(value_col),
+                                                            F.col("_key").alias(key_col))
     return dims
 
 

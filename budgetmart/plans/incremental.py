@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from budgetmart import schemas
 from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX
-from budgetmart.operators.silver import SILVER_EXPENSE_COLUMNS, clean_budget, expense_rows_prepared
+from budgetmart.operators.silver import SILVER_EXPENSE_COLUMNS, clean_budget
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import is_complete, list_children, write_parquet
 from budgetmart.session import work_path
@@ -70,9 +70,8 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str, state_dir: str
         expense_new = layers.expense_rows.join(
             names.filter(F.col("kind") == "expenses").select(F.col("file_name").alias("source_file")),
             "source_file", "left_semi")
-        budget_clean = clean_budget(budget_new, layers.projects, layers.aliases)
-        expense_clean = expense_rows_prepared(expense_new, layers.projects, layers.aliases, layers.rates) \
-            .select(*SILVER_EXPENSE_COLUMNS)
+        budget_clean = clean_budget(budget_new, layers.projects, layers.aliases, layers.lookup)
+        expense_clean = layers.prepared_expenses(expense_new).select(*SILVER_EXPENSE_COLUMNS)
         write_parquet(budget_clean, f"{root}/silver_budget/{BATCH_PREFIX}{batch}")
         write_parquet(expense_clean, f"{root}/silver_expenses/{BATCH_PREFIX}{batch}")
         write_parquet(new_files.select("path", "modified_at"), f"{root}/loaded/{BATCH_PREFIX}{batch}")
@@ -101,8 +100,7 @@ def merge_rows(layers: Layers) -> DataFrame:
     """Prepared expense rows carrying what a merge needs to pick a winner per key."""
     raw = layers.expense_rows.withColumn("_src_amount_eur", F.col("amount_eur")) \
         .withColumn("_src_currency", F.col("currency"))
-    return expense_rows_prepared(raw, layers.projects, layers.aliases, layers.rates,
-                                 keep=("_src_amount_eur", "_src_currency"))
+    return layers.prepared_expenses(raw, keep=("_src_amount_eur", "_src_currency"))
 
 
 def merge_by_key(target: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def dim_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.fact_expenses(Layers(spark, tables_dir).gold)
+    return star.fact_expenses(Layers(spark, tables_dir).staged_gold)
 
 
 def dim_keyed_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +159,8 @@ def budget_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reporting ----------------------------------------------------------------
 
 def _actuals(layers: Layers) -> DataFrame:
-    return reporting.actual_rows(layers.expense_rows, layers.projects, layers.aliases, layers.rates)
+    return reporting.actual_rows(layers.expense_rows, layers.projects, layers.aliases, layers.rates,
+                                 layers.lookup)
 
 
 def _latest(layers: Layers) -> DataFrame:
@@ -263,7 +264,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "budget_rows": layers.budget_rows, "expense_rows": layers.expense_rows,
         "ingest_budget_files": layers.bronze_budget, "ingest_expense_files": layers.bronze_expenses,
         "clean_budget": layers.clean_budget, "clean_expenses": layers.clean_expenses,
-        "budget_vs_actual": layers.gold, "fact_expenses": star.fact_expenses(layers.gold),
+        "budget_vs_actual": layers.gold, "fact_expenses": star.fact_expenses(layers.staged_gold),
         "fact_analysis": star.fact_analysis(layers.clean_budget, layers.clean_expenses)})
 
 
@@ -286,7 +287,7 @@ def duplicate_expense_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tagged_expenses(layers: Layers) -> DataFrame:
-    return bronze.tagged_expense_rows(layers.expense_rows, layers.projects, layers.aliases)
+    return bronze.tagged_expense_rows(layers.expense_rows, layers.projects, layers.aliases, layers.lookup)
 
 
 def currency_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ def landing_lag_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
     return quality.ingest_manifest(layers.landing_files, layers.budget_rows, layers.expense_rows,
-                                   registry.project_lookup(layers.projects, layers.aliases))
+                                   layers.lookup)
 
 
 def project_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,8 +341,9 @@ def project_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
-    dims = layers.dimensions()
-    return quality.dimension_key_integrity(layers.gold, dims, star.fact_expenses(layers.gold, dims))
+    gold_df = layers.staged_gold
+    dims = star.dimensions(gold_df)
+    return quality.dimension_key_integrity(gold_df, dims, star.fact_expenses(gold_df, dims))
 
 
 def conform_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,8 +361,7 @@ def audit_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, s
     """
     layers = Layers(spark, tables_dir)
     sampled = sampling.audit_sample(layers.expense_rows, fraction, seed)
-    return silver.expense_rows_prepared(sampled, layers.projects, layers.aliases, layers.rates) \
-        .select(*silver.SILVER_EXPENSE_COLUMNS)
+    return layers.prepared_expenses(sampled).select(*silver.SILVER_EXPENSE_COLUMNS)
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetmart.operators import bronze, currency, gold, silver, star
+from budgetmart.operators import bronze, currency, gold, registry, silver, star
+from budgetmart.operators.joins import cut_lineage
 from budgetmart.sources.tables import Landing
 
 
@@ -46,27 +47,38 @@ class Layers:
     def landing_files(self) -> DataFrame:
         return self.landing.landing_files
 
+    @cached_property
+    def lookup(self) -> DataFrame:
+        """Token -> registered project, resolved once per run and materialized (it is small)."""
+        return registry.project_lookup(self.projects, self.aliases)
+
     @cached_property
     def rates(self) -> DataFrame:
-        return currency.rate_table(self.rate_responses)
+        """The rate table, materialized once per run (one row per currency code)."""
+        return cut_lineage(currency.rate_table(self.rate_responses))
 
     @cached_property
     def bronze_budget(self) -> DataFrame:
-        return bronze.ingest_budget_files(self.budget_rows, self.projects, self.aliases)
+        return bronze.ingest_budget_files(self.budget_rows, self.projects, self.aliases, self.lookup)
 
     @cached_property
     def bronze_expenses(self) -> DataFrame:
-        return bronze.ingest_expense_files(self.expense_rows, self.projects, self.aliases)
+        return bronze.ingest_expense_files(self.expense_rows, self.projects, self.aliases, self.lookup)
 
     @cached_property
     def budget_lines(self) -> DataFrame:
         """Silver budget plus raw version, landed_at, source_file, id, year, month."""
-        return silver.budget_lines_dated(self.budget_rows, self.projects, self.aliases)
+        return silver.budget_lines_dated(self.budget_rows, self.projects, self.aliases, self.lookup)
 
     @cached_property
     def expense_lines(self) -> DataFrame:
         """Silver expenses plus source_file, id, landed_at, year, month, amount_text."""
-        return silver.expense_rows_prepared(self.expense_rows, self.projects, self.aliases, self.rates)
+        return silver.expense_rows_prepared(self.expense_rows, self.projects, self.aliases, self.rates,
+                                            lookup=self.lookup)
+
+    def prepared_expenses(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Any subset or variant of the raw expense rows, prepared like silver."""
+        return silver.expense_rows_prepared(rows, self.projects, self.aliases, self.rates, keep, self.lookup)
 
     @cached_property
     def clean_budget(self) -> DataFrame:
@@ -80,5 +92,10 @@ class Layers:
     def gold(self) -> DataFrame:
         return gold.budget_vs_actual(self.clean_budget, self.clean_expenses)
 
+    @cached_property
+    def staged_gold(self) -> DataFrame:
+        """Gold computed once and materialized, for jobs that read it several times."""
+        return cut_lineage(self.gold)
+
     def dimensions(self, gold_df: DataFrame | None = None) -> dict[str, DataFrame]:
         return star.dimensions(gold_df if gold_df is not None else self.gold)

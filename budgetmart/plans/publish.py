@@ -98,11 +98,9 @@ def staged_layer_run(spark: SparkSession, tables_dir: str, stage_dir: str | None
     """
     root = (stage_dir or work_path(spark, "staged", _folder_key(tables_dir))).rstrip("/")
     layers = Layers(spark, tables_dir)
-    lookup = registry.project_lookup(layers.projects, layers.aliases)
-    bb = _stage(spark, f"{root}/bronze_budget",
-                lambda: bronze.ingest_budget_files(layers.budget_rows, layers.projects, layers.aliases))
-    be = _stage(spark, f"{root}/bronze_expenses",
-                lambda: bronze.ingest_expense_files(layers.expense_rows, layers.projects, layers.aliases))
+    lookup = layers.lookup
+    bb = _stage(spark, f"{root}/bronze_budget", lambda: layers.bronze_budget)
+    be = _stage(spark, f"{root}/bronze_expenses", lambda: layers.bronze_expenses)
     sb = _stage(spark, f"{root}/silver_budget", lambda: silver_budget_from_bronze(bb, lookup))
     se = _stage(spark, f"{root}/silver_expenses", lambda: silver_expenses_from_bronze(be, lookup, layers.rates))
     _stage(spark, f"{root}/dim_calendar", lambda: star.dim_calendar(sb, se))
