@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetmart.operators import (bronze, currency, gold, labels, quality, registry, reporting, sampling,
-                                  silver, star, versions)
+from budgetmart.operators import (bronze, currency, forecast, gold, labels, quality, registry, reporting, sampling,
+                                  silver, star, triangulation, versions)
 from budgetmart.plans import incremental, publish
 from budgetmart.plans.layers import Layers
 
@@ -401,3 +401,22 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expense_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge landed expense rows into the keyed silver table; returns the merged table."""
     return incremental.expense_upsert_merge(spark, tables_dir)
+
+
+# ---- derived rates, forecasts and anomalies ------------------------------------------
+
+def triangulate_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EUR rates for currencies without a usable direct rate, through cross rates."""
+    layers = Layers(spark, tables_dir)
+    return triangulation.triangulate_missing_rates(layers.rates, layers.rate_responses)
+
+
+def forecast_open_period_spend(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-31") -> DataFrame:
+    """Forecast EUR actuals of each open-month budget line from its recent history."""
+    layers = Layers(spark, tables_dir)
+    return forecast.forecast_open_period_spend(_latest(layers), _actuals(layers), as_of)
+
+
+def expense_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dated expense row with its robust z-score within (project, category, month)."""
+    return forecast.expense_anomaly_flags(_actuals(Layers(spark, tables_dir)))
