@@ -2,8 +2,9 @@
 
 CSV exports keep text exactly: leading and trailing blanks are preserved (Spark
 trims them by default), fields with separators, quotes or line breaks are
-quoted, and multi-line records are read back whole.  Every write replaces its
-target folder; Spark commits through a temporary folder and a ``_SUCCESS``
+quoted, multi-line records are read back whole, and nulls are written as a
+backslash and ``N`` so that an empty text and a missing one stay apart.  Every
+write replaces its target folder; Spark commits through a temporary folder and a ``_SUCCESS``
 marker, so a half-written output is never mistaken for a complete one.
 """
 
@@ -19,6 +20,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "escape": '"',
+    # Nulls are written as backslash-N so that an empty text value stays distinguishable.
+    "nullValue": "\\N",
 }
 
 
