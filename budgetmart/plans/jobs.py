@@ -420,3 +420,9 @@ def forecast_open_period_spend(spark: SparkSession, tables_dir: str, as_of: str
 def expense_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dated expense row with its robust z-score within (project, category, month)."""
     return forecast.expense_anomaly_flags(_actuals(Layers(spark, tables_dir)))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-31") -> DataFrame:
+    """Held-out accuracy of the forecast: forecast from ``as_of`` and compare with the known actuals."""
+    layers = Layers(spark, tables_dir)
+    return forecast.forecast_backtest(_latest(layers), _actuals(layers), as_of)
