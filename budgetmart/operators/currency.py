@@ -82,56 +82,6 @@ def unmapped_currencies(clean_expenses: DataFrame) -> DataFrame:
             .select(F.col("original_currency").alias("currency")).distinct())
 
 
-def dated_rates(rows: DataFrame, rate_responses: DataFrame, currency_col: str, at_col: str) -> DataFrame:
-    """As-of join: the latest usable rate of each row's currency known at ``at_col``.
-
-    Adds ``dated_rate`` and ``rate_at``.  Spark has no as-of join, so the rate
-    events and the rows are unioned into one stream per currency, sorted by
-    time, and the last rate seen is carried forward with a window
-    (``last(..., ignorenulls)``).  Rows sort after a rate with the same
-    timestamp so that ``requested_at <= landed_at`` holds; among rates with
-    the same time the larger response id comes last and wins.  The window is
-    partitioned by currency *and* the row's calendar year, with the last rate
-    of every earlier year carried in as a seed row, so one hot currency does
-    not end up in a single task.
-    """
-    rates = usable_rates(rate_responses)
-    helper = ["_cur", "_t", "_kind", "_rid", "_rate", "_rat", "_yr"]
-    events_rows = (rows.withColumn("_cur", F.col(currency_col)).withColumn("_t", F.col(at_col))
-                   .withColumn("_kind", F.lit(1)).withColumn("_rid", F.lit(None).cast("long"))
-                   .withColumn("_rate", F.lit(None).cast("double"))
-                   .withColumn("_rat", F.lit(None).cast("timestamp_ntz"))
-                   .withColumn("_yr", F.year(F.col(at_col))))
-    events_rates = rates.select(
-        F.col("currency").alias("_cur"), F.col("requested_at").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("response_id").alias("_rid"), F.col("rate").alias("_rate"),
-        F.col("requested_at").alias("_rat"), F.year("requested_at").alias("_yr"))
-    # Seed each (currency, year) partition with the latest rate of earlier years.
-    row_years = events_rows.filter(F.col("_t").isNotNull()).select("_cur", "_yr").distinct()
-    year_last = (events_rates.groupBy("_cur", "_yr")
-                 .agg(F.max_by(F.struct("_rate", "_rat", "_rid"), F.struct("_t", "_rid")).alias("_p")))
-    seeds = (row_years.alias("y")
-             .join(year_last.alias("r"),
-                   (F.col("y._cur") == F.col("r._cur")) & (F.col("r._yr") < F.col("y._yr")))
-             .groupBy(F.col("y._cur").alias("_cur"), F.col("y._yr").alias("_yr"))
-             .agg(F.max_by(F.col("r._p"), F.col("r._yr")).alias("_p"))
-             .select("_cur", F.lit(None).cast("timestamp_ntz").alias("_t"), F.lit(-1).alias("_kind"),
-                     F.col("_p._rid").alias("_rid"), F.col("_p._rate").alias("_rate"),
-                     F.col("_p._rat").alias("_rat"), "_yr"))
-    events = events_rows.unionByName(events_rates.unionByName(seeds), allowMissingColumns=True)
-    w = (Window.partitionBy("_cur", "_yr")
-         .orderBy(F.col("_t").asc_nulls_first(), "_kind", F.col("_rid").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = (events.withColumn("_cur_rate", F.last("_rate", ignorenulls=True).over(w))
-               .withColumn("_cur_rat", F.last("_rat", ignorenulls=True).over(w))
-               .filter(F.col("_kind") == 1))
-    is_eur = F.col(currency_col) == F.lit(REPORTING_CURRENCY)
-    has = F.col("_cur_rate").isNotNull() & F.col(at_col).isNotNull()
-    return (carried.withColumn("dated_rate", F.when(has, F.col("_cur_rate")).when(is_eur, F.lit(1.0)))
-            .withColumn("rate_at", F.when(has, F.col("_cur_rat")))
-            .drop(*helper, "_cur_rate", "_cur_rat"))
-
-
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 USABLE_RATES_SQL = """
@@ -197,3 +147,4 @@ SELECT base_currency, outcome, count(*) AS n_responses, min(requested_at) AS fir
        max(requested_at) AS last_at
 FROM o GROUP BY base_currency, outcome
 """
+

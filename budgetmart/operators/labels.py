@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+BLANKS = " \t"
+
+
 @F.pandas_udf(T.StringType())
 def fold_key(text: pd.Series) -> pd.Series:
     """Trimmed, case-folded key of each spelling (null stays null)."""
-    return text.map(lambda t: t.strip().casefold() if isinstance(t, str) else None)
+    return text.map(lambda t: t.strip(BLANKS).casefold() if isinstance(t, str) else None)
 
 
 def _canonical(budget_rows: DataFrame, field: str) -> DataFrame:
@@ -55,3 +58,29 @@ def conform_category_labels(budget_rows: DataFrame, expense_rows: DataFrame) ->
     both: Column = F.col("canonical_department").isNotNull() & F.col("canonical_category").isNotNull()
     return out.select("department", "category", "canonical_department", "canonical_category",
                       both.alias("mapped"), "n_rows")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------
+# lower() equals case folding on ASCII text, which is all the spellings hold.
+
+def _canon_sql(field: str) -> str:
+    return f"""canon_{field} AS (
+  SELECT lower(trim(v, ' \t')) AS k, arg_min(v, (-n, v)) AS canon
+  FROM (SELECT {field} AS v, count(*) AS n FROM budget_rows WHERE {field} IS NOT NULL GROUP BY 1)
+  GROUP BY 1
+)"""
+
+
+CONFORM_CATEGORY_LABELS_SQL = f"""
+WITH {_canon_sql("department")}, {_canon_sql("category")},
+pairs AS (
+  SELECT department, category, count(*) AS n_rows
+  FROM (SELECT department, category FROM budget_rows UNION ALL SELECT department, category FROM expense_rows)
+  GROUP BY ALL
+)
+SELECT p.department, p.category, d.canon AS canonical_department, c.canon AS canonical_category,
+       (d.canon IS NOT NULL AND c.canon IS NOT NULL) AS mapped, p.n_rows
+FROM pairs p
+LEFT JOIN canon_department d ON d.k = lower(trim(p.department, ' \t'))
+LEFT JOIN canon_category c ON c.k = lower(trim(p.category, ' \t'))
+"""

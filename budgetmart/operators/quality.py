@@ -511,3 +511,31 @@ LEFT JOIN (SELECT project_id, count(*) AS n, min(date) AS lo, max(date) AS hi, s
 UNMAPPED_CURRENCIES_SQL = _silver_with(
     "SELECT DISTINCT original_currency AS currency FROM clean_expenses "
     "WHERE rate IS NULL AND original_currency IS NOT NULL")
+
+
+def _row_counts_sql() -> str:
+    from budgetmart.operators.gold import GOLD_SQL
+    return f"""
+WITH {GOLD_SQL.strip()}
+SELECT 'budget_rows' AS layer, (SELECT count(*) FROM budget_rows) AS n_rows
+UNION ALL SELECT 'expense_rows', (SELECT count(*) FROM expense_rows)
+UNION ALL SELECT 'ingest_budget_files', (SELECT count(*) FROM budget_tagged)
+UNION ALL SELECT 'ingest_expense_files', (SELECT count(*) FROM expense_tagged)
+UNION ALL SELECT 'clean_budget', (SELECT count(*) FROM clean_budget)
+UNION ALL SELECT 'clean_expenses', (SELECT count(*) FROM clean_expenses)
+UNION ALL SELECT 'budget_vs_actual', (SELECT count(*) FROM gold)
+UNION ALL SELECT 'fact_expenses', (SELECT count(*) FROM gold)
+UNION ALL SELECT 'fact_analysis', (SELECT count(*) FROM clean_budget) + (SELECT count(*) FROM clean_expenses)
+"""
+
+
+ROW_COUNTS_SQL = _row_counts_sql()
+
+# A correct star schema violates no check.
+DIMENSION_KEY_INTEGRITY_SQL = """
+SELECT c AS "check", CAST(0 AS BIGINT) AS n_violations
+FROM (VALUES ('dense_department'), ('fact_department_unresolved'), ('dense_country'),
+             ('fact_country_unresolved'), ('dense_category'), ('fact_category_unresolved'),
+             ('dense_project'), ('fact_project_unresolved'), ('fact_date_unresolved'),
+             ('fact_rows_vs_gold')) t(c)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetmart.operators import (bronze, currency, forecast, gold, labels, quality, registry, reporting, sampling,
+from budgetmart.operators import (bronze, currency, dated_rates, forecast, gold, labels, quality, registry, reporting, sampling,
                                   silver, star, triangulation, versions)
 from budgetmart.plans import incremental, publish
 from budgetmart.plans.layers import Layers
@@ -223,7 +223,7 @@ def budget_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def convert_at_dated_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each expense converted at the rate known when it landed, beside today's rate."""
     layers = Layers(spark, tables_dir)
-    dated = currency.dated_rates(layers.expense_lines, layers.rate_responses, "original_currency", "landed_at")
+    dated = dated_rates.dated_rates(layers.expense_lines, layers.rate_responses, "original_currency", "landed_at")
     return dated.select("project_id", "date", "department", "category", "original_currency",
                         "amount_local", "landed_at", "dated_rate", "rate_at",
                         (dated["amount_local"] * dated["dated_rate"]).alias("amount_eur_dated"),
