@@ -37,6 +37,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """Persist a small derived table that several joins and size checks reuse.
+
+    The lineage of such a table is short (a few small scans), so a lost
+    executor simply recomputes it; nothing is written to shared storage.
+    """
+    return df.persist()
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Equi-join condition on ``cols`` where null equals null.
 

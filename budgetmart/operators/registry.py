@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from budgetmart.operators.joins import broadcast_if_small, cut_lineage
+from budgetmart.operators.joins import broadcast_if_small, cut_lineage, keep_small
 
 # Hops advanced per round of the alias walk before checking for unfinished
 # chains; real chains are one or two hops, so one round (one Spark action)
-# usually resolves every alias.
+# usually resolves every alias.  The lineage is cut every few rounds.
 HOPS_PER_ROUND = 4
+ROUNDS_PER_CHECKPOINT = 4
 
 
 def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
 
     The walk is a distributed fixpoint: every round joins the chains with the
     alias table a few times, advancing each unfinished chain one hop per join,
-    then materializes the state (cutting the lineage) and checks whether any
-    chain is unfinished.  A chain stops at
+    then keeps the state (cutting its lineage every few rounds) and checks
+    whether any chain is unfinished.  A chain stops at
     the first id that is not an alias, or when it revisits an alias (a cycle:
     ``resolved_id`` null, ``hops`` = distinct aliases visited).  The number of
     rounds is the longest chain plus one, and it is bounded by the alias
@@ -43,10 +44,12 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
         F.lit(False).alias("done"),
         F.lit(False).alias("cycle"),
     )
+    rounds = 0
     while True:
+        rounds += 1
         for _ in range(HOPS_PER_ROUND):
             state = _advance(state, edges)
-        state = cut_lineage(state)
+        state = cut_lineage(state) if rounds % ROUNDS_PER_CHECKPOINT == 0 else keep_small(state)
         if state.filter(~F.col("done")).isEmpty():
             break
     ids = projects.select(F.col("project_id").alias("_reg")).distinct()
@@ -88,7 +91,7 @@ def project_lookup(projects: DataFrame, aliases: DataFrame) -> DataFrame:
     chains = resolve_alias_chains(aliases, projects).filter("registered")
     via_alias = (chains.join(reg, chains["resolved_id"] == reg["project_id"])
                  .select(F.col("alias_id").alias("token"), "project_id", "country", "currency"))
-    return cut_lineage(direct.unionByName(via_alias))
+    return keep_small(direct.unionByName(via_alias))
 
 
 def tag_with_registry(rows: DataFrame, token: str, lookup: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from budgetmart.functions import calendar as cal
 from budgetmart.operators.gold import GOLD_SQL
-from budgetmart.operators.joins import broadcast_if_small, number_in_order
+from budgetmart.operators.joins import BROADCAST_MAX_ROWS, number_in_order, row_count_at_most
 from budgetmart.operators.silver import SILVER_SQL
 
 # (dimension table, value column in gold, key column)
@@ -81,8 +81,16 @@ def fact_expenses(gold: DataFrame, dims: dict[str, DataFrame] | None = None) ->
     """
     dims = dims or dimensions(gold)
     fact = gold.withColumn("date_id", cal.date_id("date"))
+    sides = {table: dims[table].select(F.col(value_col).alias("_v"), key_col)
+             for table, value_col, key_col in NAMED_DIMENSIONS}
+    # One size check covers all four dimensions together.
+    everything = None
+    for side in sides.values():
+        one = side.select(F.lit(1).alias("_x"))
+        everything = one if everything is None else everything.unionByName(one)
+    small = row_count_at_most(everything, BROADCAST_MAX_ROWS)
     for table, value_col, key_col in NAMED_DIMENSIONS:
-        d = broadcast_if_small(dims[table].select(F.col(value_col).alias("_v"), key_col))
+        d = F.broadcast(sides[table]) if small else sides[table]
         fact = fact.join(d, fact[value_col].eqNullSafe(d["_v"]), "left").drop("_v")
     return fact.select("date_id", "department_id", "country_id", "category_id", "project_id_numeric",
                        "budget_eur", "amount_eur")

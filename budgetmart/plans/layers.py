@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetmart.operators import bronze, currency, gold, registry, silver, star
-from budgetmart.operators.joins import cut_lineage
+from budgetmart.operators.joins import cut_lineage, keep_small
 from budgetmart.sources.tables import Landing
 
 
@@ -49,13 +49,13 @@ class Layers:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        """Token -> registered project, resolved once per run and materialized (it is small)."""
+        """Token -> registered project, resolved once per run and kept (it is small)."""
         return registry.project_lookup(self.projects, self.aliases)
 
     @cached_property
     def rates(self) -> DataFrame:
-        """The rate table, materialized once per run (one row per currency code)."""
-        return cut_lineage(currency.rate_table(self.rate_responses))
+        """The rate table, kept once per run (one row per currency code)."""
+        return keep_small(currency.rate_table(self.rate_responses))
 
     @cached_property
     def bronze_budget(self) -> DataFrame:
