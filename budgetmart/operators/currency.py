@@ -59,9 +59,23 @@ def attach_rate(rows: DataFrame, rates: DataFrame, currency_col: str = "original
 
 
 def rate_history(rate_responses: DataFrame) -> DataFrame:
-    """Every usable response with the previous rate of the same currency and the change."""
-    w = Window.partitionBy("currency").orderBy("requested_at", "response_id")
-    r = usable_rates(rate_responses).withColumn("prev_rate", F.lag("rate").over(w))
+    """Every usable response with the previous rate of the same currency and the change.
+
+    ``lag`` runs per (currency, day); the first response of a day takes the
+    last rate of the earlier days from a per-currency window over one marker
+    row per day, so a currency with many responses is never sorted in one task.
+    """
+    from budgetmart.operators.dated_rates import last_rate_before_buckets
+    unit = "day"
+    usable = usable_rates(rate_responses).withColumn("_bk", F.date_trunc(unit, "requested_at"))
+    w = Window.partitionBy("currency", "_bk").orderBy("requested_at", "response_id")
+    within = usable.withColumn("_lag", F.lag("rate").over(w)).withColumn("_rn", F.row_number().over(w))
+    events = usable.select(F.col("currency").alias("_cur"), F.col("requested_at").alias("_t"),
+                           F.col("response_id").alias("_rid"), F.col("rate").alias("_rate"),
+                           F.col("requested_at").alias("_rat"))
+    seeds = last_rate_before_buckets(events, usable.select(F.col("currency").alias("_cur"), "_bk"), unit)
+    j = within.join(seeds, (within["currency"] == seeds["_cur"]) & (within["_bk"] == seeds["_bk"]), "left")
+    r = j.withColumn("prev_rate", F.when(F.col("_rn") == 1, F.col("_seed_rate")).otherwise(F.col("_lag")))
     return r.select(
         "response_id", "currency", "requested_at", "rate", "prev_rate",
         F.when(F.col("prev_rate").isNotNull() & (F.col("prev_rate") != 0),

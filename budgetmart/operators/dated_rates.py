@@ -9,44 +9,66 @@ from budgetmart.operators.currency import REPORTING_CURRENCY, usable_rates
 from budgetmart.operators.silver import SILVER_SQL
 
 
+# Rows and rates are windowed per (currency, hour of time).  An hour of one
+# currency is the largest group a task ever sorts; earlier hours reach it only
+# as one seed row.
+BUCKET = "hour"
+
+
+def _bucket(ts, unit: str = BUCKET):
+    return F.date_trunc(unit, ts)
+
+
+def last_rate_before_buckets(rates: DataFrame, buckets: DataFrame, unit: str = BUCKET) -> DataFrame:
+    """For each (``_cur``, ``_bk``) of ``buckets``: the latest rate of any earlier bucket.
+
+    ``rates`` has ``_cur, _t, _rid, _rate, _rat``.  Each bucket's last rate
+    and each wanted bucket become one marker row; a window per currency over
+    these markers (one row per bucket, bounded by the calendar) carries the
+    last rate forward.  Returns ``_cur, _bk, _seed_rate, _seed_rat, _seed_rid``.
+    """
+    last = (rates.withColumn("_bk", _bucket("_t", unit)).groupBy("_cur", "_bk")
+            .agg(F.max_by(F.struct("_rate", "_rat", "_rid"), F.struct("_t", "_rid")).alias("_p"))
+            .withColumn("_kind", F.lit(1)))
+    wanted = buckets.select("_cur", "_bk").distinct().withColumn(
+        "_p", F.lit(None).cast("struct<_rate:double,_rat:timestamp_ntz,_rid:bigint>")).withColumn("_kind", F.lit(0))
+    w = (Window.partitionBy("_cur").orderBy("_bk", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (last.unionByName(wanted).withColumn("_seed", F.last("_p", ignorenulls=True).over(w))
+               .filter(F.col("_kind") == 0))
+    return carried.select("_cur", "_bk", F.col("_seed._rate").alias("_seed_rate"),
+                          F.col("_seed._rat").alias("_seed_rat"), F.col("_seed._rid").alias("_seed_rid"))
+
+
 def dated_rates(rows: DataFrame, rate_responses: DataFrame, currency_col: str, at_col: str) -> DataFrame:
     """As-of join: the latest usable rate of each row's currency known at ``at_col``.
 
-    Adds ``dated_rate`` and ``rate_at``.  Spark has no as-of join, so the rate
-    events and the rows are unioned into one stream per currency, sorted by
-    time, and the last rate seen is carried forward with a window
-    (``last(..., ignorenulls)``).  Rows sort after a rate with the same
-    timestamp so that ``requested_at <= landed_at`` holds; among rates with
-    the same time the larger response id comes last and wins.  The window is
-    partitioned by currency *and* the row's calendar year, with the last rate
-    of every earlier year carried in as a seed row, so one hot currency does
-    not end up in a single task.
+    Adds ``dated_rate`` and ``rate_at``.  Spark has no as-of join, so rates
+    and rows of one currency and one hour are unioned, sorted by time, and
+    the last rate seen is carried forward with a window
+    (``last(..., ignorenulls)``).  A rate at the same instant as a row counts
+    (rates sort first); among rates at one instant the larger response id
+    wins.  Each hour starts from a seed row holding the last rate of all
+    earlier hours, so no task ever sorts more than one currency-hour, however
+    hot the currency.
     """
-    rates = usable_rates(rate_responses)
-    helper = ["_cur", "_t", "_kind", "_rid", "_rate", "_rat", "_yr"]
+    rates = usable_rates(rate_responses).select(
+        F.col("currency").alias("_cur"), F.col("requested_at").alias("_t"),
+        F.col("response_id").alias("_rid"), F.col("rate").alias("_rate"), F.col("requested_at").alias("_rat"))
+    helper = ["_cur", "_t", "_kind", "_rid", "_rate", "_rat", "_bk"]
     events_rows = (rows.withColumn("_cur", F.col(currency_col)).withColumn("_t", F.col(at_col))
                    .withColumn("_kind", F.lit(1)).withColumn("_rid", F.lit(None).cast("long"))
                    .withColumn("_rate", F.lit(None).cast("double"))
                    .withColumn("_rat", F.lit(None).cast("timestamp_ntz"))
-                   .withColumn("_yr", F.year(F.col(at_col))))
-    events_rates = rates.select(
-        F.col("currency").alias("_cur"), F.col("requested_at").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("response_id").alias("_rid"), F.col("rate").alias("_rate"),
-        F.col("requested_at").alias("_rat"), F.year("requested_at").alias("_yr"))
-    # Seed each (currency, year) partition with the latest rate of earlier years.
-    row_years = events_rows.filter(F.col("_t").isNotNull()).select("_cur", "_yr").distinct()
-    year_last = (events_rates.groupBy("_cur", "_yr")
-                 .agg(F.max_by(F.struct("_rate", "_rat", "_rid"), F.struct("_t", "_rid")).alias("_p")))
-    seeds = (row_years.alias("y")
-             .join(year_last.alias("r"),
-                   (F.col("y._cur") == F.col("r._cur")) & (F.col("r._yr") < F.col("y._yr")))
-             .groupBy(F.col("y._cur").alias("_cur"), F.col("y._yr").alias("_yr"))
-             .agg(F.max_by(F.col("r._p"), F.col("r._yr")).alias("_p"))
-             .select("_cur", F.lit(None).cast("timestamp_ntz").alias("_t"), F.lit(-1).alias("_kind"),
-                     F.col("_p._rid").alias("_rid"), F.col("_p._rate").alias("_rate"),
-                     F.col("_p._rat").alias("_rat"), "_yr"))
+                   .withColumn("_bk", _bucket(F.col(at_col))))
+    events_rates = rates.withColumn("_kind", F.lit(0)).withColumn("_bk", _bucket("_t"))
+    seeds = (last_rate_before_buckets(rates, events_rows.filter(F.col("_bk").isNotNull()))
+             .filter(F.col("_seed_rate").isNotNull())
+             .select("_cur", "_bk", F.lit(None).cast("timestamp_ntz").alias("_t"), F.lit(-1).alias("_kind"),
+                     F.col("_seed_rid").alias("_rid"), F.col("_seed_rate").alias("_rate"),
+                     F.col("_seed_rat").alias("_rat")))
     events = events_rows.unionByName(events_rates.unionByName(seeds), allowMissingColumns=True)
-    w = (Window.partitionBy("_cur", "_yr")
+    w = (Window.partitionBy("_cur", "_bk")
          .orderBy(F.col("_t").asc_nulls_first(), "_kind", F.col("_rid").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, 0))
     carried = (events.withColumn("_cur_rate", F.last("_rate", ignorenulls=True).over(w))
