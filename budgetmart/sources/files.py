@@ -9,6 +9,7 @@ cannot be read adds no rows and does not stop the run.
 
 from __future__ import annotations
 
+import functools
 import sqlite3
 from typing import Iterator
 
@@ -118,15 +119,99 @@ def read_budget_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 DECODED_SCHEMA = ("source_file string, " + ", ".join(f"{c} string" for c in EXPENSE_FILE_COLUMNS)
                   + ", landed_at timestamp, error string")
+SPLIT_SCHEMA = "path string, source_file string, landed_at timestamp, lo long, hi long, error string"
+# Rows of one database file read by one task; bigger files are split by rowid range.
+ROWS_PER_SPLIT = 1_000_000
 
 
-def _decode_databases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Open each database file in memory and stream its ``expenses`` rows as text.
+def _open_by_path(path: str) -> sqlite3.Connection:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return sqlite3.connect(f"file:{local}?mode=ro&immutable=1", uri=True)
 
-    Columns are selected by name (missing ones are null).  A file that is not
-    a database, or has no ``expenses`` table, yields one row with ``error``
-    set and no data.
-    """
+
+def _select_sql(have: set[str]) -> str:
+    cols = ", ".join(f'CAST("{c}" AS TEXT)' if c in have else "NULL" for c in EXPENSE_FILE_COLUMNS)
+    return f"SELECT {cols} FROM {EXPENSE_TABLE}"
+
+
+def _columns(con: sqlite3.Connection) -> set[str]:
+    have = {r[1] for r in con.execute(f"PRAGMA table_info({EXPENSE_TABLE})")}
+    if not have:
+        raise sqlite3.DatabaseError(f"no {EXPENSE_TABLE} table")
+    return have
+
+
+def _rows_frame(rows, name, landed) -> pd.DataFrame:
+    pdf = pd.DataFrame(rows, columns=EXPENSE_FILE_COLUMNS, dtype=object)
+    pdf.insert(0, "source_file", name)
+    pdf["landed_at"] = landed
+    pdf["error"] = None
+    return pdf
+
+
+def _error_frame(name, landed, exc) -> pd.DataFrame:
+    err = {c: None for c in EXPENSE_FILE_COLUMNS}
+    return pd.DataFrame([{"source_file": name, **err, "landed_at": landed,
+                          "error": f"{type(exc).__name__}: {exc}"}])
+
+
+def _plan_splits(files: Iterator[pd.DataFrame], rows_per_split: int = ROWS_PER_SPLIT) -> Iterator[pd.DataFrame]:
+    """Per database file: rowid ranges of at most ``rows_per_split`` rows (or one error row)."""
+    for batch in files:
+        out = []
+        for _, f in batch.iterrows():
+            name = f["path"].rsplit("/", 1)[-1]
+            base = {"path": f["path"], "source_file": name, "landed_at": f["modificationTime"]}
+            try:
+                con = _open_by_path(f["path"])
+                try:
+                    _columns(con)
+                    try:
+                        lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {EXPENSE_TABLE}").fetchone()
+                    except sqlite3.OperationalError:
+                        lo, hi = None, None  # a table without rowids: read whole
+                finally:
+                    con.close()
+                if lo is None:
+                    out.append({**base, "lo": None, "hi": None, "error": None})
+                else:
+                    for start in range(int(lo), int(hi) + 1, rows_per_split):
+                        out.append({**base, "lo": start, "hi": min(start + rows_per_split - 1, int(hi)),
+                                    "error": None})
+            except (sqlite3.Error, ValueError, OSError) as exc:
+                out.append({**base, "lo": None, "hi": None, "error": f"{type(exc).__name__}: {exc}"})
+        if out:
+            yield pd.DataFrame(out)
+
+
+def _read_splits(splits: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stream the rows of each rowid range as text, in bounded batches."""
+    for batch in splits:
+        for _, sp in batch.iterrows():
+            name, landed = sp["source_file"], sp["landed_at"]
+            if sp["error"] is not None:
+                yield _error_frame(name, landed, sqlite3.DatabaseError(sp["error"]))
+                continue
+            con = _open_by_path(sp["path"])
+            try:
+                sql = _select_sql(_columns(con))
+                if pd.notna(sp["lo"]):
+                    cur = con.execute(sql + " WHERE rowid BETWEEN ? AND ?", (int(sp["lo"]), int(sp["hi"])))
+                else:
+                    cur = con.execute(sql)
+                while True:
+                    rows = cur.fetchmany(FETCH_ROWS)
+                    if not rows:
+                        break
+                    yield _rows_frame(rows, name, landed)
+            except (sqlite3.Error, ValueError, OSError) as exc:
+                yield _error_frame(name, landed, exc)
+            finally:
+                con.close()
+
+
+def _decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Open each database file from its bytes and stream its ``expenses`` rows as text."""
     for files in batches:
         for _, f in files.iterrows():
             name = f["path"].rsplit("/", 1)[-1]
@@ -134,38 +219,41 @@ def _decode_databases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             con = sqlite3.connect(":memory:")
             try:
                 con.deserialize(bytes(f["content"]))
-                have = {r[1] for r in con.execute(f"PRAGMA table_info({EXPENSE_TABLE})")}
-                if not have:
-                    raise sqlite3.DatabaseError(f"no {EXPENSE_TABLE} table")
-                select = ", ".join(f'CAST("{c}" AS TEXT)' if c in have else "NULL" for c in EXPENSE_FILE_COLUMNS)
-                cur = con.execute(f"SELECT {select} FROM {EXPENSE_TABLE}")
+                cur = con.execute(_select_sql(_columns(con)))
                 while True:
                     rows = cur.fetchmany(FETCH_ROWS)
                     if not rows:
                         break
-                    pdf = pd.DataFrame(rows, columns=EXPENSE_FILE_COLUMNS, dtype=object)
-                    pdf.insert(0, "source_file", name)
-                    pdf["landed_at"] = landed
-                    pdf["error"] = None
-                    yield pdf
+                    yield _rows_frame(rows, name, landed)
             except (sqlite3.Error, ValueError, MemoryError) as exc:
-                err = {c: None for c in EXPENSE_FILE_COLUMNS}
-                yield pd.DataFrame([{"source_file": name, **err, "landed_at": landed,
-                                     "error": f"{type(exc).__name__}: {exc}"}])
+                yield _error_frame(name, landed, exc)
             finally:
                 con.close()
 
 
-def decode_expense_databases(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw decode of every ``*.db`` file: text cells plus an ``error`` column per failed file."""
+def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Raw decode of every ``*.db`` file: text cells plus an ``error`` column per failed file.
+
+    On a mounted file system (``file:`` paths) files are opened in place,
+    read-only, and split into rowid ranges, so one large file is read by
+    many tasks and no file is ever held in memory whole.  Other storage
+    reads each file's bytes (Spark's binary-file source, up to 2 GB a file)
+    and opens them in memory.  Either way a bad file yields one error row.
+    """
     _require(spark, folder)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", DATABASE_GLOB).load(folder)
-    return files.mapInPandas(_decode_databases, DECODED_SCHEMA)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", DATABASE_GLOB).load(folder)
+    if folder.startswith("file:") or "://" not in folder:
+        files = listing.select("path", "modificationTime")
+        splits = files.mapInPandas(functools.partial(_plan_splits, rows_per_split=rows_per_split), SPLIT_SCHEMA)
+        # Spread the ranges of a large file over many tasks.
+        spread = splits.repartition(max(spark.sparkContext.defaultParallelism, 1))
+        return spread.mapInPandas(_read_splits, DECODED_SCHEMA)
+    return listing.mapInPandas(_decode_in_memory, DECODED_SCHEMA)
 
 
-def read_expense_databases(spark: SparkSession, folder: str) -> DataFrame:
+def read_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Every row of the ``expenses`` table of every ``*.db`` file in ``folder``."""
-    decoded = decode_expense_databases(spark, folder).filter(F.col("error").isNull())
+    decoded = decode_expense_databases(spark, folder, rows_per_split).filter(F.col("error").isNull())
     mapping = {c: c for c in EXPENSE_FILE_COLUMNS}
     mapping["source_file"] = "source_file"
     mapping["landed_at"] = "_landed_at"

@@ -99,6 +99,12 @@ def test_expense_databases_read_by_name_and_skip_bad_files(spark, expense_folder
     assert set(errors) == {"SN000002.db", "ML000003.db"}
 
 
+def test_large_databases_split_into_rowid_ranges(spark, expense_folder):
+    whole = sorted(map(tuple, read_expense_databases(spark, expense_folder).collect()), key=str)
+    split = sorted(map(tuple, read_expense_databases(spark, expense_folder, rows_per_split=1).collect()), key=str)
+    assert split == whole and len(whole) == 3
+
+
 def test_listing_includes_folders_and_empty_files(spark, budget_folder, expense_folder):
     root = os.path.dirname(budget_folder)
     listing = {r["path"]: r for r in list_landing(spark, root).collect()}
