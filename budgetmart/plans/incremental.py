@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from budgetmart import schemas
 from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX
+from budgetmart.operators.joins import broadcast_if_small
 from budgetmart.operators.silver import SILVER_EXPENSE_COLUMNS, clean_budget
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import is_complete, list_children, write_parquet
@@ -64,12 +65,12 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str, state_dir: str
     if not new_files.isEmpty():
         batch = (max(done) + 1) if done else 0
         names = new_files.select("kind", "file_name")
-        budget_new = layers.budget_rows.join(
-            names.filter(F.col("kind") == "budget").select(F.col("file_name").alias("source_file")),
-            "source_file", "left_semi")
-        expense_new = layers.expense_rows.join(
-            names.filter(F.col("kind") == "expenses").select(F.col("file_name").alias("source_file")),
-            "source_file", "left_semi")
+        budget_files = broadcast_if_small(
+            names.filter(F.col("kind") == "budget").select(F.col("file_name").alias("source_file")))
+        expense_files = broadcast_if_small(
+            names.filter(F.col("kind") == "expenses").select(F.col("file_name").alias("source_file")))
+        budget_new = layers.budget_rows.join(budget_files, "source_file", "left_semi")
+        expense_new = layers.expense_rows.join(expense_files, "source_file", "left_semi")
         budget_clean = clean_budget(budget_new, layers.projects, layers.aliases, layers.lookup)
         expense_clean = layers.prepared_expenses(expense_new).select(*SILVER_EXPENSE_COLUMNS)
         write_parquet(budget_clean, f"{root}/silver_budget/{BATCH_PREFIX}{batch}")

@@ -8,6 +8,7 @@ collects data to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from budgetmart.operators import (bronze, currency, dated_rates, forecast, gold, labels, quality, registry, reporting, sampling,
                                   silver, star, triangulation, versions)
@@ -309,7 +310,14 @@ def expenses_for_month_filter(spark: SparkSession, tables_dir: str, year: int =
 
 def budget_in_date_range(spark: SparkSession, tables_dir: str, lo: str = "2024-01-01",
                          hi: str = "2024-12-31") -> DataFrame:
-    return quality.budget_in_date_range(Layers(spark, tables_dir).clean_budget, lo, hi)
+    """Budget lines dated within [lo, hi].
+
+    A month-end in that range implies a year in [year(lo), year(hi)], a
+    filter on a raw column that reaches the Parquet scan and skips row groups.
+    """
+    lines = Layers(spark, tables_dir).budget_lines
+    years = lines.filter(F.col("year").between(int(lo[:4]), int(hi[:4])))
+    return quality.budget_in_date_range(years.select(*silver.SILVER_BUDGET_COLUMNS), lo, hi)
 
 
 def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
