@@ -14,9 +14,10 @@ import sqlite3
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetmart.operators.joins import broadcast_if_small
 from budgetmart.plans.sinks import path_exists
 from budgetmart.schemas import (BUDGET_FILE_COLUMNS, BUDGET_ROWS, EXPENSE_FILE_COLUMNS, EXPENSE_ROWS,
                                 LANDING_FILES)
@@ -87,7 +88,9 @@ def read_budget_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     for header in distinct_headers:
         names = [h.strip() for h in header.split(",")]
         cols = [f"_c{i}" for i in range(len(names))]
-        text_schema = ", ".join(f"`{c}` string" for c in cols) + ", _corrupt string"
+        # One spare column catches a line with exactly one field too many; longer
+        # lines come back as corrupt records holding their text.
+        text_schema = ", ".join(f"`{c}` string" for c in cols) + ", _extra string, _corrupt string"
         raw = (spark.read.schema(text_schema)
                .option("header", "true").option("enforceSchema", "true")
                .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
@@ -96,12 +99,13 @@ def read_budget_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
                .withColumn("source_file", F.col("_metadata.file_name"))
                .withColumn("_mtime", F.col("_metadata.file_modification_time")))
         mine = headers.filter(F.col("header") == header).select(F.col("file_path").alias("_path"))
-        raw = raw.join(F.broadcast(mine), "_path", "left_semi")
-        extra = F.col("_corrupt").isNotNull() & (F.size(F.split("_corrupt", ",")) > len(names))
-        # Budget files are small (one project's plan), so flagging a file from
-        # its own lines with a window per file is cheap and needs one scan.
-        good = (raw.withColumn("_file_bad", F.max(extra.cast("int")).over(Window.partitionBy("_path")))
-                .filter(F.col("_file_bad") == 0))
+        raw = raw.join(broadcast_if_small(mine), "_path", "left_semi")
+        too_long = F.col("_extra").isNotNull() | (
+            F.col("_corrupt").isNotNull() & (F.size(F.split("_corrupt", ",")) > len(names)))
+        # A partial aggregate per file (never one file's lines in one task).
+        bad_files = (raw.groupBy("_path").agg(F.count_if(too_long).alias("_bad"))
+                     .filter(F.col("_bad") > 0).select("_path"))
+        good = raw.join(broadcast_if_small(bad_files), "_path", "left_anti")
         mapping = {name: col for name, col in zip(names, cols) if name in BUDGET_FILE_COLUMNS}
         mapping["source_file"] = "source_file"
         mapping["landed_at"] = "_landed_at"

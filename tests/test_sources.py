@@ -33,6 +33,7 @@ def budget_folder(tmp_path):
            "year,month,id,category,department,version,budget_eur\n2024,03,1,Fuel,Logistics,v2,50\n")
     # A line with an extra field spoils the whole file.
     _write(d / "ML000003_budget.csv", HEADER + "\n1,2024,01,HR,Salaries,10,v1\n2,2024,01,HR,Salaries,10,v1,x\n")
+    _write(d / "QA000008_budget.csv", HEADER + "\n1,2024,01,HR,Salaries,10,v1\n2,2024,01,HR,Salaries,10,v1,x,y\n")
     # A short line is padded with nulls.
     _write(d / "TD000004_budget.csv", HEADER + "\n1,2024,05,HR\n")
     _write(d / "BE000005_budget.CSV", HEADER + "\n1,2024,01,HR,Salaries,10,v1\n")
