@@ -70,7 +70,7 @@ def clean_expenses(expense_rows: DataFrame, projects: DataFrame, aliases: DataFr
 
 
 def convert_by_row_rule(clean: DataFrame) -> DataFrame:
-    """The per-row notebook rule: null amount -> null; EUR passes through;
+    """The per-row conversion rule: null amount -> null; EUR passes through;
     a currency with a rate is multiplied by it; any other currency -> null."""
     amount = F.col("amount_local")
     eur = (F.when(amount.isNull(), F.lit(None).cast("double"))
@@ -80,7 +80,7 @@ def convert_by_row_rule(clean: DataFrame) -> DataFrame:
 
 
 def expenses_zero_filled(clean: DataFrame) -> DataFrame:
-    """Notebook silver variant: converted by the row rule, missing amounts as 0,
+    """Analysis variant of silver expenses: converted by the row rule, missing amounts as 0,
     undated rows removed, ``original_currency`` dropped."""
     ruled = convert_by_row_rule(clean.filter(F.col("date").isNotNull()))
     return ruled.select(

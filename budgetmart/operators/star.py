@@ -1,4 +1,4 @@
-"""Star schema over gold, plus the notebook's calendar and long-format fact.
+"""Star schema over gold, plus a gap-free calendar and a long-format fact.
 
 Dimensions number their distinct values 1..n in ascending order of the value
 (code-point order, null last), so keys do not depend on file order.  Numbering

@@ -55,7 +55,7 @@ def budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert_by_row_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver expenses converted by the notebook's per-row currency rule."""
+    """Silver expenses converted by the per-row currency rule (EUR as is, others need a rate)."""
     return silver.convert_by_row_rule(Layers(spark, tables_dir).clean_expenses)
 
 
@@ -76,7 +76,7 @@ def unspent_budget_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.unspent_budget_lines(layers.clean_budget, layers.clean_expenses)
 
 
-# ---- star schema and notebook models --------------------------------------
+# ---- star schema and analysis models --------------------------------------
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_date(Layers(spark, tables_dir).gold)

@@ -1,4 +1,4 @@
-"""Publishing jobs: the star schema, the gold export round trip and the staged notebook flow."""
+"""Publishing jobs: the star schema, the gold export round trip and the staged, restartable flow."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ def reload_gold_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_csv(spark, path, schemas.GOLD)
 
 
-# ---- staged notebook flow -----------------------------------------------------
+# ---- staged, restartable flow -----------------------------------------------------
 
 def silver_budget_from_bronze(bronze_budget: DataFrame, lookup: DataFrame) -> DataFrame:
     """Silver budget from a stored bronze table (file token -> registered id)."""
