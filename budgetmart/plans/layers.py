@@ -18,10 +18,20 @@ class Layers:
     DataFrame object, so one job that uses a layer twice builds one plan for it.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, **frames: DataFrame):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.landing = Landing(spark, tables_dir)
+        self.landing = Landing(spark, tables_dir) if tables_dir else None
+        # Any landing table may be given as a DataFrame instead (e.g. rows read
+        # from real landing folders); it then replaces the table of that name.
+        for name, df in frames.items():
+            self.__dict__[name] = df
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Layers":
+        """Layers over DataFrames named like the landing tables (``projects``,
+        ``aliases``, ``budget_rows``, ``expense_rows``, ``rate_responses``, ...)."""
+        return cls(spark, None, **frames)
 
     @cached_property
     def projects(self) -> DataFrame:

@@ -36,7 +36,33 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | Non
     require_paths(spark, [table_path(tables_dir, n) for n in
                           ("budget_rows", "expense_rows", "projects", "project_aliases", "rate_responses")])
     out = (out_dir or work_path(spark, "published", _folder_key(tables_dir))).rstrip("/")
-    layers = Layers(spark, tables_dir)
+    return publish_layers(spark, Layers(spark, tables_dir), out)
+
+
+def publish_from_landing(spark: SparkSession, landing_root: str, registry_dir: str, out_dir: str) -> DataFrame:
+    """The whole batch from real landing folders to the seven published outputs.
+
+    ``landing_root`` holds ``budget/`` (``*_budget.csv``) and ``expenses/``
+    (``*.db``); ``registry_dir`` holds the ``projects``, ``project_aliases``
+    and ``rate_responses`` tables.  A missing folder fails the run at once.
+    """
+    from budgetmart.sources.files import read_budget_csv_folder, read_expense_databases
+    from budgetmart.sources.tables import read_table
+    root = landing_root.rstrip("/")
+    require_paths(spark, [f"{root}/budget", f"{root}/expenses"] +
+                  [table_path(registry_dir, n) for n in ("projects", "project_aliases", "rate_responses")])
+    layers = Layers.from_frames(
+        spark,
+        projects=read_table(spark, registry_dir, "projects"),
+        aliases=read_table(spark, registry_dir, "project_aliases"),
+        rate_responses=read_table(spark, registry_dir, "rate_responses"),
+        budget_rows=read_budget_csv_folder(spark, f"{root}/budget"),
+        expense_rows=read_expense_databases(spark, f"{root}/expenses"))
+    return publish_layers(spark, layers, out_dir.rstrip("/"))
+
+
+def publish_layers(spark: SparkSession, layers: Layers, out: str) -> DataFrame:
+    """Write gold, the dimensions and the fact of ``layers`` below ``out``; return the fact."""
     staged_gold = f"{out}/_staged/gold"
     write_parquet(layers.gold, staged_gold)
     gold = spark.read.parquet(staged_gold)

@@ -90,3 +90,54 @@ def test_merge_twice_changes_nothing(spark, small_dir, scratch):
     assert once == twice
     keys = incremental.expense_upsert_merge(spark, small_dir, target).groupBy("source_file", "id").count()
     assert keys.filter("count > 1").count() == 0
+
+
+def test_publish_from_landing_folders_matches_the_same_rows_as_tables(spark, scratch):
+    import datetime as dt
+    import sqlite3
+
+    from budgetmart.schemas import BUDGET_ROWS, EXPENSE_ROWS, PROJECT_ALIASES, PROJECTS, RATE_RESPONSES
+
+    # Made-up registry, files and rate bodies for two projects, one of them behind an alias.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "budget"))
+    os.makedirs(os.path.join(landing, "expenses"))
+    budget_lines = {"KE000001_budget.csv": [(1, 2024, "01", "Medical", "Drugs", 100.0, "v1"),
+                                            (2, 2024, "02", "Medical", "Drugs", 120.0, "v1")],
+                    "SNO00002_budget.csv": [(1, 2024, "01", "Logistics", "Fuel", 50.0, "v1")]}
+    for name, lines in budget_lines.items():
+        with open(os.path.join(landing, "budget", name), "w") as f:
+            f.write("id,year,month,department,category,budget_eur,version\n")
+            f.writelines(",".join(str(v) for v in line) + "\n" for line in lines)
+    expense_rows = {"KE000001.db": [(1, 2024, "1", "Medical", "Drugs", "1000", None, "KES"),
+                                    (2, 2024, "02", "Medical", "Drugs", "n/a", None, "KES")],
+                    "SN000002.db": [(1, 2024, "01", "Logistics", "Fuel", "650.5", 1.0, "EUR")]}
+    for name, rows in expense_rows.items():
+        con = sqlite3.connect(os.path.join(landing, "expenses", name))
+        con.execute("CREATE TABLE expenses (id INTEGER, year INTEGER, month TEXT, department TEXT, "
+                    "category TEXT, amount_local TEXT, amount_eur REAL, currency TEXT)")
+        con.executemany("INSERT INTO expenses VALUES (?,?,?,?,?,?,?,?)", rows)
+        con.commit()
+        con.close()
+    t0 = dt.datetime(2025, 1, 1)
+    registry = os.path.join(scratch, "registry")
+    frames = {
+        "projects": spark.createDataFrame([("KE000001", "Kenya", "KES"), ("SN000002", "Senegal", "XOF")], PROJECTS),
+        "project_aliases": spark.createDataFrame([("SNO00002", "SN000002")], PROJECT_ALIASES),
+        "rate_responses": spark.createDataFrame(
+            [(1, "KES", t0, 200, '{"result":"success","conversion_rates":{"EUR":0.007}}'),
+             (2, "XOF", t0, 200, '{"result":"success","conversion_rates":{"EUR":0.0015}}')], RATE_RESPONSES),
+    }
+    for name, df in frames.items():
+        df.write.parquet(os.path.join(registry, f"{name}.parquet"))
+    from_files = _rows(publish.publish_from_landing(spark, landing, registry, os.path.join(scratch, "out1")))
+
+    budget_df = spark.createDataFrame([(name, *line, t0) for name, lines in budget_lines.items()
+                                       for line in lines], BUDGET_ROWS)
+    expense_df = spark.createDataFrame([(name, *row, t0) for name, rows in expense_rows.items()
+                                        for row in rows], EXPENSE_ROWS)
+    layers = Layers.from_frames(spark, projects=frames["projects"], aliases=frames["project_aliases"],
+                                rate_responses=frames["rate_responses"], budget_rows=budget_df,
+                                expense_rows=expense_df)
+    from_tables = _rows(publish.publish_layers(spark, layers, os.path.join(scratch, "out2")))
+    assert from_files == from_tables and sum(from_files.values()) == 3
