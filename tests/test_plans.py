@@ -141,3 +141,17 @@ def test_publish_from_landing_folders_matches_the_same_rows_as_tables(spark, scr
                                 expense_rows=expense_df)
     from_tables = _rows(publish.publish_layers(spark, layers, os.path.join(scratch, "out2")))
     assert from_files == from_tables and sum(from_files.values()) == 3
+
+
+def test_results_do_not_depend_on_partition_count(spark, odd_dir):
+    from budgetmart.plans import jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([_rows(getattr(jobs, q)(spark, odd_dir))
+                            for q in ("fact_expenses", "dim_project", "variance_rollup", "latest_budget_version")])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
