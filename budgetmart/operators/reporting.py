@@ -60,6 +60,30 @@ def variance_by_project_month(latest: DataFrame, actuals: DataFrame, projects: D
                     F.coalesce("unconverted_rows", F.lit(0)).cast("long").alias("unconverted_rows")))
 
 
+def variance_by_department_month(latest: DataFrame, actuals: DataFrame, projects: DataFrame) -> DataFrame:
+    """Budget, actual and variance per (project, department, month) present on either side.
+
+    The drill-down grain of the monthly variance: a null department is its
+    own group, matched null-safely between the two sides.
+    """
+    keys = ["project_id", "department", "date"]
+    b = latest.groupBy(*keys).agg(F.sum("budget_eur").alias("budget_eur"))
+    a = actuals.groupBy(*keys).agg(
+        F.sum("amount_eur").alias("actual_eur"),
+        F.count_if(F.col("amount_local").isNotNull() & F.col("amount_eur").isNull()).alias("unconverted_rows"))
+    cond = None
+    for k in keys:
+        t = b[k].eqNullSafe(a[k])
+        cond = t if cond is None else cond & t
+    joined = b.join(a, cond, "full").select(*[F.coalesce(b[k], a[k]).alias(k) for k in keys],
+                                             b["budget_eur"], a["actual_eur"], a["unconverted_rows"])
+    reg = projects.select("project_id", "country")
+    return (joined.join(broadcast_if_small(reg), "project_id", "left")
+            .select("project_id", "country", "department", "date", "budget_eur", "actual_eur",
+                    variance().alias("variance_eur"),
+                    F.coalesce("unconverted_rows", F.lit(0)).cast("long").alias("unconverted_rows")))
+
+
 def variance_rollup(latest: DataFrame, actuals: DataFrame) -> DataFrame:
     """Subtotals per (country, department, category), (country, department),
     country and overall, with ``level`` 3..0.
@@ -267,6 +291,25 @@ SELECT m.project_id, p.country, m.date, m.budget_eur, m.actual_eur,
 FROM by_month m LEFT JOIN projects p ON p.project_id = m.project_id
 """
 
+VARIANCE_BY_DEPARTMENT_MONTH_SQL = f"""
+WITH {ACTUALS_SQL.strip()},
+b AS (SELECT project_id, department, date, sum(budget_eur) AS budget_eur FROM latest_budget_version GROUP BY ALL),
+a AS (SELECT project_id, department, date, sum(amount_eur) AS actual_eur,
+             count(*) FILTER (WHERE amount_local IS NOT NULL AND amount_eur IS NULL) AS unconverted_rows
+      FROM actuals GROUP BY ALL),
+j AS (
+  SELECT coalesce(b.project_id, a.project_id) AS project_id,
+         CASE WHEN b.project_id IS NOT NULL THEN b.department ELSE a.department END AS department,
+         coalesce(b.date, a.date) AS date, b.budget_eur, a.actual_eur, a.unconverted_rows
+  FROM b FULL JOIN a ON b.project_id = a.project_id AND b.department IS NOT DISTINCT FROM a.department
+   AND b.date = a.date
+)
+SELECT j.project_id, p.country, j.department, j.date, j.budget_eur, j.actual_eur,
+       coalesce(j.budget_eur, 0) - coalesce(j.actual_eur, 0) AS variance_eur,
+       CAST(coalesce(j.unconverted_rows, 0) AS BIGINT) AS unconverted_rows
+FROM j LEFT JOIN projects p ON p.project_id = j.project_id
+"""
+
 VARIANCE_ROLLUP_SQL = f"""
 WITH {ACTUALS_SQL.strip()},
 b AS (SELECT country, department, category, sum(budget_eur) AS budget_eur FROM latest_budget_version GROUP BY ALL),

@@ -434,3 +434,9 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: str = "2025-0
     """Held-out accuracy of the forecast: forecast from ``as_of`` and compare with the known actuals."""
     layers = Layers(spark, tables_dir)
     return forecast.forecast_backtest(_latest(layers), _actuals(layers), as_of)
+
+
+def variance_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget versus actual EUR per project, department and month, with the variance."""
+    layers = Layers(spark, tables_dir)
+    return reporting.variance_by_department_month(_latest(layers), _actuals(layers), layers.projects)
