@@ -308,9 +308,11 @@ def dimension_key_integrity(gold: DataFrame, dims: dict[str, DataFrame], fact: D
 
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
-def _silver_with(final: str) -> str:
+def _silver_with(final: str, more_ctes: str = "") -> str:
+    """``final`` over the silver CTEs, plus any ``more_ctes`` (each ``name AS (...)``)."""
     from budgetmart.operators.silver import SILVER_SQL
-    return f"WITH {SILVER_SQL.strip()}\n{final}"
+    extra = f",\n{more_ctes.strip()}" if more_ctes.strip() else ""
+    return f"WITH {SILVER_SQL.strip()}{extra}\n{final}"
 
 
 _BAD_MONTH_SQL = ("NOT (regexp_full_match(month, '[0-9]{1,2}') "
@@ -468,31 +470,34 @@ GROUP BY project_id
 """)
 
 INGEST_MANIFEST_SQL = _silver_with("""
-, f AS (
+SELECT path, kind, file_name, project_id, status,
+       CAST(CASE WHEN status = 'loaded' THEN n ELSE 0 END AS BIGINT) AS n_rows
+FROM s
+""", """
+f AS (
   SELECT path, size_bytes,
          CASE WHEN starts_with(path, 'landing/budget/') THEN 'budget'
               WHEN starts_with(path, 'landing/expenses/') THEN 'expenses' END AS kind,
          string_split(path, '/')[-1] AS file_name
   FROM landing_files WHERE NOT is_dir
-), t AS (
+),
+t AS (
   SELECT *, CASE WHEN kind = 'budget' AND suffix(file_name, '_budget.csv') THEN left(file_name, length(file_name) - 11)
                  WHEN kind = 'expenses' AND suffix(file_name, '.db') THEN left(file_name, length(file_name) - 3) END AS token
   FROM f
-), c AS (
+),
+c AS (
   SELECT 'budget' AS kind, source_file, count(*) AS n FROM budget_rows GROUP BY source_file
   UNION ALL SELECT 'expenses', source_file, count(*) FROM expense_rows GROUP BY source_file
-), s AS (
+),
+s AS (
   SELECT t.path, t.kind, t.file_name, l.project_id, t.size_bytes, c.n,
          CASE WHEN t.token IS NULL THEN 'wrong_suffix' WHEN l.project_id IS NULL THEN 'unregistered'
               WHEN t.size_bytes = 0 THEN 'empty' WHEN c.n IS NULL THEN 'unreadable' ELSE 'loaded' END AS status
   FROM t LEFT JOIN project_lookup l ON l.token = t.token
   LEFT JOIN c ON c.kind = t.kind AND c.source_file = t.file_name
 )
-SELECT path, kind, file_name, project_id, status,
-       CAST(CASE WHEN status = 'loaded' THEN n ELSE 0 END AS BIGINT) AS n_rows
-FROM s
-""").replace(")\n\n, f AS (", "),\nf AS (").replace("\n, f AS (", ",\nf AS (").replace(
-    "WITH ", "WITH ", 1)
+""")
 
 PROJECT_ACTIVITY_SUMMARY_SQL = _silver_with(f"""
 SELECT p.project_id, p.country, p.currency,
