@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetmart.operators.joins import broadcast_if_small
-from budgetmart.operators.silver import SILVER_SQL, expense_rows_prepared
+from budgetmart.operators.silver import expense_rows_prepared
 from budgetmart.operators.versions import LATEST_VERSION_SQL
 
 OPEN_PERIOD_START = "2025-07-31"

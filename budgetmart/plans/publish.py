@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetmart import schemas
-from budgetmart.operators import bronze, currency, registry, silver, star
+from budgetmart.operators import currency, registry, silver, star
 from budgetmart.functions.amounts import parse_amount
 from budgetmart.functions.periods import month_end
 from budgetmart.plans.layers import Layers
