@@ -251,19 +251,9 @@ def project_activity_summary(projects: DataFrame, clean_budget: DataFrame, clean
         "budget_eur", "actual_eur", F.coalesce("open_blank_rows", F.lit(0)).alias("open_blank_rows"))
 
 
-def _with_scalars(df: DataFrame, *scalars: DataFrame) -> DataFrame:
-    """Attach the columns of one-row aggregates to every row of ``df``.
-
-    Each scalar side holds exactly one row, so the broadcast is bounded.
-    """
-    out = df.withColumn("_one", F.lit(1))
-    for sc in scalars:
-        out = out.join(F.broadcast(sc.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
-
-
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+def _count(df: DataFrame):
+    """Row count of ``df`` as a scalar subquery column (computed once, never joined)."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 def dimension_key_integrity(gold: DataFrame, dims: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
@@ -278,7 +268,7 @@ def dimension_key_integrity(gold: DataFrame, dims: dict[str, DataFrame], fact: D
              ("category", "dim_category", "category_id"), ("project", "dim_project", "project_id_numeric")]
     for short, table, key in named:
         per_key = dims[table].groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-        sized = _with_scalars(per_key, _count(dims[table], "_n"))
+        sized = per_key.withColumn("_n", _count(dims[table]))
         v = sized.agg(
             F.first("_n").alias("_n"),
             F.count_if(F.col(key).between(F.lit(1), F.col("_n"))).alias("_present"),
@@ -289,20 +279,19 @@ def dimension_key_integrity(gold: DataFrame, dims: dict[str, DataFrame], fact: D
             .cast("long").alias("n_violations")))
         keys = dims[table].select(F.col(key).alias("_k")).distinct()
         bad = fact.filter(F.col(key).isNotNull()).join(keys, fact[key] == keys["_k"], "left_anti")
-        checks.append(_count(bad, "n_violations")
+        checks.append(bad.agg(F.count(F.lit(1)).alias("n_violations"))
                       .select(F.lit(f"fact_{short}_unresolved").alias("check"), "n_violations"))
     date_keys = dims["dim_date"].select(F.col("date_id").alias("_k")).distinct()
     bad_dates = fact.filter(F.col("date_id").isNotNull()).join(
         date_keys, fact["date_id"] == date_keys["_k"], "left_anti")
-    null_fact = fact.agg(F.count_if(F.col("date_id").isNull()).alias("_nf"))
-    null_gold = gold.agg(F.count_if(F.col("date").isNull()).alias("_ng"))
-    checks.append(_with_scalars(_count(bad_dates, "_bad"), null_fact, null_gold).select(
+    null_fact = fact.agg(F.count_if(F.col("date_id").isNull())).scalar()
+    null_gold = gold.agg(F.count_if(F.col("date").isNull())).scalar()
+    checks.append(bad_dates.agg(F.count(F.lit(1)).alias("_bad")).select(
         F.lit("fact_date_unresolved").alias("check"),
-        (F.col("_bad") + F.greatest(F.col("_nf") - F.col("_ng"), F.lit(0))).cast("long")
-        .alias("n_violations")))
-    checks.append(_with_scalars(_count(fact, "_f"), _count(gold, "_g")).select(
+        (F.col("_bad") + F.greatest(null_fact - null_gold, F.lit(0))).cast("long").alias("n_violations")))
+    checks.append(fact.agg(F.count(F.lit(1)).alias("_f")).select(
         F.lit("fact_rows_vs_gold").alias("check"),
-        F.abs(F.col("_f") - F.col("_g")).cast("long").alias("n_violations")))
+        F.abs(F.col("_f") - _count(gold)).cast("long").alias("n_violations")))
     return _union_all(checks).select("check", F.col("n_violations").cast("long"))
 
 

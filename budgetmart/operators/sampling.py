@@ -52,10 +52,10 @@ def heavy_projects(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The per-project count is a map-side combined aggregate (one small record
     per project per task), so it is exact at no extra cost over a sketch; the
-    total comes from the same per-project table.
+    total is a scalar subquery over the same per-project table.
     """
     per = rows.groupBy("project_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = per.agg(F.sum("est_rows").alias("_n")).withColumn("_one", F.lit(1))
-    j = per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    total = per.agg(F.sum("est_rows")).scalar()
+    j = per.withColumn("_n", total)
     return (j.filter(F.col("est_rows") >= F.col("_n") * F.lit(min_share))
             .select("project_id", "est_rows", (F.col("est_rows") / F.col("_n")).alias("share")))
