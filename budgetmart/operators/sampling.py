@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative rank error of the quantile sketch is 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Relative rank error of the quantile sketch is 1 / accuracy (0.1%, inside a 1% promise).
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the HyperLogLog++ distinct counter.
 DISTINCT_RSD = 0.01
 
