@@ -14,18 +14,27 @@ from budgetmart.operators import (bronze, currency, dated_rates, forecast, gold,
                                   silver, star, triangulation, versions)
 from budgetmart.plans import incremental, publish
 from budgetmart.plans.layers import Layers
+from budgetmart.plans.sinks import folder_key, write_csv_export, write_table
+from budgetmart.session import work_path
+
+
+def _table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job writes its own output table for one tables folder."""
+    return work_path(spark, "tables", folder_key(tables_dir), name)
 
 
 # ---- bronze, silver, gold -------------------------------------------------
 
 def ingest_budget_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze budget lines of registered projects."""
-    return Layers(spark, tables_dir).bronze_budget
+    """Bronze budget lines of registered projects, written as the bronze budget table."""
+    return write_table(Layers(spark, tables_dir).bronze_budget,
+                       _table_path(spark, tables_dir, "bronze_budget"))
 
 
 def ingest_expense_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze expense rows of registered projects."""
-    return Layers(spark, tables_dir).bronze_expenses
+    """Bronze expense rows of registered projects, written as the bronze expense table."""
+    return write_table(Layers(spark, tables_dir).bronze_expenses,
+                       _table_path(spark, tables_dir, "bronze_expenses"))
 
 
 def resolve_alias_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,18 +49,19 @@ def rate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver budget."""
-    return Layers(spark, tables_dir).clean_budget
+    """Silver budget, written as the silver budget table."""
+    return write_table(Layers(spark, tables_dir).clean_budget, _table_path(spark, tables_dir, "silver_budget"))
 
 
 def clean_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver expenses."""
-    return Layers(spark, tables_dir).clean_expenses
+    """Silver expenses, written as the silver expense table."""
+    return write_table(Layers(spark, tables_dir).clean_expenses,
+                       _table_path(spark, tables_dir, "silver_expenses"))
 
 
 def budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold: budget lines beside actual rows of the same grain."""
-    return Layers(spark, tables_dir).gold
+    """Gold: budget lines beside actual rows of the same grain, exported as headed CSV."""
+    return write_csv_export(Layers(spark, tables_dir).gold, _table_path(spark, tables_dir, "gold_df"))
 
 
 def convert_by_row_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,8 +131,10 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long fact, written as Parquet."""
     layers = Layers(spark, tables_dir)
-    return star.fact_analysis(layers.clean_budget, layers.clean_expenses)
+    return write_table(star.fact_analysis(layers.clean_budget, layers.clean_expenses),
+                       _table_path(spark, tables_dir, "fact_analysis"))
 
 
 # ---- rates ------------------------------------------------------------------
@@ -275,12 +287,16 @@ def project_set_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def invalid_period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with an invalid period, written to their quarantine table."""
     layers = Layers(spark, tables_dir)
-    return quality.invalid_period_rows(layers.budget_rows, layers.expense_rows)
+    return write_table(quality.invalid_period_rows(layers.budget_rows, layers.expense_rows),
+                       _table_path(spark, tables_dir, "quarantine_invalid_period"))
 
 
 def unparseable_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.unparseable_amounts(Layers(spark, tables_dir).expense_rows)
+    """Raw expense rows with junk amount text, written to their quarantine table."""
+    return write_table(quality.unparseable_amounts(Layers(spark, tables_dir).expense_rows),
+                       _table_path(spark, tables_dir, "quarantine_unparseable_amounts"))
 
 
 def duplicate_expense_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

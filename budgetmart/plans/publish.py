@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from budgetmart.operators import currency, registry, silver, star
 from budgetmart.functions.amounts import parse_amount
 from budgetmart.functions.periods import month_end
 from budgetmart.plans.layers import Layers
-from budgetmart.plans.sinks import (is_complete, read_csv, require_paths, write_csv, write_if_not_empty,
-                                    write_parquet)
+from budgetmart.plans.sinks import (folder_key, is_complete, read_csv, require_paths, write_csv,
+                                    write_if_not_empty, write_parquet)
 from budgetmart.session import work_path
 from budgetmart.sources.tables import table_path
 
@@ -22,10 +20,6 @@ from budgetmart.sources.tables import table_path
 SINGLE_FILE_DIMENSIONS = {"dim_date", "dim_department", "dim_country", "dim_category"}
 
 
-def _folder_key(tables_dir: str) -> str:
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def publish_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw rows to gold, five dimensions and the fact; all seven written as headed CSV.
 
@@ -35,7 +29,7 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     require_paths(spark, [table_path(tables_dir, n) for n in
                           ("budget_rows", "expense_rows", "projects", "project_aliases", "rate_responses")])
-    out = (out_dir or work_path(spark, "published", _folder_key(tables_dir))).rstrip("/")
+    out = (out_dir or work_path(spark, "published", folder_key(tables_dir))).rstrip("/")
     return publish_layers(spark, Layers(spark, tables_dir), out)
 
 
@@ -77,7 +71,7 @@ def publish_layers(spark: SparkSession, layers: Layers, out: str) -> DataFrame:
 
 def reload_gold_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export gold as headed CSV and read it back with its declared schema."""
-    path = (out_dir or work_path(spark, "gold_export", _folder_key(tables_dir))).rstrip("/") + "/gold_df"
+    path = (out_dir or work_path(spark, "gold_export", folder_key(tables_dir))).rstrip("/") + "/gold_df"
     write_csv(Layers(spark, tables_dir).gold, path)
     return read_csv(spark, path, schemas.GOLD)
 
@@ -122,7 +116,7 @@ def staged_layer_run(spark: SparkSession, tables_dir: str, stage_dir: str | None
     layers live at their own paths, never over the bronze they read.
     Returns the stored long fact.
     """
-    root = (stage_dir or work_path(spark, "staged", _folder_key(tables_dir))).rstrip("/")
+    root = (stage_dir or work_path(spark, "staged", folder_key(tables_dir))).rstrip("/")
     layers = Layers(spark, tables_dir)
     lookup = layers.lookup
     bb = _stage(spark, f"{root}/bronze_budget", lambda: layers.bronze_budget)

@@ -10,6 +10,8 @@ marker, so a half-written output is never mistaken for a complete one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -79,3 +81,20 @@ def require_paths(spark: SparkSession, paths: list[str]) -> None:
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+
+
+def folder_key(tables_dir: str) -> str:
+    """A short stable name for a tables folder, used to keep its outputs apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table (replacing ``path``) and return the table as written."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_csv_export(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a headed CSV export (replacing ``path``) and return it read back."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
