@@ -81,6 +81,29 @@ def dated_rates(rows: DataFrame, rate_responses: DataFrame, currency_col: str, a
             .drop(*helper, "_cur_rate", "_cur_rat"))
 
 
+def conversion_drift(dated: DataFrame) -> DataFrame:
+    """Per (booking currency, month): EUR actuals at today's rate and at the rate
+    known when each row landed, and the difference.
+
+    ``dated`` holds prepared expense rows with ``dated_rate`` (from
+    :func:`dated_rates`) and today's ``amount_eur``.  Only dated rows with a
+    parsed amount count; the drift is latest minus dated, and its share is
+    relative to the dated total.
+    """
+    rows = dated.filter(F.col("date").isNotNull() & F.col("amount_local").isNotNull())
+    per = rows.groupBy("original_currency", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("amount_local").alias("amount_local"),
+        F.sum("amount_eur").alias("eur_latest_rate"),
+        F.sum(F.col("amount_local") * F.col("dated_rate")).alias("eur_dated_rate"),
+        F.count_if(F.col("dated_rate").isNull()).alias("rows_without_dated_rate"))
+    drift = F.col("eur_latest_rate") - F.col("eur_dated_rate")
+    return per.select("original_currency", "date", "n_rows", "amount_local", "eur_latest_rate",
+                      "eur_dated_rate", drift.alias("drift_eur"),
+                      F.try_divide(drift, F.abs(F.col("eur_dated_rate"))).alias("drift_share"),
+                      "rows_without_dated_rate")
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 
@@ -107,3 +130,15 @@ FROM j
 
 
 CONVERT_AT_DATED_RATE_SQL = _dated_rate_sql()
+
+CONVERSION_DRIFT_SQL = f"""
+WITH d AS ({CONVERT_AT_DATED_RATE_SQL})
+SELECT original_currency, date, count(*) AS n_rows, sum(amount_local) AS amount_local,
+       sum(amount_eur_latest) AS eur_latest_rate, sum(amount_eur_dated) AS eur_dated_rate,
+       sum(amount_eur_latest) - sum(amount_eur_dated) AS drift_eur,
+       CASE WHEN sum(amount_eur_dated) <> 0
+            THEN (sum(amount_eur_latest) - sum(amount_eur_dated)) / abs(sum(amount_eur_dated)) END AS drift_share,
+       count(*) FILTER (WHERE dated_rate IS NULL) AS rows_without_dated_rate
+FROM d WHERE date IS NOT NULL AND amount_local IS NOT NULL
+GROUP BY original_currency, date
+"""

@@ -29,8 +29,8 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
     The walk is a distributed fixpoint: every round joins the chains with the
     alias table a few times, advancing each unfinished chain one hop per join,
     then keeps the state (cutting its lineage every few rounds) and checks
-    whether any chain is unfinished.  A chain stops at
-    the first id that is not an alias, or when it revisits an alias (a cycle:
+    whether any chain is unfinished.  A chain stops at the first id that is
+    not an alias, or when it revisits an alias (a cycle:
     ``resolved_id`` null, ``hops`` = distinct aliases visited).  The number of
     rounds is the longest chain plus one, and it is bounded by the alias
     count because every round either finishes a chain or visits a new alias.

@@ -456,3 +456,10 @@ def variance_by_department_month(spark: SparkSession, tables_dir: str) -> DataFr
     """Budget versus actual EUR per project, department and month, with the variance."""
     layers = Layers(spark, tables_dir)
     return reporting.variance_by_department_month(_latest(layers), _actuals(layers), layers.projects)
+
+
+def conversion_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per booking currency and month: EUR at today's rate versus at the rate known on landing."""
+    layers = Layers(spark, tables_dir)
+    dated = dated_rates.dated_rates(layers.expense_lines, layers.rate_responses, "original_currency", "landed_at")
+    return dated_rates.conversion_drift(dated)
