@@ -45,11 +45,16 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
         F.lit(False).alias("cycle"),
     )
     rounds = 0
+    kept = []
     while True:
         rounds += 1
         for _ in range(HOPS_PER_ROUND):
             state = _advance(state, edges)
-        state = cut_lineage(state) if rounds % ROUNDS_PER_CHECKPOINT == 0 else keep_small(state)
+        if rounds % ROUNDS_PER_CHECKPOINT == 0:
+            state = cut_lineage(state)
+        else:
+            state = keep_small(state)
+            kept.append(state)
         if state.filter(~F.col("done")).isEmpty():
             break
     ids = projects.select(F.col("project_id").alias("_reg")).distinct()
@@ -58,8 +63,15 @@ def resolve_alias_chains(aliases: DataFrame, projects: DataFrame) -> DataFrame:
         F.when(~F.col("cycle"), F.col("cur")).alias("resolved_id"),
         F.when(F.col("cycle"), F.size("visited")).otherwise(F.col("hops")).cast("int").alias("hops"),
     )
-    return (resolved.join(ids, resolved["resolved_id"] == ids["_reg"], "left")
-            .select("alias_id", "resolved_id", "hops", F.col("_reg").isNotNull().alias("registered")))
+    result = keep_small(resolved.join(ids, resolved["resolved_id"] == ids["_reg"], "left")
+                        .select("alias_id", "resolved_id", "hops",
+                                F.col("_reg").isNotNull().alias("registered")))
+    # Materialize the (small) result, then release the walk's intermediate
+    # states; should the result be evicted, its lineage recomputes it.
+    result.count()
+    for df in kept:
+        df.unpersist()
+    return result
 
 
 def _advance(state: DataFrame, edges: DataFrame) -> DataFrame:
