@@ -89,43 +89,53 @@ def unspent_budget_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- star schema and analysis models --------------------------------------
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension: one row per month-end in gold, with calendar attributes."""
     return star.dim_date(Layers(spark, tables_dir).gold)
 
 
 def dim_date_minimal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal date dimension: integer key and date for every month-end in gold."""
     return star.dim_date_minimal(Layers(spark, tables_dir).gold)
 
 
 def dim_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departments seen in gold, numbered 1..n by value (null last)."""
     return star.named_dimension(Layers(spark, tables_dir).gold, "department", "department_id")
 
 
 def dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries seen in gold, numbered 1..n by value (null last)."""
     return star.named_dimension(Layers(spark, tables_dir).gold, "country", "country_id")
 
 
 def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories seen in gold, numbered 1..n by value (null last)."""
     return star.named_dimension(Layers(spark, tables_dir).gold, "category", "category_id")
 
 
 def dim_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects seen in gold, numbered 1..n by id."""
     return star.named_dimension(Layers(spark, tables_dir).gold, "project_id", "project_id_numeric")
 
 
 def fact_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact table: one row per gold row with the five dimension keys and both EUR measures."""
     return star.fact_expenses(Layers(spark, tables_dir).staged_gold)
 
 
 def dim_keyed_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department, category and project as (dimension, key, name) rows in one table."""
     return star.dim_keyed_variant(Layers(spark, tables_dir).gold)
 
 
 def dim_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free monthly calendar from the earliest to the latest dated row."""
     layers = Layers(spark, tables_dir)
     return star.dim_calendar(layers.clean_budget, layers.clean_expenses)
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest month-end over budget and expense rows together."""
     layers = Layers(spark, tables_dir)
     return star.date_bounds(layers.clean_budget, layers.clean_expenses)
 
@@ -140,32 +150,39 @@ def fact_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- rates ------------------------------------------------------------------
 
 def rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable rate response with the previous rate of its currency and the change."""
     return currency.rate_history(Layers(spark, tables_dir).rate_responses)
 
 
 def rate_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate responses per base currency and outcome (ok, no EUR, error, not JSON, none)."""
     return currency.rate_fetch_failures(Layers(spark, tables_dir).rate_responses)
 
 
 def unmapped_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project currencies used by expenses that no usable rate covers."""
     return currency.unmapped_currencies(Layers(spark, tables_dir).clean_expenses)
 
 
 # ---- versions and control totals --------------------------------------------
 
 def latest_budget_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current budget line per (project, month, department, category)."""
     return versions.latest_budget_version(Layers(spark, tables_dir).budget_lines)
 
 
 def budget_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revised budget lines: each version's amount beside the previous version's."""
     return versions.budget_revision_history(Layers(spark, tables_dir).budget_lines)
 
 
 def duplicate_budget_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget keys carried by more than one line, with the spread of their amounts."""
     return versions.duplicate_budget_grain(Layers(spark, tables_dir).clean_budget)
 
 
 def budget_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per budget file: lines, missing amounts, total EUR and versions."""
     return versions.budget_control_totals(Layers(spark, tables_dir).budget_rows)
 
 
@@ -181,54 +198,66 @@ def _latest(layers: Layers) -> DataFrame:
 
 
 def variance_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget versus actual EUR per project and month, with the variance."""
     layers = Layers(spark, tables_dir)
     return reporting.variance_by_project_month(_latest(layers), _actuals(layers), layers.projects)
 
 
 def variance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget and actual totals rolled up from category to department, country and total."""
     layers = Layers(spark, tables_dir)
     return reporting.variance_rollup(_latest(layers), _actuals(layers))
 
 
 def cumulative_spend_vs_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date budget, actuals and burn rate per project and month."""
     return reporting.cumulative_spend_vs_budget(variance_by_project_month(spark, tables_dir))
 
 
 def top_overspent_lines(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k budget lines with the largest overspend in EUR."""
     layers = Layers(spark, tables_dir)
     return reporting.top_overspent_lines(_latest(layers), _actuals(layers), k)
 
 
 def monthly_spend_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual EUR, rows and active projects per country and month."""
     return reporting.monthly_spend_by_country(_actuals(Layers(spark, tables_dir)))
 
 
 def category_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of its project's EUR actuals."""
     return reporting.category_spend_share(_actuals(Layers(spark, tables_dir)))
 
 
 def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in a project's EUR actuals from the calendar month before."""
     return reporting.month_over_month_change(_actuals(Layers(spark, tables_dir)))
 
 
 def rolling_three_month_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing three-calendar-month EUR actuals per project and month."""
     return reporting.rolling_three_month_spend(_actuals(Layers(spark, tables_dir)))
 
 
 def monthly_spend_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and year, EUR actuals in twelve month columns and a total."""
     return reporting.monthly_spend_pivot(_actuals(Layers(spark, tables_dir)))
 
 
 def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actuals per booking currency, local and EUR, with each currency's EUR share."""
     return reporting.currency_exposure(_actuals(Layers(spark, tables_dir)))
 
 
 def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budgeted months without any expense rows, with the length of each gap run."""
     layers = Layers(spark, tables_dir)
     return reporting.reporting_gaps(layers.clean_budget, layers.clean_expenses, _latest(layers))
 
 
 def budget_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and year: budget lines with any actual spend and the budget they carry."""
     layers = Layers(spark, tables_dir)
     return reporting.budget_coverage(_latest(layers), layers.clean_expenses)
 
@@ -246,32 +275,38 @@ def convert_at_dated_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- quality --------------------------------------------------------------------
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, position and non-null count of every column of the raw row tables."""
     layers = Layers(spark, tables_dir)
     return quality.column_profile({"budget_rows": layers.budget_rows, "expense_rows": layers.expense_rows})
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the silver tables."""
     layers = Layers(spark, tables_dir)
     return quality.null_counts({"clean_budget": layers.clean_budget, "clean_expenses": layers.clean_expenses})
 
 
 def unparsed_date_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether any silver row has a null date, and how many, per table."""
     layers = Layers(spark, tables_dir)
     return quality.unparsed_date_flags({"clean_budget": layers.clean_budget,
                                         "clean_expenses": layers.clean_expenses})
 
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct department and category spellings in silver expenses, null included."""
     return quality.distinct_values(Layers(spark, tables_dir).clean_expenses, ["department", "category"])
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct values per grain column of both silver tables."""
     layers = Layers(spark, tables_dir)
     return quality.distinct_counts({"clean_budget": layers.clean_budget, "clean_expenses": layers.clean_expenses},
                                    ["project_id", "country", "department", "category", "date"])
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per layer, from raw rows to the facts."""
     layers = Layers(spark, tables_dir)
     return quality.row_counts({
         "budget_rows": layers.budget_rows, "expense_rows": layers.expense_rows,
@@ -282,6 +317,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_set_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects present in only one of the silver tables."""
     layers = Layers(spark, tables_dir)
     return quality.project_set_reconciliation(layers.clean_budget, layers.clean_expenses)
 
@@ -300,6 +336,7 @@ def unparseable_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_expense_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw expense rows landed more than once, with their copy count."""
     return quality.duplicate_expense_rows(Layers(spark, tables_dir).expense_rows)
 
 
@@ -308,19 +345,23 @@ def _tagged_expenses(layers: Layers) -> DataFrame:
 
 
 def currency_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense rows whose source currency differs from the registry currency."""
     return quality.currency_mismatches(_tagged_expenses(Layers(spark, tables_dir)))
 
 
 def open_period_blank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank and filled amounts per project in the open and closed periods."""
     return quality.open_period_blank_check(Layers(spark, tables_dir).clean_expenses)
 
 
 def missing_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver expense rows whose amount is missing or failed to parse."""
     return quality.missing_amount_rows(Layers(spark, tables_dir).clean_expenses)
 
 
 def expenses_for_month_filter(spark: SparkSession, tables_dir: str, year: int = 2025,
                               month: str = "07") -> DataFrame:
+    """Raw expense rows of one year and exact month text."""
     return quality.expenses_for_month_filter(Layers(spark, tables_dir).expense_rows, year, month)
 
 
@@ -337,33 +378,40 @@ def budget_in_date_range(spark: SparkSession, tables_dir: str, lo: str = "2024-0
 
 
 def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """First n silver budget rows in a total order."""
     return quality.head_rows(Layers(spark, tables_dir).clean_budget, n)
 
 
 def tail_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Last n silver budget rows in the same order."""
     return quality.tail_rows(Layers(spark, tables_dir).clean_budget, n)
 
 
 def late_expense_rows(spark: SparkSession, tables_dir: str, max_days: int = 60) -> DataFrame:
+    """Expense rows landed more than max_days after their month closed."""
     return quality.late_expense_rows(_tagged_expenses(Layers(spark, tables_dir)), max_days)
 
 
 def landing_lag_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project: how long expense rows take to land after their month ends."""
     return quality.landing_lag_by_project(_tagged_expenses(Layers(spark, tables_dir)))
 
 
 def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed landing file with its project, load status and row count."""
     layers = Layers(spark, tables_dir)
     return quality.ingest_manifest(layers.landing_files, layers.budget_rows, layers.expense_rows,
                                    layers.lookup)
 
 
 def project_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered project: lines, date span and EUR totals on both sides."""
     layers = Layers(spark, tables_dir)
     return quality.project_activity_summary(layers.projects, layers.clean_budget, layers.clean_expenses)
 
 
 def dimension_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations per check over the built star schema (all zero when correct)."""
     layers = Layers(spark, tables_dir)
     gold_df = layers.staged_gold
     dims = star.dimensions(gold_df)
@@ -371,6 +419,7 @@ def dimension_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw department and category spellings mapped to canonical spellings."""
     layers = Layers(spark, tables_dir)
     return labels.conform_category_labels(layers.budget_rows, layers.expense_rows)
 
@@ -389,14 +438,17 @@ def audit_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, s
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of EUR amounts per country and category."""
     return sampling.approx_amount_quantiles(_actuals(Layers(spark, tables_dir)))
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct budget-grain keys with actual spend, per country."""
     return sampling.approx_distinct_keys(_actuals(Layers(spark, tables_dir)))
 
 
 def approx_heavy_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects holding at least 1% of the expense rows, with their counts."""
     return sampling.heavy_projects(Layers(spark, tables_dir).clean_expenses)
 
 

@@ -17,17 +17,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "budgetmart",
+def build_session(master: str | None = "local[*]", app_name: str = "budgetmart",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
-    ``checkpoint_dir`` is only applied when the session has no checkpoint
-    folder yet; a cluster's own setting always wins.
+    ``master`` None leaves the master to ``spark-submit``.  ``checkpoint_dir``
+    is only applied when the session has no checkpoint folder yet; a
+    cluster's own setting always wins.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -112,3 +112,31 @@ def test_listing_includes_folders_and_empty_files(spark, budget_folder, expense_
     assert listing["landing/budget/archive"]["is_dir"]
     assert listing["landing/budget/NG000006_budget.csv"]["size_bytes"] == 0
     assert "landing/expenses/KE000001.db-journal" in listing
+
+
+def test_manifest_over_real_folders(spark, budget_folder, expense_folder):
+    from budgetmart.operators import quality, registry
+    from budgetmart.schemas import PROJECT_ALIASES, PROJECTS
+
+    root = os.path.dirname(budget_folder)
+    projects = spark.createDataFrame([("KE000001", "Kenya", "KES"), ("SN000002", "Senegal", "XOF"),
+                                      ("ML000003", "Mali", "XOF"), ("TD000004", "Chad", "XAF"),
+                                      ("NG000006", "Nigeria", "NGN"), ("QA000008", "Qatar", "QAR")], PROJECTS)
+    lookup = registry.project_lookup(projects, spark.createDataFrame([], PROJECT_ALIASES))
+    manifest = quality.ingest_manifest(list_landing(spark, root), read_budget_csv_folder(spark, budget_folder),
+                                       read_expense_databases(spark, expense_folder), lookup)
+    got = {r["file_name"]: (r["kind"], r["status"], r["n_rows"]) for r in manifest.collect()}
+    assert got == {
+        "KE000001_budget.csv": ("budget", "loaded", 2),
+        "SN000002_budget.csv": ("budget", "loaded", 1),
+        "TD000004_budget.csv": ("budget", "loaded", 1),
+        "ML000003_budget.csv": ("budget", "unreadable", 0),
+        "QA000008_budget.csv": ("budget", "unreadable", 0),
+        "BE000005_budget.CSV": ("budget", "wrong_suffix", 0),
+        "BE000005_budget.csv.bak": ("budget", "wrong_suffix", 0),
+        "NG000006_budget.csv": ("budget", "empty", 0),
+        "KE000001.db": ("expenses", "loaded", 3),
+        "SN000002.db": ("expenses", "unreadable", 0),
+        "ML000003.db": ("expenses", "unreadable", 0),
+        "KE000001.db-journal": ("expenses", "wrong_suffix", 0),
+    }
