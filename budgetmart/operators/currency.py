@@ -162,3 +162,4 @@ SELECT base_currency, outcome, count(*) AS n_responses, min(requested_at) AS fir
 FROM o GROUP BY base_currency, outcome
 """
 
+

@@ -1,11 +1,13 @@
-"""Conversion at the rate known when each expense landed (an as-of join on time)."""
+"""Rates in time: conversion at the rate known when each expense landed (an as-of
+join on time), the drift against today's rate, and the age of the rates applied."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetmart.operators.currency import REPORTING_CURRENCY, usable_rates
+from budgetmart.operators.currency import RATE_TABLE_MAX_ROWS, REPORTING_CURRENCY, usable_rates
+from budgetmart.operators.joins import broadcast_if_small
 from budgetmart.operators.silver import SILVER_SQL
 
 
@@ -81,6 +83,24 @@ def dated_rates(rows: DataFrame, rate_responses: DataFrame, currency_col: str, a
             .drop(*helper, "_cur_rate", "_cur_rat"))
 
 
+def rate_staleness(clean_expenses: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per booking currency and month-end: the rate applied and how old it is.
+
+    ``rate_age_days`` is the month-end minus the calendar day of the rate's
+    response: negative when a rate fetched after the month was applied to
+    it.  Currencies without a rate show null age; EUR's identity rate has no
+    response time.
+    """
+    per = (clean_expenses.filter(F.col("date").isNotNull())
+           .groupBy("original_currency", "date").agg(F.count(F.lit(1)).alias("n_rows")))
+    side = broadcast_if_small(rates.select(F.col("currency").alias("original_currency"), "rate", "rated_at"),
+                              RATE_TABLE_MAX_ROWS)
+    j = per.join(side, "original_currency", "left")
+    age = F.datediff(F.col("date"), F.to_date("rated_at"))
+    return j.select("original_currency", "date", "n_rows", "rate", "rated_at", age.alias("rate_age_days"),
+                    F.coalesce(age < 0, F.lit(False)).alias("rate_after_month"))
+
+
 def conversion_drift(dated: DataFrame) -> DataFrame:
     """Per (booking currency, month): EUR actuals at today's rate and at the rate
     known when each row landed, and the difference.
@@ -131,6 +151,15 @@ FROM j
 
 CONVERT_AT_DATED_RATE_SQL = _dated_rate_sql()
 
+RATE_STALENESS_SQL = f"""
+WITH {SILVER_SQL.strip()},
+per AS (SELECT original_currency, date, count(*) AS n_rows FROM clean_expenses WHERE date IS NOT NULL GROUP BY ALL)
+SELECT p.original_currency, p.date, p.n_rows, r.rate, r.rated_at,
+       CAST(datediff('day', CAST(r.rated_at AS DATE), p.date) AS INTEGER) AS rate_age_days,
+       coalesce(datediff('day', CAST(r.rated_at AS DATE), p.date) < 0, false) AS rate_after_month
+FROM per p LEFT JOIN rate_table r ON r.currency = p.original_currency
+"""
+
 CONVERSION_DRIFT_SQL = f"""
 WITH d AS ({CONVERT_AT_DATED_RATE_SQL})
 SELECT original_currency, date, count(*) AS n_rows, sum(amount_local) AS amount_local,

@@ -515,3 +515,9 @@ def conversion_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
     dated = dated_rates.dated_rates(layers.expense_lines, layers.rate_responses, "original_currency", "landed_at")
     return dated_rates.conversion_drift(dated)
+
+
+def rate_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per booking currency and month-end: the rate applied and its age in days."""
+    layers = Layers(spark, tables_dir)
+    return dated_rates.rate_staleness(layers.clean_expenses, layers.rates)
