@@ -214,6 +214,24 @@ def _read_splits(splits: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 con.close()
 
 
+# Bytes 18 and 19 of a database header are its read and write format versions:
+# 1 for rollback-journal files, 2 for write-ahead-log (WAL) files.
+WAL_FORMAT_OFFSETS = (18, 19)
+
+
+def _as_rollback_file(content: bytes) -> bytes:
+    """A WAL-mode file's bytes marked as a rollback-journal file.
+
+    An in-memory copy cannot be opened in WAL mode; the main file already
+    holds every checkpointed page, which is all a landed copy can offer.
+    """
+    data = bytearray(content)
+    if len(data) > max(WAL_FORMAT_OFFSETS) and all(data[i] == 2 for i in WAL_FORMAT_OFFSETS):
+        for i in WAL_FORMAT_OFFSETS:
+            data[i] = 1
+    return bytes(data)
+
+
 def _decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Open each database file from its bytes and stream its ``expenses`` rows as text."""
     for files in batches:
@@ -222,7 +240,7 @@ def _decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             landed = f["modificationTime"]
             con = sqlite3.connect(":memory:")
             try:
-                con.deserialize(bytes(f["content"]))
+                con.deserialize(_as_rollback_file(bytes(f["content"])))
                 cur = con.execute(_select_sql(_columns(con)))
                 while True:
                     rows = cur.fetchmany(FETCH_ROWS)
@@ -235,7 +253,8 @@ def _decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 con.close()
 
 
-def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT,
+                             in_place: bool | None = None) -> DataFrame:
     """Raw decode of every ``*.db`` file: text cells plus an ``error`` column per failed file.
 
     On a mounted file system (``file:`` paths) files are opened in place,
@@ -243,10 +262,13 @@ def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: i
     many tasks and no file is ever held in memory whole.  Other storage
     reads each file's bytes (Spark's binary-file source, up to 2 GB a file)
     and opens them in memory.  Either way a bad file yields one error row.
+    ``in_place`` forces one way or the other.
     """
     _require(spark, folder)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", DATABASE_GLOB).load(folder)
-    if folder.startswith("file:") or "://" not in folder:
+    if in_place is None:
+        in_place = folder.startswith("file:") or "://" not in folder
+    if in_place:
         files = listing.select("path", "modificationTime")
         splits = files.mapInPandas(functools.partial(_plan_splits, rows_per_split=rows_per_split), SPLIT_SCHEMA)
         # Spread the ranges of a large file over many tasks.
@@ -255,9 +277,10 @@ def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: i
     return listing.mapInPandas(_decode_in_memory, DECODED_SCHEMA)
 
 
-def read_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def read_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT,
+                           in_place: bool | None = None) -> DataFrame:
     """Every row of the ``expenses`` table of every ``*.db`` file in ``folder``."""
-    decoded = decode_expense_databases(spark, folder, rows_per_split).filter(F.col("error").isNull())
+    decoded = decode_expense_databases(spark, folder, rows_per_split, in_place).filter(F.col("error").isNull())
     mapping = {c: c for c in EXPENSE_FILE_COLUMNS}
     mapping["source_file"] = "source_file"
     mapping["landed_at"] = "_landed_at"

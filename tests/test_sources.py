@@ -140,3 +140,23 @@ def test_manifest_over_real_folders(spark, budget_folder, expense_folder):
         "ML000003.db": ("expenses", "unreadable", 0),
         "KE000001.db-journal": ("expenses", "wrong_suffix", 0),
     }
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_wal_mode_databases_are_read_both_ways(spark, tmp_path, in_place):
+    d = tmp_path / "wal"
+    d.mkdir()
+    path = str(d / "KE000009.db")
+    con = sqlite3.connect(path)
+    con.execute("PRAGMA journal_mode=WAL")
+    con.execute("CREATE TABLE expenses (id INTEGER, year INTEGER, month TEXT, department TEXT, "
+                "category TEXT, amount_local TEXT, amount_eur REAL, currency TEXT)")
+    con.executemany("INSERT INTO expenses VALUES (?,?,?,?,?,?,?,?)",
+                    [(i, 2024, "05", "Ops", "Fuel", str(i * 10), None, "KES") for i in range(1, 6)])
+    con.commit()
+    con.execute("PRAGMA wal_checkpoint(TRUNCATE)")
+    con.close()
+    with open(path, "rb") as f:
+        assert f.read(20)[18] == 2  # still marked as a WAL-mode file
+    rows = read_expense_databases(spark, str(d), in_place=in_place).collect()
+    assert sorted(r["id"] for r in rows) == [1, 2, 3, 4, 5]
