@@ -57,12 +57,38 @@ def _typed(df: DataFrame, schema, text_cols: dict[str, str]) -> DataFrame:
 
 # ---- budget CSV files ---------------------------------------------------------
 
+HEADER_BYTES = 1 << 20
+
+
+def _first_lines(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Read only the first line of each file (a header is never longer than 1 MiB)."""
+    for batch in files:
+        out = []
+        for path in batch["path"]:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            try:
+                with open(local, "rb") as f:
+                    line = f.readline(HEADER_BYTES).decode("utf-8", errors="replace").rstrip("\r\n")
+            except OSError:
+                line = None
+            out.append({"file_path": path, "header": line if line else None})
+        if out:
+            yield pd.DataFrame(out)
+
+
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path, header``: the first line of every matching file.
 
-    Only the split that starts at offset 0 of a file can hold its header, and
-    the text reader keeps line order within a split.
+    On a mounted file system each task opens its files and reads one line,
+    so finding headers costs one small read per file.  Elsewhere only the
+    split that starts at offset 0 of a file can hold its header, and the text
+    reader keeps line order within a split.
     """
+    if folder.startswith("file:") or "://" not in folder:
+        listing = (spark.read.format("binaryFile").option("pathGlobFilter", BUDGET_GLOB).load(folder)
+                   .select("path"))
+        return listing.mapInPandas(_first_lines, "file_path string, header string") \
+            .filter(F.col("header").isNotNull())
     lines = (spark.read.option("pathGlobFilter", BUDGET_GLOB).text(folder)
              .select("value", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_block_start").alias("_start"))
