@@ -1,20 +1,35 @@
-"""Stream sinks: append-only Parquet tables and keyed tables kept as versions.
-
-Without a table format that supports MERGE, a keyed result is stored as
-numbered versions: micro-batch ``b`` writes version ``b`` (the previous
-version with the batch's keys replaced, or the whole result in complete
-mode).  Replaying a batch after a failure rewrites the same version with the
-same rows, so the sink is idempotent and the query's checkpoint makes it
-exactly-once.  Readers take the highest complete version.
+"""Stream sinks: append-only Parquet tables and keyed tables.
+
+Without a table format that supports MERGE, keyed results are kept two ways:
+
+* **Bucketed keyed tables** (update mode): rows live in ``table/_bucket=N``,
+  ``N`` a hash of the key's first column (the project: files land per
+  project, so a batch's keys gather in few buckets).  A micro-batch rewrites
+  only the buckets its keys fall in: it merges them with the batch into a
+  staging folder, then swaps those buckets in with a dynamic partition
+  overwrite.  The cost of a batch grows with the buckets it touches, not
+  with the table.
+* **Versioned tables** (complete mode, small results): micro-batch ``b``
+  writes version ``b``; readers take the highest complete version.
+
+Batch rows carry the full current value of their keys (the streaming state),
+so replaying a batch after a failure writes the same rows again: the sinks
+are idempotent and the query's checkpoint makes them exactly-once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetmart.plans.sinks import is_complete, list_children
+from pyspark.sql import functions as F
+
+from budgetmart.plans.sinks import is_complete, list_children, path_exists
 
 VERSION_PREFIX = "v="
+KEYED_TABLE = "table"
+BUCKET = "_bucket"
+# Hash buckets of a keyed table; a micro-batch rewrites only the ones it touches.
+BUCKETS = 16
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -28,12 +43,23 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current content of a keyed table (bucketed or versioned), or None."""
+    bucketed = f"{root.rstrip('/')}/{KEYED_TABLE}"
+    if path_exists(spark, bucketed):
+        return spark.read.parquet(bucketed).drop(BUCKET)
     v = latest_version(spark, root)
     if v is None:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{v}")
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this sink wrote in the same micro-batch."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{version}")
 
@@ -45,35 +71,34 @@ def replace_each_batch(root: str):
     return write
 
 
-def upsert_each_batch(root: str, keys: list[str]):
-    """foreachBatch function for update mode: replace the batch's keys in the latest version.
+def upsert_each_batch(root: str, keys: list[str], buckets: int = BUCKETS):
+    """foreachBatch function for update mode: replace the batch's keys, bucket by bucket.
 
-    Keys compare null-safely.  The batch rows carry the full current values
-    of their keys (the streaming state), so applying a batch twice yields the
-    same version.
+    Keys compare null-safely.  Only the distinct bucket numbers of the batch
+    (at most ``buckets`` small ints) reach the driver.
     """
+    table = f"{root.rstrip('/')}/{KEYED_TABLE}"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None
-        v = latest_version(spark, root)
-        if v is not None and v >= batch_id:
-            # A replayed batch: rebuild from the version before it.
-            older = [n for n in (int(x[len(VERSION_PREFIX):]) for x in list_children(spark, root)
-                                 if x.startswith(VERSION_PREFIX)) if n < batch_id
-                     and is_complete(spark, f"{root.rstrip('/')}/{VERSION_PREFIX}{n}")]
-            v = max(older) if older else None
-        if v is not None:
-            previous = spark.read.parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{v}")
-        updates = batch
-        if previous is None:
-            merged = updates
-        else:
+        bucket = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets)).cast("int")
+        updates = batch.withColumn(BUCKET, bucket)
+        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        merged = updates
+        if path_exists(spark, table):
+            current = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
             cond = None
             for k in keys:
-                t = previous[k].eqNullSafe(updates[k])
+                t = current[k].eqNullSafe(updates[k])
                 cond = t if cond is None else cond & t
-            merged = previous.join(updates, cond, "left_anti").unionByName(updates)
-        _write_version(merged, root, batch_id)
+            merged = current.join(updates, cond, "left_anti").unionByName(updates)
+        staging = f"{root.rstrip('/')}/_staging/batch={batch_id}"
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(table))
+        _delete(spark, staging)
     return write
 
 
