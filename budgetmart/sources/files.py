@@ -76,7 +76,7 @@ def _first_lines(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(out)
 
 
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
+def _headers(spark: SparkSession, folder: str, in_place: bool | None = None) -> DataFrame:
     """``file_path, header``: the first line of every matching file.
 
     On a mounted file system each task opens its files and reads one line,
@@ -84,7 +84,9 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
     split that starts at offset 0 of a file can hold its header, and the text
     reader keeps line order within a split.
     """
-    if folder.startswith("file:") or "://" not in folder:
+    if in_place is None:
+        in_place = folder.startswith("file:") or "://" not in folder
+    if in_place:
         listing = (spark.read.format("binaryFile").option("pathGlobFilter", BUDGET_GLOB).load(folder)
                    .select("path"))
         return listing.mapInPandas(_first_lines, "file_path string, header string") \
@@ -97,17 +99,18 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy("file_path").agg(F.min_by("value", "_pos").alias("header"))
 
 
-def read_budget_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_budget_csv_folder(spark: SparkSession, folder: str, in_place: bool | None = None) -> DataFrame:
     """Every data line of every ``*_budget.csv`` file in ``folder`` (not recursive).
 
     Columns bind by header name: files are grouped by their header line and
     each group is scanned with that column order, so reordered or missing
     columns land in the right place (missing ones are null).  A file with a
     line holding more fields than its header is skipped whole; a short line
-    is padded with nulls.
+    is padded with nulls.  ``in_place`` forces how headers are found (one
+    read per file on a mounted file system, or a scan of the first splits).
     """
     _require(spark, folder)
-    headers = _headers(spark, folder).withColumn(
+    headers = _headers(spark, folder, in_place).withColumn(
         "header", F.regexp_replace("header", "\r$", "")).cache()
     distinct_headers = [r["header"] for r in headers.select("header").distinct().limit(64).collect()]
     parts = []

@@ -160,3 +160,9 @@ def test_wal_mode_databases_are_read_both_ways(spark, tmp_path, in_place):
         assert f.read(20)[18] == 2  # still marked as a WAL-mode file
     rows = read_expense_databases(spark, str(d), in_place=in_place).collect()
     assert sorted(r["id"] for r in rows) == [1, 2, 3, 4, 5]
+
+
+def test_both_header_paths_read_the_same_lines(spark, budget_folder):
+    by_read = sorted(map(tuple, read_budget_csv_folder(spark, budget_folder, in_place=True).collect()), key=str)
+    by_scan = sorted(map(tuple, read_budget_csv_folder(spark, budget_folder, in_place=False).collect()), key=str)
+    assert by_read == by_scan and len(by_read) == 4
