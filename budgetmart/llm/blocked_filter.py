@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEYS_PER_WORD = 4
+#: Words for each key.  A long text tests thousands of keys, so false hits must be rare.
+WORDS_PER_KEY = 2
 #: Beyond this size a filter isn't built, and all keys pass on to the exact join.
 MAX_FILTER_BYTES = 64 << 20
 
@@ -26,7 +27,7 @@ def build_filter(keys: DataFrame) -> tuple[Column, int] | None:
     ``keys`` has one column of well-mixed 64-bit hashes.
     """
     key = F.col(keys.columns[0])
-    words = max(1, -(-keys.count() // KEYS_PER_WORD))
+    words = max(1, keys.count() * WORDS_PER_KEY)
     if words * 8 > MAX_FILTER_BYTES:
         return None
     bits = keys.groupBy(F.pmod(key, F.lit(words)).alias("id")).agg(F.bit_or(_mask(key)).alias("bits"))

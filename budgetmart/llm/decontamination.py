@@ -90,7 +90,9 @@ def listed_places(span: int, test: Callable[[Column], Column]) -> Callable[[Colu
         passed = F.transform(F.filter(every, lambda x: test(x["print"])), lambda x: F.struct(
             F.lit(span).alias("span"), x["print"].alias("print"), (x["at"] - (span - size)).alias("begin"),
             around(F.col("words"), x["at"], span, size, "").alias("near")))
-        return F.when(F.exists(winnow(grams, per_window), lambda x: test(x)), passed)
+        # Most texts hold no listed hash at all, and need no winnowing to tell.
+        listed = F.exists(grams, lambda x: test(x)) & F.exists(winnow(grams, per_window), lambda x: test(x))
+        return F.when(listed, passed)
 
     return places
 
