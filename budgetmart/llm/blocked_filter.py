@@ -40,3 +40,38 @@ def may_hold(key: Column, array: Column, words: int) -> Column:
     """False only for keys that the filter surely doesn't hold."""
     mask = _mask(key)
     return F.get(array, F.pmod(key, F.lit(words)).cast("int")).bitwiseAND(mask) == mask
+
+
+def split_listed(rows: DataFrame, listed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame | None]:
+    """Split ``rows`` into those whose ``columns`` may equal a row of ``listed``, and those whose surely don't.
+
+    Only the first part needs a join, so the texts of the second stay where they
+    are.  Without a filter (see ``build_filter``) the first part is everything
+    and the second None.
+    """
+    key = F.xxhash64(*columns)
+    found = build_filter(listed.select(key).distinct())
+    if not found:
+        return rows, None
+    marked = rows.withColumn("_filter", found[0]).withColumn("_listed", may_hold(key, F.col("_filter"), found[1]))
+    return marked.where("_listed").select(rows.columns), marked.where("not _listed").select(rows.columns)
+
+
+def text_key() -> Column:
+    """Tells rows that share a doc_id apart by their text."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` names by doc_id and text_key.
+
+    Of equal rows that ``kept`` names too, one stays.
+    """
+    some, rest = split_listed(docs.withColumn("text_key", text_key()), dropped, "doc_id", "text_key")
+    names = (dropped if kept is None else kept).select("doc_id", "text_key").distinct()
+    same = some["doc_id"].eqNullSafe(names["doc_id"]) & (some["text_key"] == names["text_key"])
+    if kept is None:
+        some = some.join(names, same, "left_anti")
+    else:
+        some = some.join(names, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return (some if rest is None else some.unionByName(rest)).drop("text_key")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetmart.llm.batches import stage
-from budgetmart.llm.blocked_filter import build_filter, may_hold
+from budgetmart.llm.blocked_filter import build_filter, drop_rows, may_hold, text_key
 from budgetmart.sources.tables import table_path
 
 WINDOW, GRAM = 10, 5
@@ -102,7 +102,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A window is ten consecutive words of an item of ``benchmark`` (item_id,
     text), or a whole shorter item.  Returns one row for each row of ``docs``,
-    those that share a doc_id or have none included: doc_id, n_words, ``hits``
+    those that share a doc_id or have none included: doc_id, ``text_key`` (a hash
+    of the text), n_words, ``hits``
     (runs of words as structs of begin and end, counted from 0, end not
     included, windows not yet merged) and ``item_ids`` (strings in ascending
     order).  Null text has no words; other columns are ignored.
@@ -110,7 +111,7 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stage(benchmark.select(F.col("item_id").cast("string").alias("item_id"), word_array(F.col("text")).alias("words"))
                   .where(F.size("words") > 0), "benchmark-words")
     spans = sorted(row[0] for row in items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect())
-    words = docs.select("doc_id", word_array(F.col("text")).alias("words"))
+    words = docs.select("doc_id", text_key().alias("text_key"), word_array(F.col("text")).alias("words"))
     found, prints = [], None
     for span in spans:
         size, _ = _shapes(span)
@@ -123,10 +124,10 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             test = partial(may_hold, array=F.col(f"filter_{span}"), words=listed[1])
         found.append(F.coalesce(let(gram_hashes(F.col("words"), size), listed_places(span, test)), F.array()))
     if not found:
-        return docs.select("doc_id", F.size(word_array(F.col("text"))).cast("long").alias("n_words"),
+        return docs.select("doc_id", text_key().alias("text_key"), F.size(word_array(F.col("text"))).cast("long").alias("n_words"),
                            F.expr("cast(array() as array<struct<begin:int,end:int>>)").alias("hits"),
                            F.expr("cast(array() as array<string>)").alias("item_ids"))
-    rows = stage(words.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+    rows = stage(words.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key",
                               F.size("words").cast("long").alias("n_words"), F.concat(*found).alias("found")), "fingerprints")
     pairs = rows.select("row", F.inline("found")).join(prints, ["span", "print"])
     equal = F.filter(F.sequence(F.lit(0), F.size("near") - F.col("span")), lambda j: F.slice("near", j + 1, F.col("span"))
@@ -136,7 +137,13 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = windows.groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("hits"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     return rows.join(hits, "row", "left").select(
-        "doc_id", "n_words", F.coalesce("hits", F.array()).alias("hits"), F.coalesce("item_ids", F.array()).alias("item_ids"))
+        "doc_id", "text_key", "n_words", F.coalesce("hits", F.array()).alias("hits"), F.coalesce("item_ids", F.array()).alias("item_ids"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark window."""
+    found = stage(contaminated_words(docs, benchmark).where(F.size("hits") > 0).select("doc_id", "text_key"), "contaminated")
+    return drop_rows(docs, found)
 
 
 def covered(hits: Column) -> Column:

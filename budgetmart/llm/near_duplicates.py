@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetmart.llm.batches import bounded, stage
-from budgetmart.llm.blocked_filter import build_filter, may_hold
+from budgetmart.llm.blocked_filter import build_filter, drop_rows, may_hold, text_key
 from budgetmart.llm.words import hash_spans, mix, shingle_hashes, split_words
 from budgetmart.sources.tables import table_path
 
@@ -27,11 +27,11 @@ BANDS, BAND_SAMPLES = 10, 3
 #: Document frequencies are counted in so many bins; shingles in over 2 % of documents lose weight.
 BIN_BITS, COMMON = 18, 0.02
 ID_BITS = 44
-SIGNED = "doc_id long, node long, check long, bands array<long>"
+SIGNED = "doc_id long, text_key long, node long, bands array<long>"
 
 
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, 44-bit id and count of each distinct shingle, and a 128-bit hash of each text's words.
+    """Text number, 44-bit id and count of each distinct shingle, and a hash of each text's words.
 
     A text of one to four words is one shingle.  Texts without words have none,
     and their hash is that of their bytes.
@@ -48,13 +48,11 @@ def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     place = (at - words.first[text]).astype(np.uint64)
     ordered = mix(words.hash + place * np.uint64(0x9E3779B97F4A7C15))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(ordered)])
-    squares = np.concatenate([[np.uint64(0)], np.cumsum(mix(ordered))])
     node = mix(sums[words.first[1:]] - sums[words.first[:-1]] + size.astype(np.uint64))
-    check = mix(squares[words.first[1:]] - squares[words.first[:-1]])
     for row in np.flatnonzero(size == 0):
         data = (column[int(row)].as_py() or "").encode()
         buffer = np.frombuffer(data + bytes(8), np.uint8)
-        node[row] = check[row] = hash_spans(buffer, np.array([0]), np.array([len(data)]))[0]
+        node[row] = hash_spans(buffer, np.array([0]), np.array([len(data)]))[0]
     keys = np.concatenate([
         text[whole].astype(np.uint64) << np.uint64(ID_BITS) | full[at[whole]] >> np.uint64(64 - ID_BITS),
         few.astype(np.uint64) << np.uint64(ID_BITS) | node[few] >> np.uint64(64 - ID_BITS)])
@@ -63,7 +61,7 @@ def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     count = np.diff(np.concatenate([new, [len(keys)]]))
     keys = keys[new]
     ids = keys & np.uint64((1 << ID_BITS) - 1)
-    return (keys >> np.uint64(ID_BITS)).astype(np.int64), ids, count, np.stack([node, check], 1).view(np.int64)
+    return (keys >> np.uint64(ID_BITS)).astype(np.int64), ids, count, node.view(np.int64)
 
 
 def shingle_weights(texts: DataFrame) -> np.ndarray:
@@ -154,14 +152,15 @@ def connected(links: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by near-duplicate text.
 
-    Returns one row for each row: doc_id, ``node`` and ``check`` (a hash of the
-    text's words), ``class_id`` (the smallest doc_id of the group), ``kept``
+    Returns one row for each row: doc_id, ``text_key`` (a hash of the text),
+    ``class_id`` (the smallest doc_id of the group), ``kept``
     (true for one row of each group, with that doc_id) and ``links`` (compared
     texts that are near duplicates of this one).  Texts with the same words are
     one node.  Null counts as empty text; texts without words are grouped only
     with equal ones.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keyed = docs.withColumn("text_key", text_key())
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs.select("text")))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +170,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             bands = band_hashes(text, ids, weight, batch.num_rows)
             lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes[:, 0]), pa.array(nodes[:, 1]), lists], ["doc_id", "node", "check", "bands"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes), lists],
+                ["doc_id", "text_key", "node", "bands"])
 
-    signed = stage(docs.mapInArrow(sign, SIGNED)
+    signed = stage(keyed.mapInArrow(sign, SIGNED)
                    .withColumn("row", F.monotonically_increasing_id()), "samples")
     owner = signed.groupBy("node").agg(F.min(F.struct("doc_id", "row")).alias("owner"))
     unique = signed.join(owner.select("node", "owner.row"), ["node", "row"]).select("node", "doc_id", "bands")
@@ -197,14 +197,20 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     similar = links.where(F.col("similarity") >= SIMILARITY).select(F.col("node").alias("a"), F.col("other").alias("b"))
     labels = connected(similar)
     degree = similar.select("a").union(similar.select("b")).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
-    named = stage(signed.select("doc_id", "row", "node", "check").join(labels, "node", "left").join(degree, "node", "left")
+    named = stage(signed.select("doc_id", "row", "text_key", "node").join(labels, "node", "left").join(degree, "node", "left")
                   .withColumn("label", F.coalesce("label", "node")), "classes")
     first = named.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     return named.join(first, "label").select(
-        "doc_id", "node", "check", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"),
+        "doc_id", "text_key", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"),
         F.coalesce("links", F.lit(0)).alias("links"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns."""
+    classes = stage(near_duplicate_classes(docs), "near-duplicates")
+    return drop_rows(docs, classes.where("not kept"), classes.where("kept"))
+
+
 def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, weights) -> DataFrame:
     """The similarity of each of ``pairs`` (node, other), from the whole texts."""
     needed = stage(pairs.select("node").union(pairs.select("other")).distinct().join(nodes, "node").select("node", "doc_id"), "needed")
@@ -216,7 +222,7 @@ def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, weights) -> Dat
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 4 << 20):
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(text_shingles(batch.column("text"))[3][:, 0])], ["doc_id", "text", "node"])
+                [*batch.columns, pa.array(text_shingles(batch.column("text"))[3])], ["doc_id", "text", "node"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 2 << 20):
