@@ -83,22 +83,32 @@ def document_runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(runs, RUNS)
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Stable order of ``keys``, and where a new key begins in it."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    return order, np.concatenate([[True], ordered[1:] != ordered[:-1]])
-
-
-def shard_order(grams: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Positions of a shard sorted by the ``LENGTH`` bytes from each; ``after[k]`` is ``STEP`` bytes behind k."""
-    rank, hop = np.unique(grams, return_inverse=True)[1].astype(np.int64), after
-    reach = STEP
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """Positions that sort ``keys`` (not negative), in their present order where equal."""
+    bits = np.uint64(max(1, len(keys)).bit_length())
+    if len(keys) and int(keys.max()) >> (64 - int(bits)):
+        return np.argsort(keys, kind="stable")
+    # Sorting whole numbers that end in their position is several times quicker than argsort.
+    packed = keys.astype(np.uint64) << bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
+def shard_order(symbols: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Positions of a shard sorted by the ``LENGTH`` bytes from each.
+
+    ``symbols`` ranks the ``STEP`` bytes from each position, and ``after[k]`` is
+    the position behind those from k.
+    """
+    rank, hop, reach = symbols.astype(np.int64), after, STEP
+    order = np.zeros(0, np.int64)
     while reach < LENGTH:
-        order, new = _ranks(rank * len(rank) + rank[hop])
-        rank[order] = np.cumsum(new) - 1
+        keys = rank * (int(rank.max()) + 1) + rank[hop]
+        order = stable_order(keys)
+        ordered = keys[order]
+        rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
         hop, reach = hop[hop], 2 * reach
-    return np.argsort(rank, kind="stable")
+    return order
 
 
 def merge_transforms(before: list[np.ndarray], first: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +123,12 @@ def merge_transforms(before: list[np.ndarray], first: list[np.ndarray]) -> tuple
     ``LENGTH``.
     """
     sizes = [len(symbols) for symbols in before]
-    shard = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes)
+    shard = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
     block = np.zeros(len(shard), np.int32)
-    for symbols in [first] + [before] * (LENGTH // STEP):
+    for symbols in [np.concatenate(first)] + [np.concatenate(before)] * (LENGTH // STEP):
         symbol = np.empty(len(shard), np.int32)
-        symbol[np.argsort(shard, kind="stable")] = np.concatenate(symbols)
-        low = np.argsort((symbol & 0xFFFF).astype(np.uint16), kind="stable")
-        order = low[np.argsort((symbol[low] >> 16).astype(np.uint16), kind="stable")]
+        symbol[np.argsort(shard, kind="stable")] = symbols
+        order = stable_order(symbol)
         shard, symbol, block = shard[order], symbol[order], block[order]
         new = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])])
         block = np.cumsum(new, dtype=np.int32)
@@ -136,15 +145,17 @@ def shared_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     # Texts are read in a circle, so that every suffix has bytes before it.
     ahead = lambda step: begin[owner] + (place + step) % sizes[owner]
     grams = np.ndarray((len(owner),), ">u8", data, strides=(1,)).astype(np.uint64)
-    symbols = np.unique(grams, return_inverse=True)[1].astype(np.int32)
     rest = LENGTH % STEP
-    short = np.unique(grams >> np.uint64(8 * (STEP - rest)), return_inverse=True)[1].astype(np.int32)
+    known, symbols = np.unique(grams, return_inverse=True)
+    symbols = symbols.astype(np.int32)
+    begins = known >> np.uint64(8 * (STEP - rest))
+    short = np.cumsum(np.concatenate([[0], begins[1:] != begins[:-1]]), dtype=np.int32)[symbols]
     cuts = np.flatnonzero(np.diff(begin // SHARD_BYTES)) + 1
     edges = [0, *begin[cuts], len(owner)]
     orders, before, first = [], [], []
     after, back, back_rest = ahead(STEP), ahead(-STEP), ahead(-rest)
     for a, b in zip(edges, edges[1:], strict=False):
-        order = shard_order(grams[a:b], after[a:b] - a) + a
+        order = shard_order(symbols[a:b], after[a:b] - a) + a
         orders.append(order)
         before.append(symbols[back[order]])
         first.append(short[back_rest[order]])
