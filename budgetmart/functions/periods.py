@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_TEXT = r"^[0-9]{1,2}$"
+# \z: unlike $, it does not match before a final line break.
+MONTH_TEXT = r"^[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 PAYLOAD_SCHEMA = ("result string, `error-type` string, "
                   "conversion_rates map<string,string>, _unparsed string")
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+EUR_SCHEMA = "conversion_rates struct<EUR: double>"
 
 
 def parse_payload(payload: Column | str = "payload") -> Column:
@@ -26,12 +27,14 @@ def with_payload_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``is_object``, ``result``, ``error_type`` and ``eur_rate`` columns."""
     j = parse_payload(payload)
     eur_text = j["conversion_rates"]["EUR"]
+    # Read as a number, a rate sent as a JSON string is null.
+    eur = F.from_json(F.col(payload), EUR_SCHEMA)["conversion_rates"]["EUR"]
     return (df
             .withColumn("is_object", F.col(payload).isNotNull() & j["_unparsed"].isNull()
                         & F.json_object_keys(F.col(payload)).isNotNull())
             .withColumn("result", j["result"])
             .withColumn("error_type", j.getField("error-type"))
-            .withColumn("eur_rate", F.when(eur_text.rlike(NUMBER), eur_text.cast("double"))))
+            .withColumn("eur_rate", F.when(eur_text.rlike(NUMBER), eur)))
 
 
 def usable() -> Column:

@@ -4,27 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from budgetmart.session import checkpoint_root
 
-# A lookup side is broadcast only when it holds at most this many rows.  The
-# registry, aliases and dimensions are small in practice, but they grow with
-# the number of projects, so the bound is checked instead of assumed.
-BROADCAST_MAX_ROWS = 2_000_000
+# A lookup side is broadcast only up to this size.  The registry, aliases and
+# dimensions are small in practice, but they grow with the data and may hold
+# free text, so their bytes are measured instead of assumed.
+BROADCAST_MAX_BYTES = 64 << 20
+ROW_BYTES = 32
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the rows of ``df`` take at most ``max_bytes``; reads no more rows than could fit."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
+    size = F.lit(ROW_BYTES + 8 * len(df.columns))
+    for name in texts:
+        size = size + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    total = df.limit(max_bytes // ROW_BYTES + 1).agg(F.sum(size)).first()[0]
+    return (total or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it.
 
     Beyond the bound the side is returned unchanged and Spark plans a shuffle
     join (adaptive execution may still broadcast it if its real size is small).
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

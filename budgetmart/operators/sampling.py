@@ -19,11 +19,12 @@ DISTINCT_RSD = 0.01
 def audit_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample: each row (each repeat separately) kept with probability ``fraction``.
 
-    Spark's sampler draws from a per-partition generator seeded with
-    ``seed`` and the partition index, so the same seed over the same input
-    files returns the same rows.
+    ``rows`` are read straight from files.  A hash of the file's name, the row's
+    place in it and ``seed`` decides, so the same seed over the same files
+    returns the same rows on any cluster.
     """
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return rows.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def approx_amount_quantiles(actuals: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetmart.functions import calendar as cal
 from budgetmart.operators.gold import GOLD_SQL
-from budgetmart.operators.joins import BROADCAST_MAX_ROWS, number_in_order, row_count_at_most
+from budgetmart.operators.joins import broadcast_if_small, number_in_order
 from budgetmart.operators.silver import SILVER_SQL
 
 # (dimension table, value column in gold, key column)
@@ -83,14 +85,8 @@ def fact_expenses(gold: DataFrame, dims: dict[str, DataFrame] | None = None) ->
     fact = gold.withColumn("date_id", cal.date_id("date"))
     sides = {table: dims[table].select(F.col(value_col).alias("_v"), key_col)
              for table, value_col, key_col in NAMED_DIMENSIONS}
-    # One size check covers all four dimensions together.
-    everything = None
-    for side in sides.values():
-        one = side.select(F.lit(1).alias("_x"))
-        everything = one if everything is None else everything.unionByName(one)
-    small = row_count_at_most(everything, BROADCAST_MAX_ROWS)
     for table, value_col, key_col in NAMED_DIMENSIONS:
-        d = F.broadcast(sides[table]) if small else sides[table]
+        d = broadcast_if_small(sides[table])
         fact = fact.join(d, fact[value_col].eqNullSafe(d["_v"]), "left").drop("_v")
     return fact.select("date_id", "department_id", "country_id", "category_id", "project_id_numeric",
                        "budget_eur", "amount_eur")
@@ -98,15 +94,11 @@ def fact_expenses(gold: DataFrame, dims: dict[str, DataFrame] | None = None) ->
 
 def dim_keyed_variant(gold: DataFrame) -> DataFrame:
     """Department, category and project as (dimension, key, name) rows in one table."""
-    parts = []
-    for dimension, value_col in (("department", "department"), ("category", "category"),
-                                 ("project", "project_id")):
-        numbered = number_in_order(gold.select(F.col(value_col).alias("name")).distinct(), ["name"], "key")
-        parts.append(numbered.select(F.lit(dimension).alias("dimension"), "key", "name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    dims = dimensions(gold)
+    parts = [dims[table].select(F.lit(name).alias("dimension"), F.col(key_col).alias("key"), F.col(value_col).alias("name"))
+             for name, (table, value_col, key_col) in zip(("department", "country", "category", "project"), NAMED_DIMENSIONS, strict=True)
+             if name != "country"]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def date_bounds(clean_budget: DataFrame, clean_expenses: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ at most as many rounds as currencies.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from budgetmart.functions.rates import with_payload_fields
 from budgetmart.operators.joins import cut_lineage
 
-MAX_ROUNDS = 26 ** 3  # bounded by the number of three-letter codes
-
 
 def latest_quotes(rate_responses: DataFrame) -> DataFrame:
     """``base, quote, units_per_base, quoted_at``, from each base's latest successful body."""
@@ -53,7 +53,7 @@ def triangulate_missing_rates(rates: DataFrame, rate_responses: DataFrame) -> Da
         "currency", "rate", F.lit(None).cast("string").alias("via_currency"), F.lit(0).alias("hops"),
         F.col("rated_at")))
     frontier = known
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         reach = (quotes.join(frontier.select(F.col("currency").alias("base"), F.col("rate").alias("_base_rate"),
                                              F.col("rated_at").alias("_base_at")), "base")
                  .join(known.select("currency"), F.col("quote") == F.col("currency"), "left_anti"))

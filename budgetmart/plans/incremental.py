@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from budgetmart import schemas
 from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX
 from budgetmart.operators.joins import broadcast_if_small
-from budgetmart.operators.silver import SILVER_EXPENSE_COLUMNS, clean_budget
+from budgetmart.operators.silver import SILVER_BUDGET_COLUMNS, SILVER_EXPENSE_COLUMNS, budget_lines_dated
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import is_complete, list_children, write_parquet
 from budgetmart.session import work_path
@@ -36,9 +37,21 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
 
 
 def _read_batches(spark: SparkSession, root: str, table: str, batches: list[int], schema) -> DataFrame:
+    """Rows of committed batches, with the number of their ``batch``."""
     if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{table}/{BATCH_PREFIX}{b}" for b in batches])
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+    return (spark.read.schema(schema).option("basePath", f"{root}/{table}")
+            .parquet(*[f"{root}/{table}/{BATCH_PREFIX}{b}" for b in batches]).withColumn("batch", F.col("batch").cast("int")))
+
+
+def _current(spark: SparkSession, root: str, table: str, kind: str, schema: T.StructType) -> DataFrame:
+    """A table's rows from the newest load of each file; a file delivered again replaces its rows."""
+    done = _committed(spark, root)
+    stored = T.StructType([*schema.fields, T.StructField("source_file", T.StringType())])
+    loaded = _read_batches(spark, root, "loaded", done, LOADED_SCHEMA).where(F.col("path").startswith(f"landing/{kind}/"))
+    newest = loaded.groupBy(F.element_at(F.split("path", "/"), -1).alias("source_file")).agg(F.max("batch").alias("batch"))
+    return (_read_batches(spark, root, table, done, stored)
+            .join(broadcast_if_small(newest), ["source_file", "batch"], "left_semi").select(*schema.fieldNames()))
 
 
 def qualifying_files(landing_files: DataFrame) -> DataFrame:
@@ -71,20 +84,20 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str, state_dir: str
             names.filter(F.col("kind") == "expenses").select(F.col("file_name").alias("source_file")))
         budget_new = layers.budget_rows.join(budget_files, "source_file", "left_semi")
         expense_new = layers.expense_rows.join(expense_files, "source_file", "left_semi")
-        budget_clean = clean_budget(budget_new, layers.projects, layers.aliases, layers.lookup)
-        expense_clean = layers.prepared_expenses(expense_new).select(*SILVER_EXPENSE_COLUMNS)
+        budget_clean = budget_lines_dated(budget_new, layers.projects, layers.aliases, layers.lookup).select(
+            *SILVER_BUDGET_COLUMNS, "source_file")
+        expense_clean = layers.prepared_expenses(expense_new).select(*SILVER_EXPENSE_COLUMNS, "source_file")
         write_parquet(budget_clean, f"{root}/silver_budget/{BATCH_PREFIX}{batch}")
         write_parquet(expense_clean, f"{root}/silver_expenses/{BATCH_PREFIX}{batch}")
         write_parquet(new_files.select("path", "modified_at"), f"{root}/loaded/{BATCH_PREFIX}{batch}")
         write_parquet(spark.range(1).select(F.lit(batch).alias("batch")), f"{root}/commits/{BATCH_PREFIX}{batch}")
-        done = done + [batch]
-    return _read_batches(spark, root, "silver_expenses", done, schemas.SILVER_EXPENSES)
+    return _current(spark, root, "silver_expenses", "expenses", schemas.SILVER_EXPENSES)
 
 
 def incremental_silver_budget(spark: SparkSession, state_dir: str) -> DataFrame:
     """The silver budget table kept by :func:`incremental_file_ingest`."""
     root = state_dir.rstrip("/")
-    return _read_batches(spark, root, "silver_budget", _committed(spark, root), schemas.SILVER_BUDGET)
+    return _current(spark, root, "silver_budget", "budget", schemas.SILVER_BUDGET)
 
 
 # ---- keyed merge of expense rows ------------------------------------------------
@@ -105,14 +118,14 @@ def merge_rows(layers: Layers) -> DataFrame:
 
 
 def merge_by_key(target: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """One row per (source_file, id): the latest landing, ties broken by raw columns.
+    """One row per (source_file, id): the latest landing, ties broken by raw columns, then by the newest merge.
 
     ``max`` over a struct compares field by field with nulls lowest, so one
     aggregation both updates matched keys and inserts new ones, and merging
     the same rows again changes nothing.
     """
     payload = [c for c in updates.columns if c not in MERGE_KEY]
-    ordered = RAW_ORDER + [c for c in payload if c not in RAW_ORDER]
+    ordered = [*RAW_ORDER, "_merge"] + [c for c in payload if c not in (*RAW_ORDER, "_merge")]
     both = updates if target is None else target.select(*updates.columns).unionByName(updates)
     picked = both.groupBy(*MERGE_KEY).agg(F.max(F.struct(*ordered)).alias("_w"))
     return picked.select(*MERGE_KEY, *[F.col(f"_w.{c}").alias(c) for c in ordered])
@@ -122,11 +135,11 @@ def expense_upsert_merge(spark: SparkSession, tables_dir: str, target_dir: str |
     """Merge the landed expense rows into a versioned silver table keyed by (source_file, id)."""
     root = (target_dir or work_path(spark, "expense_merge", tables_dir.strip("/").replace("/", "_"))).rstrip("/")
     layers = Layers(spark, tables_dir)
-    updates = merge_rows(layers)
     current = versioned.read_latest(spark, root)
     v = versioned.latest_version(spark, root)
-    merged = merge_by_key(current, updates)
     version = 0 if v is None else v + 1
+    # Derived columns, such as the rate, follow the newest merge of the same raw row.
+    merged = merge_by_key(current, merge_rows(layers).withColumn("_merge", F.lit(version)))
     write_parquet(merged, f"{root}/{versioned.VERSION_PREFIX}{version}")
     return spark.read.parquet(f"{root}/{versioned.VERSION_PREFIX}{version}").select(*MERGED_COLUMNS)
 

@@ -312,7 +312,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "budget_rows": layers.budget_rows, "expense_rows": layers.expense_rows,
         "ingest_budget_files": layers.bronze_budget, "ingest_expense_files": layers.bronze_expenses,
         "clean_budget": layers.clean_budget, "clean_expenses": layers.clean_expenses,
-        "budget_vs_actual": layers.gold, "fact_expenses": star.fact_expenses(layers.staged_gold),
+        "budget_vs_actual": layers.staged_gold, "fact_expenses": star.fact_expenses(layers.staged_gold),
         "fact_analysis": star.fact_analysis(layers.clean_budget, layers.clean_expenses)})
 
 

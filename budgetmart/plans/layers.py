@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetmart.operators import bronze, currency, gold, registry, silver, star
-from budgetmart.operators.joins import cut_lineage, keep_small
+from budgetmart.operators.joins import keep_small
+from budgetmart.plans.sinks import write_table
+from budgetmart.session import work_path
 from budgetmart.sources.tables import Landing
 
 
@@ -105,7 +107,7 @@ class Layers:
     @cached_property
     def staged_gold(self) -> DataFrame:
         """Gold computed once and materialized, for jobs that read it several times."""
-        return cut_lineage(self.gold)
+        return write_table(self.gold, work_path(self.spark, "gold", unique=True))
 
     def dimensions(self, gold_df: DataFrame | None = None) -> dict[str, DataFrame]:
         return star.dimensions(gold_df if gold_df is not None else self.gold)

@@ -10,14 +10,15 @@ from budgetmart.operators import currency, registry, silver, star
 from budgetmart.functions.amounts import parse_amount
 from budgetmart.functions.periods import month_end
 from budgetmart.plans.layers import Layers
-from budgetmart.plans.sinks import (folder_key, is_complete, read_csv, require_paths, write_csv,
+from budgetmart.plans.sinks import (fingerprint, folder_key, is_complete, read_csv, require_paths, write_csv,
                                     write_if_not_empty, write_parquet)
 from budgetmart.session import work_path
 from budgetmart.sources.tables import table_path
 
-# Dimensions with a natural bound (calendar months, a chart of accounts,
-# countries) are written as one file; the project dimension grows with data.
-SINGLE_FILE_DIMENSIONS = {"dim_date", "dim_department", "dim_country", "dim_category"}
+# Dimensions with a natural bound (calendar months, departments, countries) are
+# written as one file; projects and categories (free text included) grow with data.
+SINGLE_FILE_DIMENSIONS = {"dim_date", "dim_department", "dim_country"}
+LAYER_INPUTS = ("budget_rows", "expense_rows", "projects", "project_aliases", "rate_responses")
 
 
 def publish_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,8 +28,7 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | Non
     dimensions and the fact all read the staged copy.  Each output folder is
     replaced on a rerun.  Returns the fact as published.
     """
-    require_paths(spark, [table_path(tables_dir, n) for n in
-                          ("budget_rows", "expense_rows", "projects", "project_aliases", "rate_responses")])
+    require_paths(spark, [table_path(tables_dir, n) for n in LAYER_INPUTS])
     out = (out_dir or work_path(spark, "published", folder_key(tables_dir))).rstrip("/")
     return publish_layers(spark, Layers(spark, tables_dir), out)
 
@@ -108,15 +108,23 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_root(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> str:
+    """Where the layers of the present input files are stored."""
+    base = (stage_dir or work_path(spark, "staged", folder_key(tables_dir))).rstrip("/")
+    return f"{base}/inputs={fingerprint(spark, [table_path(tables_dir, n) for n in LAYER_INPUTS])}"
+
+
 def staged_layer_run(spark: SparkSession, tables_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Bronze -> silver -> calendar and long fact, each layer stored before the next reads it.
 
     A stopped run restarts where it stopped: complete layers (those with a
-    ``_SUCCESS`` marker) are reused and incomplete ones rebuilt.  Silver
+    ``_SUCCESS`` marker) are reused and incomplete ones rebuilt.  Layers lie in
+    a folder named by the state of the input files, so a run over changed
+    inputs starts afresh.  Silver
     layers live at their own paths, never over the bronze they read.
     Returns the stored long fact.
     """
-    root = (stage_dir or work_path(spark, "staged", folder_key(tables_dir))).rstrip("/")
+    root = stage_root(spark, tables_dir, stage_dir)
     layers = Layers(spark, tables_dir)
     lookup = layers.lookup
     bb = _stage(spark, f"{root}/bronze_budget", lambda: layers.bronze_budget)

@@ -29,7 +29,12 @@ RATE_RESPONSES = struct(("response_id", L), ("base_currency", S), ("requested_at
                         ("http_status", I), ("payload", S))
 LANDING_FILES = struct(("path", S), ("size_bytes", L), ("modified_at", TS), ("is_dir", B))
 
+LANDING_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("delivered_at", T.TimestampNTZType()), T.StructField("content", T.BinaryType())])
+
 LANDING_TABLES: dict[str, T.StructType] = {
+    "landing_deliveries": LANDING_DELIVERIES,
     "projects": PROJECTS,
     "project_aliases": PROJECT_ALIASES,
     "budget_rows": BUDGET_ROWS,

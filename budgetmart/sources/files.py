@@ -9,16 +9,21 @@ cannot be read adds no rows and does not stop the run.
 
 from __future__ import annotations
 
+import csv
 import functools
+import io
+import math
 import sqlite3
+from decimal import Decimal
 from typing import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetmart.operators.joins import broadcast_if_small
-from budgetmart.plans.sinks import path_exists
+from budgetmart.plans.sinks import file_system, path_exists
+from budgetmart.session import work_path
 from budgetmart.schemas import (BUDGET_FILE_COLUMNS, BUDGET_ROWS, EXPENSE_FILE_COLUMNS, EXPENSE_ROWS,
                                 LANDING_FILES)
 
@@ -57,95 +62,64 @@ def _typed(df: DataFrame, schema, text_cols: dict[str, str]) -> DataFrame:
 
 # ---- budget CSV files ---------------------------------------------------------
 
-HEADER_BYTES = 1 << 20
+BUDGET_CELLS = "path string, landed_at timestamp, error string, " + ", ".join(f"{c} string" for c in BUDGET_FILE_COLUMNS)
 
 
-def _first_lines(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read only the first line of each file (a header is never longer than 1 MiB)."""
-    for batch in files:
-        out = []
-        for path in batch["path"]:
-            local = path[len("file:"):] if path.startswith("file:") else path
-            try:
-                with open(local, "rb") as f:
-                    line = f.readline(HEADER_BYTES).decode("utf-8", errors="replace").rstrip("\r\n")
-            except OSError:
-                line = None
-            out.append({"file_path": path, "header": line if line else None})
-        if out:
-            yield pd.DataFrame(out)
+def parse_budget_file(content: bytes) -> list[dict[str, str | None]]:
+    """The data lines of a budget file by column name; empty cells and missing columns are null.
 
+    The text is UTF-8, with or without byte-order mark.  Quoted cells may hold
+    commas, line breaks and doubled quotes; blank lines don't count and short
+    lines are padded.  A line with more cells than the header, other damage or a
+    file without data lines raises ValueError.
+    """
+    try:
+        lines = [line for line in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True) if line]
+    except csv.Error as exc:
+        raise ValueError(str(exc)) from exc
+    if len(lines) < 2:
+        raise ValueError("no data lines")
+    names = [name.strip() for name in lines[0]]
+    if any(len(line) > len(names) for line in lines):
+        raise ValueError("a line has more cells than the header")
+    empty = dict.fromkeys(BUDGET_FILE_COLUMNS)
+    return [empty | {name: cell or None for name, cell in zip(names, line, strict=False) if name in empty} for line in lines[1:]]
+
+
+def decode_budget_files(files: DataFrame) -> DataFrame:
+    """Every data line of ``files`` (path, landed_at, content) as text cells; one row with an ``error`` for a bad file.
+
+    A budget file holds one project's plan, so each is parsed whole.
+    """
 
-def _headers(spark: SparkSession, folder: str, in_place: bool | None = None) -> DataFrame:
-    """``file_path, header``: the first line of every matching file.
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, landed_at, content in zip(batch["path"], batch["landed_at"], batch["content"], strict=True):
+                try:
+                    rows, error = parse_budget_file(bytes(content)), None
+                except (ValueError, TypeError) as exc:
+                    rows, error = [dict.fromkeys(BUDGET_FILE_COLUMNS)], f"{type(exc).__name__}: {exc}"
+                out = pd.DataFrame(rows, columns=BUDGET_FILE_COLUMNS, dtype=object)
+                out.insert(0, "path", path)
+                out.insert(1, "landed_at", landed_at)
+                out.insert(2, "error", error)
+                yield out
 
-    On a mounted file system each task opens its files and reads one line,
-    so finding headers costs one small read per file.  Elsewhere only the
-    split that starts at offset 0 of a file can hold its header, and the text
-    reader keeps line order within a split.
-    """
-    if in_place is None:
-        in_place = folder.startswith("file:") or "://" not in folder
-    if in_place:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", BUDGET_GLOB).load(folder)
-                   .select("path"))
-        return listing.mapInPandas(_first_lines, "file_path string, header string") \
-            .filter(F.col("header").isNotNull())
-    lines = (spark.read.option("pathGlobFilter", BUDGET_GLOB).text(folder)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("_start"))
-             .filter(F.col("_start") == 0)
-             .withColumn("_pos", F.monotonically_increasing_id()))
-    return lines.groupBy("file_path").agg(F.min_by("value", "_pos").alias("header"))
-
-
-def read_budget_csv_folder(spark: SparkSession, folder: str, in_place: bool | None = None) -> DataFrame:
+    return files.select("path", "landed_at", "content").mapInPandas(decode, BUDGET_CELLS)
+
+
+def read_budget_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of every ``*_budget.csv`` file in ``folder`` (not recursive).
 
-    Columns bind by header name: files are grouped by their header line and
-    each group is scanned with that column order, so reordered or missing
-    columns land in the right place (missing ones are null).  A file with a
-    line holding more fields than its header is skipped whole; a short line
-    is padded with nulls.  ``in_place`` forces how headers are found (one
-    read per file on a mounted file system, or a scan of the first splits).
+    Columns bind by header name.  A file that can't be read whole adds no rows.
     """
     _require(spark, folder)
-    headers = _headers(spark, folder, in_place).withColumn(
-        "header", F.regexp_replace("header", "\r$", "")).cache()
-    distinct_headers = [r["header"] for r in headers.select("header").distinct().limit(64).collect()]
-    parts = []
-    for header in distinct_headers:
-        names = [h.strip() for h in header.split(",")]
-        cols = [f"_c{i}" for i in range(len(names))]
-        # One spare column catches a line with exactly one field too many; longer
-        # lines come back as corrupt records holding their text.
-        text_schema = ", ".join(f"`{c}` string" for c in cols) + ", _extra string, _corrupt string"
-        raw = (spark.read.schema(text_schema)
-               .option("header", "true").option("enforceSchema", "true")
-               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-               .option("pathGlobFilter", BUDGET_GLOB).csv(folder)
-               .withColumn("_path", F.col("_metadata.file_path"))
-               .withColumn("source_file", F.col("_metadata.file_name"))
-               .withColumn("_mtime", F.col("_metadata.file_modification_time")))
-        mine = headers.filter(F.col("header") == header).select(F.col("file_path").alias("_path"))
-        raw = raw.join(broadcast_if_small(mine), "_path", "left_semi")
-        too_long = F.col("_extra").isNotNull() | (
-            F.col("_corrupt").isNotNull() & (F.size(F.split("_corrupt", ",")) > len(names)))
-        # A partial aggregate per file (never one file's lines in one task).
-        bad_files = (raw.groupBy("_path").agg(F.count_if(too_long).alias("_bad"))
-                     .filter(F.col("_bad") > 0).select("_path"))
-        good = raw.join(broadcast_if_small(bad_files), "_path", "left_anti")
-        mapping = {name: col for name, col in zip(names, cols) if name in BUDGET_FILE_COLUMNS}
-        mapping["source_file"] = "source_file"
-        mapping["landed_at"] = "_landed_at"
-        good = good.withColumn("_landed_at", F.col("_mtime").cast("timestamp_ntz"))
-        parts.append(_typed(good, BUDGET_ROWS, mapping))
-    if not parts:
-        return spark.createDataFrame([], BUDGET_ROWS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", BUDGET_GLOB).load(folder)
+             .withColumnRenamed("modificationTime", "landed_at"))
+    rows = (decode_budget_files(files).where("error is null")
+            .withColumn("source_file", F.element_at(F.split("path", "/"), -1))
+            .withColumn("_landed_at", F.col("landed_at").cast("timestamp_ntz")))
+    return _typed(rows, BUDGET_ROWS, {c: c for c in (*BUDGET_FILE_COLUMNS, "source_file")} | {"landed_at": "_landed_at"})
 
 
 # ---- expense database files ------------------------------------------------------
@@ -154,16 +128,16 @@ DECODED_SCHEMA = ("source_file string, " + ", ".join(f"{c} string" for c in EXPE
                   + ", landed_at timestamp, error string")
 SPLIT_SCHEMA = "path string, source_file string, landed_at timestamp, lo long, hi long, error string"
 # Rows of one database file read by one task; bigger files are split by rowid range.
-ROWS_PER_SPLIT = 1_000_000
+ROWS_PER_SPLIT, ROW_BYTES = 1_000_000, 8
 
 
 def _open_by_path(path: str) -> sqlite3.Connection:
     local = path[len("file:"):] if path.startswith("file:") else path
-    return sqlite3.connect(f"file:{local}?mode=ro&immutable=1", uri=True)
+    return sqlite3.connect(f"file:{quote(local)}?mode=ro&immutable=1", uri=True)
 
 
 def _select_sql(have: set[str]) -> str:
-    cols = ", ".join(f'CAST("{c}" AS TEXT)' if c in have else "NULL" for c in EXPENSE_FILE_COLUMNS)
+    cols = ", ".join(f'"{c}"' if c in have else "NULL" for c in EXPENSE_FILE_COLUMNS)
     return f"SELECT {cols} FROM {EXPENSE_TABLE}"
 
 
@@ -174,8 +148,17 @@ def _columns(con: sqlite3.Connection) -> set[str]:
     return have
 
 
+def _cell_text(value) -> str | None:
+    """A database cell as text; numbers in plain decimal notation."""
+    if isinstance(value, float):
+        return format(Decimal(repr(value)), "f") if math.isfinite(value) else None
+    if isinstance(value, bytes):
+        return value.decode("utf-8")
+    return None if value is None else str(value)
+
+
 def _rows_frame(rows, name, landed) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=EXPENSE_FILE_COLUMNS, dtype=object)
+    pdf = pd.DataFrame([[_cell_text(value) for value in row] for row in rows], columns=EXPENSE_FILE_COLUMNS, dtype=object)
     pdf.insert(0, "source_file", name)
     pdf["landed_at"] = landed
     pdf["error"] = None
@@ -200,7 +183,9 @@ def _plan_splits(files: Iterator[pd.DataFrame], rows_per_split: int = ROWS_PER_S
                 try:
                     _columns(con)
                     try:
-                        lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {EXPENSE_TABLE}").fetchone()
+                        # Two subqueries: each looks up one end of the index; one query would scan the table.
+                        lo, hi = con.execute(f"SELECT (SELECT min(rowid) FROM {EXPENSE_TABLE}), "
+                                             f"(SELECT max(rowid) FROM {EXPENSE_TABLE})").fetchone()
                     except sqlite3.OperationalError:
                         lo, hi = None, None  # a table without rowids: read whole
                 finally:
@@ -208,9 +193,11 @@ def _plan_splits(files: Iterator[pd.DataFrame], rows_per_split: int = ROWS_PER_S
                 if lo is None:
                     out.append({**base, "lo": None, "hi": None, "error": None})
                 else:
-                    for start in range(int(lo), int(hi) + 1, rows_per_split):
-                        out.append({**base, "lo": start, "hi": min(start + rows_per_split - 1, int(hi)),
-                                    "error": None})
+                    # Ids may be sparse, but a row takes ROW_BYTES at least.
+                    most = f["length"] // (rows_per_split * ROW_BYTES) + 1
+                    width = max(rows_per_split, -(-(int(hi) - int(lo) + 1) // most))
+                    for start in range(int(lo), int(hi) + 1, width):
+                        out.append({**base, "lo": start, "hi": min(start + width - 1, int(hi)), "error": None})
             except (sqlite3.Error, ValueError, OSError) as exc:
                 out.append({**base, "lo": None, "hi": None, "error": f"{type(exc).__name__}: {exc}"})
         if out:
@@ -261,7 +248,7 @@ def _as_rollback_file(content: bytes) -> bytes:
     return bytes(data)
 
 
-def _decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Open each database file from its bytes and stream its ``expenses`` rows as text."""
     for files in batches:
         for _, f in files.iterrows():
@@ -270,6 +257,8 @@ def _decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             con = sqlite3.connect(":memory:")
             try:
                 con.deserialize(_as_rollback_file(bytes(f["content"])))
+                if (state := con.execute("PRAGMA quick_check(1)").fetchone()[0]) != "ok":
+                    raise sqlite3.DatabaseError(state)
                 cur = con.execute(_select_sql(_columns(con)))
                 while True:
                     rows = cur.fetchmany(FETCH_ROWS)
@@ -286,7 +275,7 @@ def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: i
                              in_place: bool | None = None) -> DataFrame:
     """Raw decode of every ``*.db`` file: text cells plus an ``error`` column per failed file.
 
-    On a mounted file system (``file:`` paths) files are opened in place,
+    On a mounted file system files are opened in place,
     read-only, and split into rowid ranges, so one large file is read by
     many tasks and no file is ever held in memory whole.  Other storage
     reads each file's bytes (Spark's binary-file source, up to 2 GB a file)
@@ -296,20 +285,25 @@ def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: i
     _require(spark, folder)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", DATABASE_GLOB).load(folder)
     if in_place is None:
-        in_place = folder.startswith("file:") or "://" not in folder
+        in_place = file_system(spark, folder) == "file"
     if in_place:
-        files = listing.select("path", "modificationTime")
+        files = listing.select("path", "modificationTime", "length")
         splits = files.mapInPandas(functools.partial(_plan_splits, rows_per_split=rows_per_split), SPLIT_SCHEMA)
         # Spread the ranges of a large file over many tasks.
         spread = splits.repartition(max(spark.sparkContext.defaultParallelism, 1))
         return spread.mapInPandas(_read_splits, DECODED_SCHEMA)
-    return listing.mapInPandas(_decode_in_memory, DECODED_SCHEMA)
+    return listing.mapInPandas(decode_in_memory, DECODED_SCHEMA)
 
 
 def read_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT,
                            in_place: bool | None = None) -> DataFrame:
     """Every row of the ``expenses`` table of every ``*.db`` file in ``folder``."""
-    decoded = decode_expense_databases(spark, folder, rows_per_split, in_place).filter(F.col("error").isNull())
+    path = work_path(spark, "decoded", unique=True)
+    decode_expense_databases(spark, folder, rows_per_split, in_place).write.parquet(path)
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(path)
+    # A file that is damaged anywhere adds no rows, whichever of its parts could be read.
+    damaged = decoded.where("error is not null").select("source_file").distinct()
+    decoded = decoded.join(damaged, "source_file", "left_anti")
     mapping = {c: c for c in EXPENSE_FILE_COLUMNS}
     mapping["source_file"] = "source_file"
     mapping["landed_at"] = "_landed_at"

@@ -5,20 +5,14 @@ streaming result; each ``start_*`` function attaches the sink and the
 checkpoint that make the job survive stops and restarts.  Registry, aliases
 and rates are static sides of stream-static joins.
 
-Rows land in ``landed_at`` order, so ``landed_at`` is the natural event time:
-the watermark on it bounds the state kept for deduplication, while per-month
-totals stay open for late rows (their state is one row per project-month).
+Totals stay open for rows that land late: their state is one row per
+project-month, and repeats are recognised however late they come.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from budgetmart.functions.rates import usable, with_payload_fields
 from budgetmart.operators.currency import REPORTING_CURRENCY
@@ -26,10 +20,6 @@ from budgetmart.operators.silver import SILVER_EXPENSE_COLUMNS, budget_lines_dat
 from budgetmart.schemas import EXPENSE_ROWS
 from budgetmart.streaming import sinks
 
-# How far behind the latest landed row an identical copy may still arrive and
-# be recognised as a repeat.  Copies of a row share its landed_at, so a small
-# delay suffices when rows land in order.
-DEDUP_DELAY = "1 day"
 GRACE_DAYS = 90
 
 MONTHLY_KEYS = ["project_id", "date"]
@@ -52,14 +42,14 @@ def start_expense_ingest(rows: DataFrame, projects: DataFrame, aliases: DataFram
 
 def _distinct_dated_actuals(rows: DataFrame, projects: DataFrame, aliases: DataFrame,
                             rates: DataFrame) -> DataFrame:
-    """Dated actual rows of a stream, identical raw rows counted once; keeps
-    the watermarked ``_event_time`` column."""
-    # Watermarks need a zoned timestamp; landed_at is a wall-clock time read
-    # in the session zone, which keeps its order.
-    timed = rows.withColumn("_event_time", F.col("landed_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", DEDUP_DELAY).dropDuplicates(
-        RAW_EXPENSE_COLUMNS + ["_event_time"])
-    prepared = expense_rows_prepared(deduped, projects, aliases, rates, keep=("_event_time",))
+    """Dated actual rows of a stream, identical raw rows counted once however late they arrive.
+
+    The state holds two hashes and the file name of each row, without a time
+    limit: a limit would drop rows that land late.
+    """
+    seen = rows.withColumn("_a", F.xxhash64(*RAW_EXPENSE_COLUMNS)).withColumn(
+        "_b", F.xxhash64(F.lit("second"), F.to_json(F.struct(*RAW_EXPENSE_COLUMNS))))
+    prepared = expense_rows_prepared(seen.dropDuplicates(["source_file", "_a", "_b"]), projects, aliases, rates)
     return prepared.filter(F.col("date").isNotNull())
 
 
@@ -80,63 +70,24 @@ def start_monthly_actuals(rows: DataFrame, projects: DataFrame, aliases: DataFra
 
 # ---- month closing with a grace period ------------------------------------------
 
-CLOSING_OUTPUT = T.StructType([
-    T.StructField("project_id", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("actual_eur", T.DoubleType()), T.StructField("n_on_time", T.LongType()),
-    T.StructField("n_too_late", T.LongType()), T.StructField("closed", T.BooleanType())])
-CLOSING_STATE = T.StructType([
-    T.StructField("sum_eur", T.DoubleType()), T.StructField("has_sum", T.BooleanType()),
-    T.StructField("n_on_time", T.LongType()), T.StructField("n_too_late", T.LongType()),
-    T.StructField("closed", T.BooleanType())])
-
-
-def _close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (project, month): on-time totals, too-late count, and a close at the grace deadline.
+def month_closing_stream(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame,
+                         grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Monthly actuals that landed up to ``grace_days`` after the month's end, and the number of later rows.
 
-    A row is too late when it lands after the month's close time (given with
-    the row).  The month is emitted when rows arrive and once more, marked
-    closed, when the watermark passes its close time; later rows only raise
-    the too-late count.
+    Whether a row is on time depends on its own landing only, so files may arrive
+    in any order.
     """
-    project_id, date = key
-    if state.exists:
-        sum_eur, has_sum, n_on, n_late, closed = state.get
-    else:
-        sum_eur, has_sum, n_on, n_late, closed = 0.0, False, 0, 0, False
-    if state.hasTimedOut:
-        closed = True
-    else:
-        close_ms = None
-        for pdf in batches:
-            on_time = pdf["event_ms"] <= pdf["close_ms"]
-            amounts = pdf.loc[on_time, "amount_eur"].dropna()
-            if len(amounts):
-                sum_eur += float(amounts.sum())
-                has_sum = True
-            n_on += int(on_time.sum())
-            n_late += int((~on_time).sum())
-            close_ms = int(pdf["close_ms"].iloc[0])
-        if not closed and close_ms is not None:
-            if close_ms <= state.getCurrentWatermarkMs():
-                closed = True  # the first rows of this month arrive after its close
-            else:
-                state.setTimeoutTimestamp(close_ms)
-    state.update((sum_eur, has_sum, n_on, n_late, closed))
-    yield pd.DataFrame([{"project_id": project_id, "date": date,
-                         "actual_eur": sum_eur if has_sum else None, "n_on_time": n_on,
-                         "n_too_late": n_late, "closed": closed}])
+    actuals = _distinct_dated_actuals(rows, projects, aliases, rates)
+    on_time = F.col("landed_at") <= F.date_add("date", 1 + grace_days).cast("timestamp_ntz")
+    return actuals.groupBy(*MONTHLY_KEYS).agg(
+        F.sum(F.when(on_time, F.col("amount_eur"))).alias("actual_eur"), F.count_if(on_time).alias("n_on_time"),
+        F.count_if(~on_time).alias("n_too_late"), F.max("landed_at").alias("last_landed_at"))
 
 
-def month_closing_stream(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame,
-                         grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Monthly on-time actuals closing ``grace_days`` after month end (midnight after its last day)."""
-    actuals = _distinct_dated_actuals(rows, projects, aliases, rates)
-    close_at = F.date_add("date", 1 + grace_days).cast("timestamp")
-    shaped = actuals.select("project_id", "date", "amount_eur", "_event_time",
-                            F.unix_millis("_event_time").alias("event_ms"),
-                            F.unix_millis(close_at).alias("close_ms"))
-    return shaped.groupBy(*MONTHLY_KEYS).applyInPandasWithState(
-        _close_months, CLOSING_OUTPUT, CLOSING_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+def closed_months(table: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """The months of :func:`month_closing_stream` whose grace period was over at the newest landing."""
+    newest = table.agg(F.max("last_landed_at")).scalar()
+    return table.where(F.date_add("date", 1 + grace_days).cast("timestamp_ntz") <= newest)
 
 
 def start_month_closing(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame,

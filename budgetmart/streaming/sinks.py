@@ -2,13 +2,13 @@
 
 Without a table format that supports MERGE, keyed results are kept two ways:
 
-* **Bucketed keyed tables** (update mode): rows live in ``table/_bucket=N``,
-  ``N`` a hash of the key's first column (the project: files land per
-  project, so a batch's keys gather in few buckets).  A micro-batch rewrites
-  only the buckets its keys fall in: it merges them with the batch into a
-  staging folder, then swaps those buckets in with a dynamic partition
-  overwrite.  The cost of a batch grows with the buckets it touches, not
-  with the table.
+* **Bucketed keyed tables** (update mode): ``N`` is a hash of the key's first
+  column (the project: files land per project, so a batch's keys gather in few
+  buckets).  A micro-batch writes new versions of the buckets that its keys fall
+  in, as ``table/v=<batch>/_bucket=N``, and last of all ``current/v=<batch>``,
+  which lists the version of every bucket.  Readers follow the newest complete
+  list, so a stop at any point leaves the table as it was.  The cost of a batch
+  grows with the buckets it touches, not with the table.
 * **Versioned tables** (complete mode, small results): micro-batch ``b``
   writes version ``b``; readers take the highest complete version.
 
@@ -20,44 +20,49 @@ are idempotent and the query's checkpoint makes them exactly-once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
-from budgetmart.plans.sinks import is_complete, list_children, path_exists
+from budgetmart.operators.joins import null_safe_on
+from budgetmart.plans.sinks import is_complete, list_children
 
 VERSION_PREFIX = "v="
-KEYED_TABLE = "table"
+KEYED_TABLE, CURRENT = "table", "current"
 BUCKET = "_bucket"
 # Hash buckets of a keyed table; a micro-batch rewrites only the ones it touches.
 BUCKETS = 16
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest version number under ``root`` whose write completed."""
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Highest version number under ``root`` (and below ``before``) whose write completed."""
     versions = sorted((int(n[len(VERSION_PREFIX):]) for n in list_children(spark, root)
                        if n.startswith(VERSION_PREFIX)), reverse=True)
     for v in versions:
-        if is_complete(spark, f"{root.rstrip('/')}/{VERSION_PREFIX}{v}"):
+        if (before is None or v < before) and is_complete(spark, f"{root.rstrip('/')}/{VERSION_PREFIX}{v}"):
             return v
     return None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The current content of a keyed table (bucketed or versioned), or None."""
-    bucketed = f"{root.rstrip('/')}/{KEYED_TABLE}"
-    if path_exists(spark, bucketed):
-        return spark.read.parquet(bucketed).drop(BUCKET)
+    root = root.rstrip("/")
+    listed = latest_version(spark, f"{root}/{CURRENT}")
+    if listed is not None:
+        return _read_buckets(spark, root, _bucket_versions(spark, root, listed))
     v = latest_version(spark, root)
     if v is None:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{v}")
+    return spark.read.parquet(f"{root}/{VERSION_PREFIX}{v}")
+
+
+def _bucket_versions(spark: SparkSession, root: str, version: int | None) -> dict[int, int]:
+    """The version of each bucket (as many rows as buckets)."""
+    if version is None:
+        return {}
+    return {r["bucket"]: r["version"] for r in spark.read.parquet(f"{root}/{CURRENT}/{VERSION_PREFIX}{version}").collect()}
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this sink wrote in the same micro-batch."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def _read_buckets(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame:
+    return spark.read.parquet(*(f"{root}/{KEYED_TABLE}/{VERSION_PREFIX}{v}/{BUCKET}={b}" for b, v in versions.items()))
 
 
 def _write_version(df: DataFrame, root: str, version: int) -> None:
@@ -77,28 +82,26 @@ def upsert_each_batch(root: str, keys: list[str], buckets: int = BUCKETS):
     Keys compare null-safely.  Only the distinct bucket numbers of the batch
     (at most ``buckets`` small ints) reach the driver.
     """
-    table = f"{root.rstrip('/')}/{KEYED_TABLE}"
+    root = root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets)).cast("int")
-        updates = batch.withColumn(BUCKET, bucket)
+        updates = batch.withColumn(BUCKET, bucket).persist()
         touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
+        # A batch that runs again starts from the list before its own.
+        versions = _bucket_versions(spark, root, latest_version(spark, f"{root}/{CURRENT}", before=batch_id))
+        stored = {b: v for b, v in versions.items() if b in touched}
         merged = updates
-        if path_exists(spark, table):
-            current = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-            cond = None
-            for k in keys:
-                t = current[k].eqNullSafe(updates[k])
-                cond = t if cond is None else cond & t
-            merged = current.join(updates, cond, "left_anti").unionByName(updates)
-        staging = f"{root.rstrip('/')}/_staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(table))
-        _delete(spark, staging)
+        if stored:
+            current = _read_buckets(spark, root, stored).withColumn(BUCKET, bucket)
+            merged = current.join(updates, null_safe_on(current, updates, keys), "left_anti").unionByName(updates)
+        if touched:
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/{KEYED_TABLE}/{VERSION_PREFIX}{batch_id}")
+            listed = [*(versions | dict.fromkeys(touched, batch_id)).items()]
+            (spark.createDataFrame(listed, "bucket int, version long").coalesce(1)
+             .write.mode("overwrite").parquet(f"{root}/{CURRENT}/{VERSION_PREFIX}{batch_id}"))
+        updates.unpersist()
     return write
 
 

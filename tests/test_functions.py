@@ -58,3 +58,16 @@ def test_rate_payload_outcomes(spark):
         .collect()
     assert [r["o"] for r in got] == [o for _, o, _ in bodies]
     assert [r["r"] for r in got] == [r for _, _, r in bodies]
+
+
+def test_month_text_with_a_line_break_is_no_month(spark):
+    df = spark.createDataFrame([(2024, "04\n"), (2024, "4\r"), (2024, "04")], "year int, month string")
+    from budgetmart.functions.periods import month_end
+    assert [r[0] is None for r in df.select(month_end()).collect()] == [True, True, False]
+
+
+def test_rate_sent_as_text_is_no_rate(spark):
+    from budgetmart.functions.rates import with_payload_fields
+    body = '{"result":"success","conversion_rates":{"EUR":%s,"USD":1}}'
+    df = spark.createDataFrame([(body % '"0.5"',), (body % "0.5",)], "payload string")
+    assert [r["eur_rate"] for r in with_payload_fields(df).collect()] == [None, 0.5]

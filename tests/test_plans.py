@@ -47,16 +47,17 @@ def test_gold_csv_round_trip_keeps_blanks_and_nulls(spark, scratch):
 
 
 def test_staged_run_resumes_from_stored_layers(spark, small_dir, scratch):
-    stage = os.path.join(scratch, "stage")
+    stages = os.path.join(scratch, "stage")
+    stage = publish.stage_root(spark, small_dir, stages)
     layers = Layers(spark, small_dir)
     # A run that stopped after bronze: only the bronze layers are stored.
     publish._stage(spark, f"{stage}/bronze_budget", lambda: layers.bronze_budget)
     publish._stage(spark, f"{stage}/bronze_expenses", lambda: layers.bronze_expenses)
     assert not os.path.exists(f"{stage}/silver_budget")
-    resumed = _rows(publish.staged_layer_run(spark, small_dir, stage))
+    resumed = _rows(publish.staged_layer_run(spark, small_dir, stages))
     from budgetmart.operators import star
     assert resumed == _rows(star.fact_analysis(layers.clean_budget, layers.clean_expenses))
-    assert _rows(publish.staged_layer_run(spark, small_dir, stage)) == resumed
+    assert _rows(publish.staged_layer_run(spark, small_dir, stages)) == resumed
 
 
 def _folder_with_listing(spark, src: str, dst: str, keep) -> str:
@@ -83,6 +84,48 @@ def test_incremental_ingest_over_two_runs_equals_full_load(spark, small_dir, scr
     assert _rows(incremental.incremental_silver_budget(spark, state)) == _rows(layers.clean_budget)
 
 
+def test_file_delivered_again_replaces_its_rows(spark, small_dir, scratch):
+    state = os.path.join(scratch, "state")
+    first = _folder_with_listing(spark, small_dir, os.path.join(scratch, "first"), F.lit(True))
+    incremental.incremental_file_ingest(spark, first, state)
+    again = os.path.join(scratch, "again")
+    _folder_with_listing(spark, small_dir, again, F.lit(True))
+    listing = spark.read.parquet(os.path.join(first, "landing_files.parquet"))
+    newer = F.when(F.col("path").endswith(".db"), F.col("modified_at") + F.expr("interval 1 day")).otherwise(F.col("modified_at"))
+    listing.withColumn("modified_at", newer).write.mode("overwrite").parquet(os.path.join(again, "landing_files.parquet"))
+    got = incremental.incremental_file_ingest(spark, again, state)
+    assert _rows(got) == _rows(Layers(spark, small_dir).clean_expenses)
+
+
+def test_staged_run_follows_changed_inputs(spark, small_dir, scratch):
+    tables = _folder_with_listing(spark, small_dir, os.path.join(scratch, "tables"), F.lit(True))
+    stages = os.path.join(scratch, "stages")
+    before = publish.staged_layer_run(spark, tables, stages).count()
+    half = read_table(spark, small_dir, "expense_rows").where("id % 2 = 0")
+    half.write.mode("overwrite").parquet(os.path.join(tables, "expense_rows.parquet"))
+    after = publish.staged_layer_run(spark, tables, stages)
+    from budgetmart.operators import star
+    layers = Layers(spark, tables)
+    assert after.count() < before
+    assert _rows(after) == _rows(star.fact_analysis(layers.clean_budget, layers.clean_expenses))
+
+
+def test_merge_takes_the_newest_rate_of_an_equal_row(spark):
+    columns = ["source_file", "id", *incremental.RAW_ORDER, "rate", "_merge"]
+    row = lambda rate, run: ("KE000001.db", 1, "2024-01-01", 2024, "01", "d", "c", "5", None, "KES", rate, run)
+    schema = ", ".join(f"{c} {'double' if c in ('rate', '_src_amount_eur') else 'int' if c in ('id', 'year', '_merge') else 'string'}"
+                       for c in columns)
+    old, new = (spark.createDataFrame([r], schema) for r in (row(0.009, 0), row(0.007, 1)))
+    assert [r["rate"] for r in incremental.merge_by_key(old, new).collect()] == [0.007]
+
+
+def test_text_that_reads_like_the_null_marker_survives_an_export(spark, scratch):
+    from budgetmart.plans.sinks import write_csv
+    df = spark.createDataFrame([("\\N",), ("\\\\N",), (None,), ("",), ("N",)], "a string")
+    write_csv(df, os.path.join(scratch, "text"))
+    assert _rows(read_csv(spark, os.path.join(scratch, "text"), df.schema)) == _rows(df)
+
+
 def test_merge_twice_changes_nothing(spark, small_dir, scratch):
     target = os.path.join(scratch, "merged")
     once = _rows(incremental.expense_upsert_merge(spark, small_dir, target))

@@ -162,7 +162,35 @@ def test_wal_mode_databases_are_read_both_ways(spark, tmp_path, in_place):
     assert sorted(r["id"] for r in rows) == [1, 2, 3, 4, 5]
 
 
-def test_both_header_paths_read_the_same_lines(spark, budget_folder):
-    by_read = sorted(map(tuple, read_budget_csv_folder(spark, budget_folder, in_place=True).collect()), key=str)
-    by_scan = sorted(map(tuple, read_budget_csv_folder(spark, budget_folder, in_place=False).collect()), key=str)
-    assert by_read == by_scan and len(by_read) == 4
+def test_budget_csv_dialects(spark, tmp_path):
+    # Made-up files: quoted header, byte-order mark, doubled quotes, line breaks in cells, blanks in names.
+    folder = tmp_path / "budget"
+    folder.mkdir()
+    head = '"id","year","month","department","category","budget_eur","version"'
+    (folder / "A 1_budget.csv").write_text(
+        "\ufeff" + head + '\r\n"1","2024","01","say ""hi"" now","a,\nb","10.5","v1"\r\n\r\n', encoding="utf-8", newline="")
+    (folder / "B_budget.csv").write_bytes("id,department\n1,Caf\u00e9\n".encode("latin-1"))
+    for k in range(70):  # as many header layouts as files
+        (folder / f"L{k:02d}_budget.csv").write_text(f"note{k},budget_eur,id\nx,{k},7\n")
+    rows = read_budget_csv_folder(spark, str(folder)).collect()
+    assert len(rows) == 71 and sorted(r["budget_eur"] for r in rows if r["id"] == 7) == list(range(70))
+    one = next(r for r in rows if r["source_file"] == "A 1_budget.csv")
+    assert (one["id"], one["department"], one["category"], one["budget_eur"]) == (1, 'say "hi" now', "a,\nb", 10.5)
+
+
+def test_folders_read_alike_by_every_spelling_of_their_path(spark, budget_folder, expense_folder):
+    read = lambda reader, path: sorted(map(tuple, reader(spark, path).collect()), key=str)
+    assert read(read_budget_csv_folder, budget_folder) == read(read_budget_csv_folder, f"file://{budget_folder}")
+    assert read(read_expense_databases, expense_folder) == read(read_expense_databases, f"file://{expense_folder}")
+
+
+def test_database_damaged_behind_its_first_rows_adds_none(spark, tmp_path):
+    # A made-up database whose last pages are overwritten.
+    folder = tmp_path / "expenses"
+    folder.mkdir()
+    _make_db(str(folder / "KE000001.db"), [(i, 2024, "01", "d", "c", "1.5", None, "KES") for i in range(20000)])
+    data = bytearray((folder / "KE000001.db").read_bytes())
+    data[-40000:] = b"\xff" * 40000
+    (folder / "KE000001.db").write_bytes(bytes(data))
+    for in_place in (True, False):
+        assert read_expense_databases(spark, str(folder), rows_per_split=5000, in_place=in_place).count() == 0

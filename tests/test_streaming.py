@@ -66,3 +66,40 @@ def test_monthly_actuals_and_month_closing_across_a_restart(spark, tmp_path):
     closed = {r["date"].month: (round(r["actual_eur"], 9), r["n_on_time"], r["n_too_late"])
               for r in sinks.read_latest(spark, closing).collect()}
     assert closed == {1: (round(107 * 0.0015, 9), 3, 1), 2: (round(40 * 0.0015, 9), 1, 1)}
+
+
+def test_rows_count_in_whatever_order_their_files_arrive(spark, tmp_path):
+    projects = spark.createDataFrame([("SN000002", "Senegal", "XOF")], PROJECTS)
+    aliases = spark.createDataFrame([], PROJECT_ALIASES)
+    files = [[_row(1, "01", "100", dt.datetime(2024, 2, 9))], [_row(2, "01", "50", dt.datetime(2024, 2, 1))],
+             [_row(1, "01", "100", dt.datetime(2024, 2, 9)), _row(3, "01", "7", dt.datetime(2024, 6, 1))]]
+    for name, order in (("up", files), ("down", files[::-1])):
+        landing = str(tmp_path / name)
+        for k, rows in enumerate(order):
+            _write_file(spark, landing, f"part-{k}", rows)
+            sj.await_done(sj.start_monthly_actuals(_stream(spark, landing), projects, aliases, _rates(spark),
+                                                   f"{landing}-monthly", f"{landing}-m"))
+            sj.await_done(sj.start_month_closing(_stream(spark, landing), projects, aliases, _rates(spark),
+                                                 f"{landing}-closing", f"{landing}-c"))
+        monthly = sinks.read_latest(spark, f"{landing}-monthly").first()
+        closing = sinks.read_latest(spark, f"{landing}-closing")
+        assert (round(monthly["actual_eur"], 9), monthly["n_rows"]) == (round(157 * 0.0015, 9), 3)
+        assert tuple(closing.select("n_on_time", "n_too_late").first()) == (2, 1)
+        assert sj.closed_months(closing).count() == 1
+
+
+def test_keyed_table_survives_a_stop_before_its_list_is_written(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "keyed")
+    write = sinks.upsert_each_batch(root, ["k"])
+    frame = lambda rows: spark.createDataFrame(rows, "k string, v int")
+    write(frame([("a", 1), ("b", 1)]), 0)
+    with monkeypatch.context() as stop:
+        stop.setattr(spark, "createDataFrame", None)  # the list of versions can't be made
+        try:
+            write(spark.range(1).selectExpr("'a' AS k", "2 AS v"), 1)
+        except TypeError:
+            pass
+    assert {tuple(r) for r in sinks.read_latest(spark, root).select("k", "v").collect()} == {("a", 1), ("b", 1)}
+    write(frame([("a", 2)]), 1)
+    write(frame([("a", 2)]), 1)  # the same batch once more
+    assert {tuple(r) for r in sinks.read_latest(spark, root).select("k", "v").collect()} == {("a", 2), ("b", 1)}
