@@ -67,11 +67,12 @@ def drop_rows(docs: DataFrame, dropped: DataFrame, kept: DataFrame | None = None
 
     Of equal rows that ``kept`` names too, one stays.
     """
-    some, rest = split_listed(docs.withColumn("text_key", text_key()), dropped, "doc_id", "text_key")
-    names = (dropped if kept is None else kept).select("doc_id", "text_key").distinct()
-    same = some["doc_id"].eqNullSafe(names["doc_id"]) & (some["text_key"] == names["text_key"])
+    own = lambda named: named.select("doc_id", F.col("text_key").alias("_text_key"))
+    some, rest = split_listed(docs.withColumn("_text_key", text_key()), own(dropped), "doc_id", "_text_key")
+    names = own(dropped if kept is None else kept).distinct()
+    same = some["doc_id"].eqNullSafe(names["doc_id"]) & (some["_text_key"] == names["_text_key"])
     if kept is None:
         some = some.join(names, same, "left_anti")
     else:
-        some = some.join(names, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return (some if rest is None else some.unionByName(rest)).drop("text_key")
+        some = some.join(names, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return (some if rest is None else some.unionByName(rest)).drop("_text_key")

@@ -39,8 +39,9 @@ def best_pattern(values: np.ndarray, capacity: int) -> Counter:
         pick = int(total.argmax())
         best[room], last[room] = total[pick], pick + 1
     pattern, room = Counter(), capacity
-    while room > 0 and values[last[room]] > 0:
-        pattern[int(last[room])] += 1
+    while room > 0:
+        if values[last[room]] > 0:  # else so much room stays free
+            pattern[int(last[room])] += 1
         room -= int(last[room])
     return pattern
 
