@@ -74,15 +74,16 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 def fit_mixtures(words: np.ndarray, text: np.ndarray, texts: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Proportions and log-likelihood of each text, from each word's likelihoods and its text's number.
 
-    ``allowed`` says which languages each text may use.
+    ``words``, ``allowed`` (the languages that each text may use) and the
+    proportions have one row for each language.
     """
     size = np.maximum(np.bincount(text, minlength=texts), 1)
-    share = allowed / allowed.sum(1, keepdims=True)
-    for _ in range(STEPS):
-        part = words * share[text]
-        part /= part.sum(1, keepdims=True)
-        share = np.stack([np.bincount(text, part[:, k], texts) for k in range(words.shape[1])], 1) / size[:, None]
-    fit = np.bincount(text, np.log((words * share[text]).sum(1)), texts)
+    share = allowed / allowed.sum(0)
+    for _ in range(STEPS if allowed.sum(0).max(initial=0) > 1 else 0):
+        part = words * share[:, text]
+        part /= part.sum(0)
+        share = np.stack([np.bincount(text, own, texts) for own in part]) / size
+    fit = np.bincount(text, np.log((words * share[:, text]).sum(0)), texts)
     return share, fit
 
 
@@ -97,17 +98,17 @@ def mixtures(column: pa.Array, scores: np.ndarray) -> np.ndarray:
     logs = np.add.reduceat(scores[bins], start, axis=0)
     top = logs.max(1, keepdims=True)
     # Even the least likely language keeps a small chance, so that no word rules one out.
-    words = np.maximum(np.exp(logs - top), 1e-6).astype(np.float64)
+    words = np.ascontiguousarray(np.maximum(np.exp(logs - top), 1e-6).T, np.float64)
     text = np.searchsorted(first, start, side="right") - 1
-    share, _ = fit_mixtures(words, text, texts, np.ones((texts, langs)))
-    place = np.argsort(np.argsort(-share, 1, kind="stable"), 1)
+    share, _ = fit_mixtures(words, text, texts, np.ones((langs, texts)))
+    place = np.argsort(np.argsort(-share, 0, kind="stable"), 0)
     count = np.bincount(text, minlength=texts)
     best = np.full(texts, -np.inf)
     for number in range(1, langs + 1):
         own, fit = fit_mixtures(words, text, texts, (place < number).astype(float))
         fit -= number * np.log(np.maximum(count, 2))
         better = (fit > best) & (count > 0)
-        out[better], best = own[better], np.where(better, fit, best)
+        out[better], best = own.T[better], np.where(better, fit, best)
     return out
 
 

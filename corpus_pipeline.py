@@ -17,14 +17,11 @@ from budgetmart.llm.packing import pack_pieces, token_pieces
 from budgetmart.llm.repeats import remove_repeats, valid_text
 from budgetmart.sources.tables import table_path
 
-#: A text needs one language for at least this share of its words.
-LEAST_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written mainly in one of the languages that the labelled documents teach."""
+    """Documents in one or more of the languages that the labelled documents teach; texts without letters go."""
     found = identify_languages(docs, *learn_languages(docs.select("text", "lang")))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
