@@ -38,6 +38,25 @@ NO_ID = np.iinfo(np.int64).min
 DOCUMENTS = "part long, doc_id long, before long, n_tokens long, ids binary"
 
 
+def _word_starts(steps: np.ndarray) -> np.ndarray:
+    """Positions reached from 0 when each position leads ``steps`` further.
+
+    Only every 64th is found one by one; the others follow by 32, 16, ... steps.
+    """
+    size = len(steps)
+    jumps = [np.append(np.minimum(np.arange(size) + steps, size), size)]
+    for _ in range(6):
+        jumps.append(jumps[-1][jumps[-1]])
+    at, found = 0, []
+    while at < size:
+        found.append(at)
+        at = int(jumps[-1][at])
+    begin = np.array(found, np.int64)
+    for jump in reversed(jumps[:-1]):
+        begin = np.stack([begin, jump[begin]], 1).ravel()
+    return begin[begin < size]
+
+
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words and escapes of unsigned ids; each word takes as many of the next ids as fit."""
     ids = ids.astype(np.uint64)
@@ -48,17 +67,14 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(len(PER_WORD) - 2, -1, -1):
         each = int(PER_WORD[k])
         # Fewer ids remain at the end: zeros behind them fill the word.
-        over = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // each) > 0)])
-        behind = np.minimum(np.arange(len(ids)) + each, len(ids))
-        fits = over[behind] == over[:-1]
+        over = np.zeros(len(ids) + each, np.int32)
+        np.cumsum(ids >= np.uint64(1 << min(60 // each, 32)), out=over[1:len(ids) + 1], dtype=np.int32)
+        over[len(ids) + 1:] = over[len(ids)]
+        fits = over[each:] == over[:len(ids)]
         if not fits.any():
             break
         selector[fits] = k
-    steps, at, begin = PER_WORD[selector].tolist(), 0, []
-    while at < len(steps):
-        begin.append(at)
-        at += steps[at]
-    begin = np.array(begin, np.int64)
+    begin = _word_starts(PER_WORD[selector])
     chosen = selector[begin]
     words = chosen.astype(np.uint64) << np.uint64(60)
     padded = np.concatenate([ids, np.zeros(60, np.uint64)])

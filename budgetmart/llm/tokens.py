@@ -47,6 +47,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.alphabet = byte_alphabet()
+        self.space = self.alphabet[ord(" ")]
         self.known: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
@@ -56,9 +57,10 @@ class Encoder:
     def after_space(self, word: str) -> bytes:
         """Ids of a space and ``word``."""
         letters = word.rstrip(".,;:!?")
-        if letters.isalpha() and max(letters) < "ɐ":
-            mapped = f" {letters}".encode().decode("latin-1").translate(self.alphabet)
-            ids = array("I", [token.id for token in self.model.tokenize(mapped)]).tobytes()
+        if letters.isalpha() and (letters.isascii() or max(letters) < "ɐ"):
+            # ASCII letters stand for themselves in the byte alphabet.
+            mapped = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.alphabet)
+            ids = array("I", [token.id for token in self.model.tokenize(self.space + mapped)]).tobytes()
             if letters != word:  # marks behind letters are a piece of their own
                 mark = word[len(letters):]
                 ids += self.marks.get(mark) or self.marks.setdefault(mark, self.whole(mark))
