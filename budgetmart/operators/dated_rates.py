@@ -11,7 +11,7 @@ from budgetmart.operators.joins import broadcast_if_small
 from budgetmart.operators.silver import SILVER_SQL
 
 
-# Rows and rates are windowed per (currency, hour of time).  An hour of one
+# Instants and rates are windowed per (currency, hour of time).  An hour of one
 # currency is the largest group a task ever sorts; earlier hours reach it only
 # as one seed row.
 BUCKET = "hour"
@@ -42,45 +42,47 @@ def last_rate_before_buckets(rates: DataFrame, buckets: DataFrame, unit: str = B
                           F.col("_seed._rat").alias("_seed_rat"), F.col("_seed._rid").alias("_seed_rid"))
 
 
+def rates_at_instants(instants: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each (``_cur``, ``_t``) of ``instants``: the latest of ``rates`` known then, as ``_known``.
+
+    Instants and rates of one currency and one hour are unioned, sorted by
+    time, and the last rate seen is carried forward with a window.  Rates sort
+    before instants of the same time; among rates of one time the larger
+    response id wins.  Each hour starts from a seed row holding the last rate
+    of all earlier hours, so no task sorts more than one currency-hour.
+    """
+    point = F.struct("_rate", "_rat")
+    wanted = instants.select("_cur", "_t", _bucket("_t").alias("_bk"), F.lit(2).alias("_kind"))
+    seen = rates.select("_cur", "_t", _bucket("_t").alias("_bk"), F.lit(1).alias("_kind"), "_rid", point.alias("_point"))
+    seeds = (last_rate_before_buckets(rates, wanted).filter(F.col("_seed_rate").isNotNull())
+             .select("_cur", "_bk", F.lit(0).alias("_kind"), F.struct(
+                 F.col("_seed_rate").alias("_rate"), F.col("_seed_rat").alias("_rat")).alias("_point")))
+    events = wanted.unionByName(seen, allowMissingColumns=True).unionByName(seeds, allowMissingColumns=True)
+    w = (Window.partitionBy("_cur", "_bk")
+         .orderBy(F.col("_t").asc_nulls_first(), "_kind", F.col("_rid").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return (events.withColumn("_known", F.last("_point", ignorenulls=True).over(w))
+            .filter((F.col("_kind") == 2) & F.col("_known").isNotNull()).select("_cur", "_t", "_known"))
+
+
 def dated_rates(rows: DataFrame, rate_responses: DataFrame, currency_col: str, at_col: str) -> DataFrame:
     """As-of join: the latest usable rate of each row's currency known at ``at_col``.
 
-    Adds ``dated_rate`` and ``rate_at``.  Spark has no as-of join, so rates
-    and rows of one currency and one hour are unioned, sorted by time, and
-    the last rate seen is carried forward with a window
-    (``last(..., ignorenulls)``).  A rate at the same instant as a row counts
-    (rates sort first); among rates at one instant the larger response id
-    wins.  Each hour starts from a seed row holding the last rate of all
-    earlier hours, so no task ever sorts more than one currency-hour, however
-    hot the currency.
+    Adds ``dated_rate`` and ``rate_at``.  Spark has no as-of join.  All rows of
+    a file land at one time, so the rate is looked up once for each distinct
+    currency and time and joined back by equality.  Only those two columns are
+    sorted, and adaptive execution can split the join where one file holds
+    many rows.
     """
     rates = usable_rates(rate_responses).select(
         F.col("currency").alias("_cur"), F.col("requested_at").alias("_t"),
         F.col("response_id").alias("_rid"), F.col("rate").alias("_rate"), F.col("requested_at").alias("_rat"))
-    helper = ["_cur", "_t", "_kind", "_rid", "_rate", "_rat", "_bk"]
-    events_rows = (rows.withColumn("_cur", F.col(currency_col)).withColumn("_t", F.col(at_col))
-                   .withColumn("_kind", F.lit(1)).withColumn("_rid", F.lit(None).cast("long"))
-                   .withColumn("_rate", F.lit(None).cast("double"))
-                   .withColumn("_rat", F.lit(None).cast("timestamp_ntz"))
-                   .withColumn("_bk", _bucket(F.col(at_col))))
-    events_rates = rates.withColumn("_kind", F.lit(0)).withColumn("_bk", _bucket("_t"))
-    seeds = (last_rate_before_buckets(rates, events_rows.filter(F.col("_bk").isNotNull()))
-             .filter(F.col("_seed_rate").isNotNull())
-             .select("_cur", "_bk", F.lit(None).cast("timestamp_ntz").alias("_t"), F.lit(-1).alias("_kind"),
-                     F.col("_seed_rid").alias("_rid"), F.col("_seed_rate").alias("_rate"),
-                     F.col("_seed_rat").alias("_rat")))
-    events = events_rows.unionByName(events_rates.unionByName(seeds), allowMissingColumns=True)
-    w = (Window.partitionBy("_cur", "_bk")
-         .orderBy(F.col("_t").asc_nulls_first(), "_kind", F.col("_rid").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = (events.withColumn("_cur_rate", F.last("_rate", ignorenulls=True).over(w))
-               .withColumn("_cur_rat", F.last("_rat", ignorenulls=True).over(w))
-               .filter(F.col("_kind") == 1))
-    is_eur = F.col(currency_col) == F.lit(REPORTING_CURRENCY)
-    has = F.col("_cur_rate").isNotNull() & F.col(at_col).isNotNull()
-    return (carried.withColumn("dated_rate", F.when(has, F.col("_cur_rate")).when(is_eur, F.lit(1.0)))
-            .withColumn("rate_at", F.when(has, F.col("_cur_rat")))
-            .drop(*helper, "_cur_rate", "_cur_rat"))
+    instants = rows.select(F.col(currency_col).alias("_cur"), F.col(at_col).alias("_t")).dropna().distinct()
+    known = rates_at_instants(instants, rates)
+    identity = F.when(F.col(currency_col) == REPORTING_CURRENCY, F.lit(1.0))
+    return (rows.join(known, (F.col(currency_col) == F.col("_cur")) & (F.col(at_col) == F.col("_t")), "left")
+            .withColumn("dated_rate", F.coalesce("_known._rate", identity))
+            .withColumn("rate_at", F.col("_known._rat")).drop("_cur", "_t", "_known"))
 
 
 def rate_staleness(clean_expenses: DataFrame, rates: DataFrame) -> DataFrame:

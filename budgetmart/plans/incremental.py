@@ -117,32 +117,38 @@ def merge_rows(layers: Layers) -> DataFrame:
     return layers.prepared_expenses(raw, keep=("_src_amount_eur", "_src_currency"))
 
 
-def merge_by_key(target: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """One row per (source_file, id): the latest landing, ties broken by raw columns, then by the newest merge.
-
-    ``max`` over a struct compares field by field with nulls lowest, so one
-    aggregation both updates matched keys and inserts new ones, and merging
-    the same rows again changes nothing.
+def changed_rows(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """The rows that a merge of ``updates`` into ``stored`` must write, one per (source_file, id).
+
+    The latest landing of a key wins, ties broken by the raw columns; structs
+    compare field by field with nulls lowest.  A stored row gives way to one
+    that is no older, so values derived from an equal raw row, such as its rate,
+    follow the newest merge.  Keys whose row stays as it is are left out, so
+    merging the same rows again writes nothing.
     """
-    payload = [c for c in updates.columns if c not in MERGE_KEY]
-    ordered = [*RAW_ORDER, "_merge"] + [c for c in payload if c not in (*RAW_ORDER, "_merge")]
-    both = updates if target is None else target.select(*updates.columns).unionByName(updates)
-    picked = both.groupBy(*MERGE_KEY).agg(F.max(F.struct(*ordered)).alias("_w"))
-    return picked.select(*MERGE_KEY, *[F.col(f"_w.{c}").alias(c) for c in ordered])
+    columns = [*RAW_ORDER, *(c for c in updates.columns if c not in (*MERGE_KEY, *RAW_ORDER))]
+    newest = updates.groupBy(*MERGE_KEY).agg(F.max(F.struct(*columns)).alias("_new"))
+    if stored is not None:
+        held = stored.select(*(F.col(c).alias(f"_held_{c}") for c in MERGE_KEY), F.struct(*columns).alias("_held"))
+        same_key = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in MERGE_KEY]
+        raw = lambda row: F.struct(*(F.col(f"{row}.{c}") for c in RAW_ORDER))
+        newest = newest.join(held, same_key, "left").where(
+            F.col("_held").isNull() | ((raw("_new") >= raw("_held")) & (F.col("_new") != F.col("_held"))))
+    return newest.select(*MERGE_KEY, "_new.*")
 
 
 def expense_upsert_merge(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge the landed expense rows into a versioned silver table keyed by (source_file, id)."""
-    root = (target_dir or work_path(spark, "expense_merge", tables_dir.strip("/").replace("/", "_"))).rstrip("/")
-    layers = Layers(spark, tables_dir)
-    current = versioned.read_latest(spark, root)
-    v = versioned.latest_version(spark, root)
-    version = 0 if v is None else v + 1
-    # Derived columns, such as the rate, follow the newest merge of the same raw row.
-    merged = merge_by_key(current, merge_rows(layers).withColumn("_merge", F.lit(version)))
-    write_parquet(merged, f"{root}/{versioned.VERSION_PREFIX}{version}")
-    return spark.read.parquet(f"{root}/{versioned.VERSION_PREFIX}{version}").select(*MERGED_COLUMNS)
+    """Merge the landed expense rows into a silver table keyed by (source_file, id).
 
+    The table is bucketed by file; only buckets that hold a new or changed row
+    are written again.
+    """
+    root = (target_dir or work_path(spark, "expense_merge", tables_dir.strip("/").replace("/", "_"))).rstrip("/")
+    version = versioned.latest_version(spark, f"{root}/{versioned.CURRENT}")
+    stored = None if version is None else versioned.read_latest(spark, root)
+    changes = changed_rows(stored, merge_rows(Layers(spark, tables_dir)))
+    versioned.upsert_each_batch(root, MERGE_KEY)(changes, 0 if version is None else version + 1)
+    return versioned.as_of_latest(spark, root, changes.limit(0)).select(*MERGED_COLUMNS)
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------

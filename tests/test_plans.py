@@ -111,12 +111,32 @@ def test_staged_run_follows_changed_inputs(spark, small_dir, scratch):
 
 
 def test_merge_takes_the_newest_rate_of_an_equal_row(spark):
-    columns = ["source_file", "id", *incremental.RAW_ORDER, "rate", "_merge"]
-    row = lambda rate, run: ("KE000001.db", 1, "2024-01-01", 2024, "01", "d", "c", "5", None, "KES", rate, run)
-    schema = ", ".join(f"{c} {'double' if c in ('rate', '_src_amount_eur') else 'int' if c in ('id', 'year', '_merge') else 'string'}"
+    columns = ["source_file", "id", *incremental.RAW_ORDER, "rate"]
+    row = lambda rate, landed="2024-01-02", id_=1: ("KE000001.db", id_, landed, 2024, "01", "d", "c", "5", None, "KES", rate)
+    schema = ", ".join(f"{c} {'double' if c in ('rate', '_src_amount_eur') else 'int' if c in ('id', 'year') else 'string'}"
                        for c in columns)
-    old, new = (spark.createDataFrame([r], schema) for r in (row(0.009, 0), row(0.007, 1)))
-    assert [r["rate"] for r in incremental.merge_by_key(old, new).collect()] == [0.007]
+    frame = lambda *rows: spark.createDataFrame(rows, schema)
+    rates = lambda stored, updates: [r["rate"] for r in incremental.changed_rows(stored, updates).collect()]
+    stored = frame(row(0.009), row(0.009, id_=None))
+    assert rates(stored, frame(row(0.007))) == [0.007]
+    assert rates(stored, frame(row(0.007, id_=None))) == [0.007]
+    assert rates(stored, frame(row(0.007, landed="2024-01-01"))) == []
+    assert rates(stored, stored) == []
+    assert rates(None, frame(row(0.007, landed="2024-01-01"), row(0.009))) == [0.009]
+
+
+def test_merge_writes_only_buckets_with_changes(spark, small_dir, scratch):
+    tables = _folder_with_listing(spark, small_dir, os.path.join(scratch, "tables"), F.lit(True))
+    target = os.path.join(scratch, "merged")
+    before = incremental.expense_upsert_merge(spark, tables, target)
+    rows = read_table(spark, small_dir, "expense_rows")
+    file = before.first()["source_file"]
+    # Made-up late delivery: one file lands again a day later.
+    later = F.when(F.col("source_file") == file, F.col("landed_at") + F.expr("interval 1 day")).otherwise(F.col("landed_at"))
+    rows.withColumn("landed_at", later).write.mode("overwrite").parquet(os.path.join(tables, "expense_rows.parquet"))
+    after = incremental.expense_upsert_merge(spark, tables, target)
+    assert len([n for n in os.listdir(os.path.join(target, "table", "v=1")) if n.startswith("_bucket=")]) == 1
+    assert _rows(after) == _rows(incremental.expense_upsert_merge(spark, tables, os.path.join(scratch, "fresh")))
 
 
 def test_text_that_reads_like_the_null_marker_survives_an_export(spark, scratch):
