@@ -168,9 +168,9 @@ def category_spend_share(actuals: DataFrame) -> DataFrame:
 def month_over_month_change(actuals: DataFrame) -> DataFrame:
     """Change in a project's EUR actuals from the calendar month before (gaps not skipped)."""
     per = actuals.groupBy("project_id", "date").agg(F.sum("amount_eur").alias("actual_eur"))
-    prev = per.select("project_id", F.last_day(F.add_months("date", 1)).alias("date"),
-                      F.col("actual_eur").alias("prev_actual_eur"))
-    j = per.join(prev, ["project_id", "date"], "left")
+    w = Window.partitionBy("project_id").orderBy("date")
+    adjacent = F.lag("date").over(w) == F.last_day(F.add_months("date", -1))
+    j = per.withColumn("prev_actual_eur", F.when(adjacent, F.lag("actual_eur").over(w)))
     return j.select("project_id", "date", "actual_eur", "prev_actual_eur",
                     (F.col("actual_eur") - F.col("prev_actual_eur")).alias("change_eur"),
                     F.when(F.col("prev_actual_eur") != 0,
