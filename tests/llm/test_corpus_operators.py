@@ -80,6 +80,21 @@ def test_packing_places_every_piece_once_and_leaves_little_room(spark, docs, enc
     assert packing.pack_pieces(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    Pieces over half a sequence never share one.  For any ``k``, pieces of at
+    least ``k`` only find room beside those of up to ``capacity - k``.
+    """
+    def least(k: int) -> int:
+        large = sum(n for length, n in counts.items() if 2 * length > capacity)
+        room = sum(n * (capacity - length) for length, n in counts.items() if capacity < 2 * length <= 2 * (capacity - k))
+        rest = sum(n * length for length, n in counts.items() if k <= length and 2 * length <= capacity)
+        return large + max(0, -(-(rest - room) // capacity))
+
+    return max(map(least, range(capacity // 2 + 1)))
+
+
 def test_rounded_patterns_hold_each_length_as_often_as_asked():
     counts = {int(length): int(n) for length, n in zip(_random.permutation(100)[:30] + 1, _random.integers(1, 50, 30), strict=True)}
     patterns = packing.round_patterns(packing.solve_patterns(counts, 100), counts, 100)
@@ -89,8 +104,7 @@ def test_rounded_patterns_hold_each_length_as_often_as_asked():
         for length, n in pattern:
             held[length] += n * times
     assert held == Counter(counts)
-    least = -(-sum(length * n for length, n in counts.items()) // 100)
-    assert sum(times for _, times in patterns) <= 1.05 * least + 1
+    assert sum(times for _, times in patterns) <= 1.05 * least_sequences(counts, 100) + 1
 
 
 def test_token_words_round_trip():
