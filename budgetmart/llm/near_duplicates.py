@@ -2,7 +2,10 @@
 
 A shingle is five consecutive words, weighted by how often it stands in the text
 and by how few documents hold it.  Improved consistent weighted sampling draws
-samples that two texts share as often as their weighted Jaccard similarity says.
+samples that two texts share as often as their weighted Jaccard similarity says,
+and the least hashes of their shingles do the same for the plain similarity.
+Weights alone would part the copies in a large group, whose shared shingles are
+common just because the group is large; so either similarity may link two texts.
 Texts that agree on a band of samples are compared in full with one
 representative of that band; links of at least 0.8 make the groups.
 """
@@ -93,14 +96,14 @@ def _draws() -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_hashes(text: np.ndarray, ids: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-    """Hashes of each text's bands of samples (0 for texts without shingles)."""
-    out = np.zeros((texts, BANDS), np.uint64)
+    """Hashes of each text's bands of weighted samples, then of plain ones (0 for texts without shingles)."""
+    out = np.zeros((texts, 2 * BANDS), np.uint64)
     if not len(ids):
         return out.view(np.int64)
     gamma, uniform = _draws()
     starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     log_weight = np.log(weight).astype(np.float32)
-    own = np.zeros((len(starts), BANDS), np.uint64)
+    own = np.zeros((len(starts), 2 * BANDS), np.uint64)
     for sample in range(BANDS * BAND_SAMPLES):
         drawn = mix(ids + np.uint64((sample + 1) * 0x5851F42D4C957F2D & (2 ** 64 - 1)))
         pick = (drawn & np.uint64(0xFFFF)).astype(np.int64)
@@ -115,22 +118,26 @@ def band_hashes(text: np.ndarray, ids: np.ndarray, weight: np.ndarray, texts: in
         least = np.minimum.reduceat(order.astype(np.uint64) << np.uint64(32) | name, starts)
         band = sample // BAND_SAMPLES
         own[:, band] = mix(own[:, band] ^ (least & np.uint64(0xFFFFFFFF)) + np.uint64(band + 1))
+        band += BANDS
+        own[:, band] = mix(own[:, band] ^ np.minimum.reduceat(drawn, starts) + np.uint64(band + 1))
     out[text[starts]] = own
     return out.view(np.int64)
 
 
 def similarities(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts."""
-    sides, totals = [], np.zeros(len(left))
+    """Jaccard similarity of each pair of texts: the weighted or the plain one, whichever is higher."""
+    sides, totals, sizes = [], np.zeros(len(left)), np.zeros(len(left))
     for column in (left, right):
         text, ids, count, _ = text_shingles(column)
         weight = count * weights[(ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64)]
         totals += np.bincount(text, weight, len(left))
+        sizes += np.bincount(text, minlength=len(left))
         sides.append((text.astype(np.uint64) << np.uint64(ID_BITS) | ids, weight, text))
     (a, wa, text), (b, wb, _) = sides
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = np.bincount(text[i], np.minimum(wa[i], wb[j]), len(left))
-    return shared / np.maximum(totals - shared, 1e-9)
+    both = np.bincount(text[i], minlength=len(left))
+    return np.maximum(shared / np.maximum(totals - shared, 1e-9), both / np.maximum(sizes - both, 1))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -168,7 +175,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             text, ids, count, nodes = text_shingles(batch.column("text"))
             weight = count * weights.value[(ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64)]
             bands = band_hashes(text, ids, weight, batch.num_rows)
-            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
+            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, 2 * BANDS, dtype=np.int32), bands.ravel())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes), lists],
                 ["doc_id", "text_key", "node", "bands"])
@@ -193,7 +200,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         # Those unlike their representative are compared among themselves, where they agree on one more band.
         unlike = links.where(F.col("similarity") < SIMILARITY)
         todo = pairs.join(unlike, ["node", "other"], "left_semi").select(
-            "node", "bands", "band", F.xxhash64("value", F.get("bands", (F.col("band") + depth) % BANDS)).alias("value"))
+            "node", "bands", "band", F.xxhash64("value", F.get("bands", (F.col("band") + depth) % (2 * BANDS))).alias("value"))
     similar = links.where(F.col("similarity") >= SIMILARITY).select(F.col("node").alias("a"), F.col("other").alias("b"))
     labels = connected(similar)
     degree = similar.select("a").union(similar.select("b")).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))

@@ -148,6 +148,25 @@ def test_groups_are_the_texts_with_similar_shingles(docs, odd_ids):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def edited_copies(text: str, copies: int, edits: int) -> list[str]:
+    """Copies of ``text``, each with its own made-up words at places far enough apart to change five shingles each."""
+    out = []
+    for copy in range(copies):
+        own = text.split()
+        for k, at in enumerate(_random.choice(len(own) // 10 - 1, edits, replace=False)):
+            own[10 * at + 5 + int(_random.integers(0, 5))] = f"edit{copy}x{k}"
+        out.append(" ".join(own))
+    return out
+
+
+def test_copies_in_a_third_of_all_rows_are_near(spark):
+    # A pair at 0.86, whose shared shingles are common and whose edits are rare.
+    copies = edited_copies(PROSE[3], 60, 2)
+    others = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(120)]
+    rows = near_duplicates.near_duplicate_classes(frame(spark, list(enumerate([*copies, *others])))).collect()
+    assert {r["class_id"] for r in rows if r["doc_id"] < 60} == {0}
+
+
 def test_license_places(docs):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     rows = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
