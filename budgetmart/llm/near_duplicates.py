@@ -6,8 +6,11 @@ samples that two texts share as often as their weighted Jaccard similarity says,
 and the least hashes of their shingles do the same for the plain similarity.
 Weights alone would part the copies in a large group, whose shared shingles are
 common just because the group is large; so either similarity may link two texts.
-Texts that agree on a band of samples are compared in full with one
-representative of that band; links of at least 0.8 make the groups.
+
+Texts that agree on a band of samples are compared in full with the one of them
+that is most like the average text.  Those unlike it are then compared with all
+others of the band that they aren't grouped with yet.  Links of at least 0.8 make
+the groups.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetmart.llm.batches import bounded, stage
-from budgetmart.llm.blocked_filter import build_filter, drop_rows, may_hold, text_key
+from budgetmart.llm.blocked_filter import drop_rows, split_listed, text_key
 from budgetmart.llm.words import hash_spans, mix, shingle_hashes, split_words
 from budgetmart.sources.tables import table_path
 
@@ -30,7 +34,9 @@ BANDS, BAND_SAMPLES = 10, 3
 #: Document frequencies are counted in so many bins; shingles in over 2 % of documents lose weight.
 BIN_BITS, COMMON = 18, 0.02
 ID_BITS = 44
-SIGNED = "doc_id long, text_key long, node long, bands array<long>"
+#: Texts of a crowded band are compared in cells of two such blocks.
+BLOCK_TEXTS = 256
+SIGNED = "doc_id long, text_key long, source long, node long, central float, bands array<long>"
 
 
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,8 +73,8 @@ def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return (keys >> np.uint64(ID_BITS)).astype(np.int64), ids, count, node.view(np.int64)
 
 
-def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """The weight of each bin of shingles, from the document frequencies over all ``texts``."""
+def shingle_weights(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each bin of shingles, and its document frequency over all ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(1 << BIN_BITS, np.int64), 0
@@ -85,7 +91,7 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
     bins = rows["bin"] >= 0
     held[rows["bin"][bins]] = rows["n"][bins]
     total = max(1, rows["n"][~bins].sum())
-    return np.log1p(total / np.maximum(held, COMMON * total)).astype(np.float32)
+    return np.log1p(total / np.maximum(held, COMMON * total)).astype(np.float32), held.astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -140,6 +146,34 @@ def similarities(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.nda
     return np.maximum(shared / np.maximum(totals - shared, 1e-9), both / np.maximum(sizes - both, 1))
 
 
+def joining_links(texts: pa.Array, label: np.ndarray, asked: np.ndarray, weights: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join groups, from comparing each ``asked`` text with all of other groups.
+
+    ``label`` tells the groups that are known before.  Each text has a shingle.
+    """
+    text, ids, count, _ = text_shingles(texts)
+    weight = count * weights[(ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64)]
+    known, at = np.unique(ids, return_inverse=True)
+    begin = np.searchsorted(text, np.arange(len(texts) + 1))
+    size, total = np.diff(begin), np.add.reduceat(weight, begin[:-1])
+    label, out = label.copy(), []
+    for row in np.flatnonzero(asked):
+        if (label == label[row]).all():
+            continue
+        own = slice(begin[row], begin[row + 1])
+        held = np.zeros(len(known))
+        held[at[own]] = weight[own]
+        there = held[at]
+        both = np.add.reduceat((there > 0).astype(np.int64), begin[:-1])
+        shared = np.add.reduceat(np.minimum(there, weight), begin[:-1])
+        near = (both >= SIMILARITY * (size + size[row] - both)) | (shared >= SIMILARITY * (total + total[row] - shared))
+        near = np.flatnonzero(near & (label != label[row]))
+        groups, first = np.unique(label[near], return_index=True)
+        out += [(int(row), int(other)) for other in near[first]]
+        label[np.isin(label, groups)] = label[row]
+    return out
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's component, for the nodes of ``links`` (a, b)."""
     both = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
@@ -161,47 +195,46 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Returns one row for each row: doc_id, ``text_key`` (a hash of the text),
     ``class_id`` (the smallest doc_id of the group), ``kept``
-    (true for one row of each group, with that doc_id) and ``links`` (compared
-    texts that are near duplicates of this one).  Texts with the same words are
+    (true for one row of each group, with that doc_id) and ``links`` (near
+    duplicates of this text among those that it was compared with; texts that are
+    in one group already aren't compared).  Texts with the same words are
     one node.  Null counts as empty text; texts without words are grouped only
     with equal ones.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    keyed = docs.withColumn("text_key", text_key())
+    # A doc_id may be null or stand for several texts, so a text is found again by both hashes.
+    keyed = docs.withColumn("text_key", text_key()).withColumn("source", F.xxhash64("doc_id", "text_key"))
+    sources = keyed.select("source", "text")
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs.select("text")))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 4 << 20):
             text, ids, count, nodes = text_shingles(batch.column("text"))
-            weight = count * weights.value[(ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64)]
-            bands = band_hashes(text, ids, weight, batch.num_rows)
+            bins = (ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64)
+            weight, frequency = (values[bins] for values in weights.value)
+            bands = band_hashes(text, ids, count * weight, batch.num_rows)
             lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, 2 * BANDS, dtype=np.int32), bands.ravel())
+            # The cosine between a text's shingles and the sum of all texts, but for a constant.
+            size = np.bincount(text, minlength=batch.num_rows)
+            central = np.bincount(text, frequency, batch.num_rows) / np.sqrt(np.maximum(size, 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(nodes), lists],
-                ["doc_id", "text_key", "node", "bands"])
+                [batch.column("doc_id"), batch.column("text_key"), batch.column("source"), pa.array(nodes),
+                 pa.array(central, pa.float32()), lists],
+                ["doc_id", "text_key", "source", "node", "central", "bands"])
 
     signed = stage(keyed.mapInArrow(sign, SIGNED)
                    .withColumn("row", F.monotonically_increasing_id()), "samples")
     owner = signed.groupBy("node").agg(F.min(F.struct("doc_id", "row")).alias("owner"))
-    unique = signed.join(owner.select("node", "owner.row"), ["node", "row"]).select("node", "doc_id", "bands")
+    unique = signed.join(owner.select("node", "owner.row"), ["node", "row"]).select("node", "source", "central", "bands")
     nodes = stage(unique.where(F.get("bands", F.lit(0)) != 0), "nodes")
-    todo = nodes.select("node", "bands", F.posexplode("bands").alias("band", "value"))
-    links = nodes.sparkSession.createDataFrame([], "node long, other long, similarity double")
-    for depth in range(1, BANDS + 1):
-        # Half of the bands compare with their smallest node, the others with their largest.
-        ends = todo.groupBy("value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-        pairs = stage(todo.join(ends, "value").withColumn(
-            "other", F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high"))).where("node != other")
-            .drop("low", "high"), "candidates")
-        if pairs.isEmpty():
-            break
-        asked = pairs.select("node", "other").distinct().join(links, ["node", "other"], "left_anti")
-        links = links.union(stage(compare(docs, nodes, asked, weights), "compared"))
-        # Those unlike their representative are compared among themselves, where they agree on one more band.
-        unlike = links.where(F.col("similarity") < SIMILARITY)
-        todo = pairs.join(unlike, ["node", "other"], "left_semi").select(
-            "node", "bands", "band", F.xxhash64("value", F.get("bands", (F.col("band") + depth) % (2 * BANDS))).alias("value"))
-    similar = links.where(F.col("similarity") >= SIMILARITY).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    members = nodes.select("node", "central", F.explode("bands").alias("value"))
+    middles = members.groupBy("value").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("central", "node"))["node"].alias("other")).where("n > 1")
+    members = stage(members.drop("central").join(middles, "value"), "candidates")
+    pairs = members.where("node != other").select("node", "other").distinct()
+    links = stage(compare(sources, nodes, pairs, weights).where(F.col("similarity") >= SIMILARITY).select("node", "other"), "compared")
+    links = links.union(stage(compare_rest(sources, nodes, members, connected(named_ends(links)), weights), "rest"))
+    similar = named_ends(links.distinct())
     labels = connected(similar)
     degree = similar.select("a").union(similar.select("b")).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
     named = stage(signed.select("doc_id", "row", "text_key", "node").join(labels, "node", "left").join(degree, "node", "left")
@@ -218,34 +251,65 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     return drop_rows(docs, classes.where("not kept"), classes.where("kept"))
 
 
-def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, weights) -> DataFrame:
-    """The similarity of each of ``pairs`` (node, other), from the whole texts."""
-    needed = stage(pairs.select("node").union(pairs.select("other")).distinct().join(nodes, "node").select("node", "doc_id"), "needed")
-    found = build_filter(needed.select(F.xxhash64("doc_id")).distinct())
-    if found:  # most texts have no near duplicate, and stay where they are
-        docs = docs.withColumn("listed", found[0])
-        docs = docs.where(may_hold(F.xxhash64("doc_id"), F.col("listed"), found[1])).drop("listed")
+def named_ends(links: DataFrame) -> DataFrame:
+    return links.select(F.col("node").alias("a"), F.col("other").alias("b"))
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 4 << 20):
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(text_shingles(batch.column("text"))[3])], ["doc_id", "text", "node"])
+
+def find_texts(sources: DataFrame, nodes: DataFrame, asked: DataFrame) -> DataFrame:
+    """The text of each node in ``asked``, from ``sources`` (source, text)."""
+    needed = stage(asked.select("node").distinct().join(nodes, "node").select("node", "source"), "needed")
+    near, _ = split_listed(sources, needed, "source")  # most texts have no near duplicate, and stay where they are
+    return stage(near.join(needed, "source").dropDuplicates(["node"]).select("node", "text"), "texts")
+
+
+def compare(sources: DataFrame, nodes: DataFrame, pairs: DataFrame, weights: Broadcast) -> DataFrame:
+    """The similarity of each of ``pairs`` (node, other), from the whole texts."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 2 << 20):
-            found = similarities(batch.column("text"), batch.column("other_text"), weights.value)
+            found = similarities(batch.column("text"), batch.column("other_text"), weights.value[0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("other"), pa.array(found)], ["node", "other", "similarity"])
 
-    # A doc_id may stand for several texts; the hash of the words tells which is meant.
-    texts = (docs.mapInArrow(name, "doc_id long, text string, node long").join(needed, ["doc_id", "node"], "left_semi")
-             .dropDuplicates(["doc_id", "node"]).select("node", "text"))
-    texts = stage(texts, "texts")
+    texts = find_texts(sources, nodes, pairs.select("node").union(pairs.select("other")))
     both = pairs.join(texts, "node").join(
         texts.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
     return both.select("node", "other", "text", "other_text").mapInArrow(measure, "node long, other long, similarity double")
 
 
+def compare_rest(sources: DataFrame, nodes: DataFrame, members: DataFrame, labels: DataFrame, weights: Broadcast) -> DataFrame:
+    """Links (node, other) that join groups, among ``members`` (value, node, n, other) of one band that ``labels`` leaves apart.
+
+    ``other`` is the text that all members of the band were compared with.
+    Members outside its group are compared with all members, in cells of two
+    blocks, so that a crowded band is spread over many tasks.
+    """
+    named = members.where("n > 2").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    main = named.where("node = other").select("value", F.col("label").alias("main"))
+    named = stage(named.join(main, "value").withColumn("apart", F.col("label") != F.col("main")), "bands")
+    # Bands with the same members are compared once.
+    bands = (named.groupBy("value").agg(F.first("n").alias("n"), F.count_if("apart").alias("rest"),
+                                        F.bit_xor(F.xxhash64("node")).alias("all"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("same"))
+             .where("rest > 0").groupBy("n", "rest", "all", "same").agg(F.min("value").alias("value")))
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK_TEXTS).cast("int")
+    block = lambda count: F.pmod(F.xxhash64("node"), blocks(count)).cast("int")
+    cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    across = F.transform(F.sequence(F.lit(0), blocks("rest") - 1), lambda row: cell(row, block("n")))
+    along = F.transform(F.sequence(F.lit(0), blocks("n") - 1), lambda column: cell(block("rest"), column))
+    placed = named.drop("n").join(bands.select("value", "n", "rest"), "value").select(
+        "value", "node", "label", "apart",
+        F.explode(F.when(F.col("apart"), F.array_distinct(F.concat(across, along))).otherwise(across)).alias("cell"))
+
+    def join_groups(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("node").combine_chunks()
+        node, label, apart = (cell.column(name).to_numpy() for name in ("node", "label", "apart"))
+        found = np.array(joining_links(cell.column("text").combine_chunks(), label, apart, weights.value[0]), np.int64).reshape(-1, 2)
+        return pa.table({"node": node[found[:, 0]], "other": node[found[:, 1]]})
+
+    return (placed.join(find_texts(sources, nodes, placed), "node").select("value", "cell.row", "cell.column", "node", "label", "apart", "text")
+            .groupBy("value", "row", "column").applyInArrow(join_groups, "node long, other long"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest doc_id."""
     return near_duplicate_classes(spark.read.parquet(table_path(tables_dir, "documents"))).select(

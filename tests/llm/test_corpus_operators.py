@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from budgetmart.llm import (decontamination, language, licenses, near_duplicates, nearest, packing, repeats,
@@ -159,6 +160,23 @@ def edited_copies(text: str, copies: int, edits: int) -> list[str]:
     return out
 
 
+def test_copies_unlike_each_other_meet_through_their_original(spark):
+    copies = edited_copies(PROSE[3], 100, 5)  # 0.84 to the original, about 0.73 to each other
+    others = [f"other{i} " * 3 + " ".join(f"w{i}x{j}" for j in range(40)) for i in range(300)]
+    rows = near_duplicates.near_duplicate_classes(frame(spark, list(enumerate([*copies, PROSE[3], *others])))).collect()
+    assert {r["class_id"] for r in rows if r["doc_id"] <= 100} == {0}
+    assert all(r["class_id"] == r["doc_id"] for r in rows if r["doc_id"] > 100)
+
+
+def test_texts_unlike_the_middle_of_their_band_are_compared_with_the_others():
+    words = [f"w{i}" for i in range(100)]
+    chain = [" ".join(words[k:k + 60]) for k in (0, 5, 10, 15)]  # each like the next one only
+    weights = np.ones(1 << near_duplicates.BIN_BITS, np.float32)
+    links = near_duplicates.joining_links(pa.array([*chain, "some other words that stand alone"]), np.array([0, 0, 2, 3, 4]),
+                                          np.array([False, False, True, True, True]), weights)
+    assert sorted(map(sorted, links)) == [[1, 2], [2, 3]]
+
+
 def test_copies_in_a_third_of_all_rows_are_near(spark):
     # A pair at 0.86, whose shared shingles are common and whose edits are rare.
     copies = edited_copies(PROSE[3], 60, 2)
