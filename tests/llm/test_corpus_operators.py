@@ -185,6 +185,12 @@ def test_copies_in_a_third_of_all_rows_are_near(spark):
     assert {r["class_id"] for r in rows if r["doc_id"] < 60} == {0}
 
 
+def test_near_copies_of_rows_without_an_id_are_found(spark):
+    rows = [(None, PROSE[3]), (4, PROSE[3] + " and more"), (None, PROSE[4]), (5, PROSE[4] + " and more")]
+    found = near_duplicates.near_duplicate_classes(frame(spark, rows)).collect()
+    assert sorted((r["class_id"], r["kept"]) for r in found) == [(4, False), (4, True), (5, False), (5, True)]
+
+
 def test_license_places(docs):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     rows = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
