@@ -6,7 +6,9 @@ strings with one anchor form a run, so a text has one run for about 35 bytes,
 and equal strings always meet under one anchor.  Runs with equal bytes are
 settled by their hashes.  Where runs with one anchor differ, their texts are
 sorted in shards and the shards' Burrows-Wheeler transforms are merged; the
-repeated intervals of the merged order are the strings that they share.
+repeated intervals of the merged order are the strings that they share.  Runs of
+an anchor that is too common for one task are first filed under more of the bytes
+around it.
 """
 
 from __future__ import annotations
@@ -33,10 +35,10 @@ RUNS = "doc_id long, start int, strings int, anchor long, content long, again bo
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text number, first string, number of strings, anchor hash and hash of the bytes of each run."""
+    """Text number, first string, number of strings, anchor hash, hash of the bytes and anchor's place of each run."""
     size = len(data) - PAD
     if size < LENGTH:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.int64))
     lanes = mix(np.ndarray((size + 1,), "<u8", data, strides=(1,)))
     count = size - ANCHOR + 1
     grams = mix(sum(lanes[8 * k:8 * k + count] * np.uint64(2 * k + 1) for k in range(ANCHOR // 8)))
@@ -63,7 +65,7 @@ def find_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     content = mix(grams[start] + (end - start).astype(np.uint64))
     for k in range(ANCHOR, 2 * LENGTH - ANCHOR, ANCHOR):
         content = mix(content * np.uint64(3) ^ grams[np.minimum(start + k, last)])
-    return text, start - offsets[text], end - start, grams[anchor[start]], content
+    return text, start - offsets[text], end - start, grams[anchor[start]], content, anchor[start] - offsets[text]
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def document_runs(docs: DataFrame) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 1 << 18):
-            text, start, strings, anchor, content = find_runs(*text_bytes(batch.column("text")))
+            text, start, strings, anchor, content, _ = find_runs(*text_bytes(batch.column("text")))
             key = mix(content + text.astype(np.uint64))
             again = np.ones(len(text), bool)
             again[np.unique(key, return_index=True)[1]] = False
@@ -213,6 +215,68 @@ def settle_differing(texts: DataFrame) -> DataFrame:
             .mapInArrow(settle, "doc_id long, begin long, end long"))
 
 
+def file_closer(runs: DataFrame, width: int, more: int) -> DataFrame:
+    """Cut each run (anchor, doc_id, start, bytes, core) in two, each filed under ``more`` bytes next to its core.
+
+    All strings of a run hold its core, the ``width`` bytes from ``core``.  Each
+    also holds ``more`` bytes before it or, failing that, as many behind it, so
+    every string goes to one part and equal strings still meet.
+    """
+    strings = F.length("bytes") - LENGTH + 1
+    cut = F.greatest(F.lit(0), F.least(strings, F.col("core") - more + 1))
+    part = lambda begin, size, side, at, core: F.struct(
+        F.xxhash64("anchor", F.lit(side), F.substring("bytes", at + 1, F.lit(more))).alias("anchor"), "doc_id",
+        (F.col("start") + begin).alias("start"), F.substring("bytes", begin + 1, size).alias("bytes"), core.cast("int").alias("core"))
+    before = part(F.lit(0), cut + LENGTH - 1, 0, F.col("core") - more, F.col("core") - more)
+    behind = part(cut, F.length("bytes") - cut, 1, F.col("core") + width, F.col("core") - cut)
+    parts = F.filter(F.array(F.when(cut > 0, before), F.when(cut < strings, behind)), lambda x: x.isNotNull())
+    return runs.select(F.inline(parts))
+
+
+def spread_crowded(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of earlier strings among runs (anchor, doc_id, start, bytes) of crowded anchors, and the runs left to settle.
+
+    Runs are filed under ever more bytes until no group exceeds ``MERGED_BYTES``;
+    at the latest under whole strings, where all runs of a group are equal.
+    """
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "bytes", 1 << 18):
+            core = find_runs(*text_bytes(batch.column("bytes")))[5]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(core, pa.int32())], [*batch.schema.names, "core"])
+
+    runs = texts.mapInArrow(locate, "anchor long, doc_id long, start long, bytes binary, core int")
+    width, spans, left = ANCHOR, None, None
+    while width < LENGTH:
+        more = (LENGTH - width + 1) // 2
+        runs = stage(file_closer(runs, width, more).withColumn("content", F.xxhash64("bytes")), "crowded")
+        width += more
+        place = F.struct("doc_id", "start")
+        firsts = runs.groupBy("anchor", "content").agg(F.min(place).alias("first"))
+        runs = stage(runs.join(firsts, ["anchor", "content"]).withColumn("later", place != F.col("first"))
+                     .drop("first", "content"), "crowded")
+        later = runs.where("later").select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.length("bytes")).alias("end"))
+        runs = runs.where("not later").drop("later")
+        groups = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("bytes")).alias("size")).where("n > 1")
+        runs = stage(runs.join(groups.drop("n"), "anchor"), "crowded")
+        small = runs.where(F.col("size") <= MERGED_BYTES).select("anchor", "doc_id", "start", "bytes")
+        spans, left = (later, small) if spans is None else (spans.union(later), left.union(small))
+        runs = runs.where(F.col("size") > MERGED_BYTES).drop("size")
+        if runs.isEmpty():
+            break
+    return spans, left
+
+
+def run_texts(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes of ``runs`` (doc_id, anchor, start, strings)."""
+    wanted = stage(runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("runs")), "wanted")
+    near, _ = split_listed(docs, wanted, "doc_id")
+    utf8 = F.col("text").cast("binary")
+    return near.join(wanted, "doc_id").select("doc_id", utf8.alias("utf8"), F.inline("runs")).select(
+        "anchor", "doc_id", F.col("start").cast("long").alias("start"),
+        F.substring("utf8", F.col("start") + 1, F.col("strings") + LENGTH - 1).alias("bytes"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """For each of ``docs`` (unique doc_id, text) with repeats: the spans of bytes that stand earlier, as ``spans``."""
     runs = document_runs(docs)
@@ -229,14 +293,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "later", F.col("again") | (F.col("doc_id") > F.col("first"))), "differing")
     later = differing.where("later").select("doc_id", *span)
 
-    wanted = stage(differing.where("not later").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "strings")).alias("runs")), "wanted")
-    near, _ = split_listed(docs, wanted, "doc_id")
-    utf8 = F.col("text").cast("binary")
-    texts = near.join(wanted, "doc_id").select("doc_id", utf8.alias("utf8"), F.inline("runs")).select(
-        "anchor", "doc_id", F.col("start").cast("long").alias("start"),
-        F.substring("utf8", F.col("start") + 1, F.col("strings") + LENGTH - 1).alias("bytes"))
-    spans = equal.union(later).union(settle_differing(texts))
+    unsettled = differing.where("not later")
+    crowded = stage(unsettled.groupBy("anchor").agg(F.sum(F.col("strings") + LENGTH - 1).alias("size"))
+                    .where(F.col("size") > MERGED_BYTES).select("anchor"), "crowded")
+    spans = equal.union(later)
+    if crowded.isEmpty():
+        texts = run_texts(docs, unsettled)
+    else:
+        found, left = spread_crowded(run_texts(docs, unsettled.join(crowded, "anchor", "left_semi")))
+        spans, texts = spans.union(found), run_texts(docs, unsettled.join(crowded, "anchor", "left_anti")).union(left)
+    spans = spans.union(settle_differing(texts))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 

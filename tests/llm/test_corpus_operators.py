@@ -270,6 +270,31 @@ def test_repeats_equal_brute_force(docs, odd_ids):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_runs_around_a_common_phrase_are_spread_over_groups(spark, monkeypatch):
+    limit, groups, settle = 3000, [], repeats.settle_differing
+
+    def watched(texts):
+        groups.extend(r["sum(n)"] for r in texts.selectExpr("anchor", "length(bytes) n").groupBy("anchor").sum("n").collect())
+        return settle(texts)
+
+    monkeypatch.setattr(repeats, "MERGED_BYTES", limit)
+    monkeypatch.setattr(repeats, "settle_differing", watched)
+    letters = lambda n: "".join(_random.choice(list("abcdefgh"), n))
+    phrase, heads, tails = letters(70), [letters(90) for _ in range(6)], [letters(90) for _ in range(6)]
+    texts = [(letters(90) if i % 3 else heads[i % 6]) + phrase + (letters(90) if i % 4 else tails[i % 5]) for i in range(80)]
+    seen, want = set(), {}
+    for doc_id, text in enumerate(texts):
+        gone = np.zeros(len(text), bool)
+        for i in range(len(text) - 99):
+            if text[i:i + 100] in seen:
+                gone[i:i + 100] = True
+            seen.add(text[i:i + 100])
+        want[doc_id] = int(gone.sum())
+    found = {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(frame(spark, list(enumerate(texts)))).collect()}
+    assert found == want and any(want.values())
+    assert max(groups, default=0) <= limit
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/a?b", "http://example.com/en", "http://a.example.com/en/", "x://net/es/#", "http://com", "com/", None,
             "http://xcom/", "a://b://net/fr/", "http://É.com/x"]
