@@ -22,6 +22,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def extended(schema: StructType, **columns: DataType) -> StructType:
     """``schema`` with further nullable columns."""
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in columns.items())])

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from budgetmart.llm.batches import unused
+
 #: Words for each key.  A long text tests thousands of keys, so false hits must be rare.
 WORDS_PER_KEY = 2
 #: Beyond this size a filter isn't built, and all keys pass on to the exact join.
@@ -53,8 +55,9 @@ def split_listed(rows: DataFrame, listed: DataFrame, *columns: str) -> tuple[Dat
     found = build_filter(listed.select(key).distinct())
     if not found:
         return rows, None
-    marked = rows.withColumn("_filter", found[0]).withColumn("_listed", may_hold(key, F.col("_filter"), found[1]))
-    return marked.where("_listed").select(rows.columns), marked.where("not _listed").select(rows.columns)
+    words, hit = unused(rows, "filter"), unused(rows, "listed")
+    marked = rows.withColumn(words, found[0]).withColumn(hit, may_hold(key, F.col(words), found[1]))
+    return marked.where(F.col(hit)).drop(words, hit), marked.where(~F.col(hit)).drop(words, hit)
 
 
 def text_key() -> Column:
@@ -67,12 +70,13 @@ def drop_rows(docs: DataFrame, dropped: DataFrame, kept: DataFrame | None = None
 
     Of equal rows that ``kept`` names too, one stays.
     """
-    own = lambda named: named.select("doc_id", F.col("text_key").alias("_text_key"))
-    some, rest = split_listed(docs.withColumn("_text_key", text_key()), own(dropped), "doc_id", "_text_key")
+    key = unused(docs, "text_key")
+    own = lambda named: named.select("doc_id", F.col("text_key").alias(key))
+    some, rest = split_listed(docs.withColumn(key, text_key()), own(dropped), "doc_id", key)
     names = own(dropped if kept is None else kept).distinct()
-    same = some["doc_id"].eqNullSafe(names["doc_id"]) & (some["_text_key"] == names["_text_key"])
+    same = some["doc_id"].eqNullSafe(names["doc_id"]) & (some[key] == names[key])
     if kept is None:
         some = some.join(names, same, "left_anti")
     else:
-        some = some.join(names, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return (some if rest is None else some.unionByName(rest)).drop("_text_key")
+        some = some.join(names, same, "left_semi").dropDuplicates(["doc_id", key])
+    return (some if rest is None else some.unionByName(rest)).drop(key)

@@ -21,7 +21,8 @@ from budgetmart.llm.tokens import END_ID, VOCABULARY, Encoder
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-CLASHING = "row long, words string, label string, spans string, text_key string, offset long, kept string"
+CLASHING = ("row long, words string, label string, spans string, text_key string, offset long, kept string, given_id long, "
+            "filter string, listed string")
 SCHEMA = f"doc_id long, text string, {CLASHING}"
 
 _random = np.random.default_rng(5)
@@ -39,7 +40,7 @@ def words(text: str | None) -> list[str]:
 
 
 def frame(spark, rows: list[tuple], schema: str = SCHEMA):
-    extra = (7, "w", "l", "s", "t", 3, "k")
+    extra = (7, "w", "l", "s", "t", 3, "k", 4, "f", "x")
     return spark.createDataFrame([(*row, *extra) for row in rows], schema)
 
 
