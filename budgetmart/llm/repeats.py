@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from budgetmart.llm.batches import PAD, bounded, extended, stage, text_bytes
+from budgetmart.llm.batches import PAD, bounded, extended, stage, text_bytes, unused
 from budgetmart.llm.blocked_filter import split_listed
 from budgetmart.llm.words import mix
 from budgetmart.operators.joins import number_in_order
@@ -30,7 +30,8 @@ from budgetmart.sources.tables import table_path
 LENGTH, ANCHOR = 100, 32
 #: Bytes of context that one step of a merge adds; the first step adds the rest of ``LENGTH``.
 STEP = 8
-SHARD_BYTES, MERGED_BYTES = 1 << 19, 1 << 21
+#: A merge takes about 175 times the bytes that it sorts.
+SHARD_BYTES, MERGED_BYTES = 1 << 17, 1 << 19
 RUNS = "doc_id long, start int, strings int, anchor long, content long, again boolean"
 
 
@@ -195,21 +196,24 @@ def settle_differing(texts: DataFrame) -> DataFrame:
     """Spans of earlier strings among runs (anchor, doc_id, start, bytes) of the same anchor."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
-
-        def flush() -> pa.RecordBatch:
-            spans = list(zip(*earlier_strings(held), strict=True)) or [(), (), ()]
+        def merge(rows: list[tuple]) -> pa.RecordBatch:
+            spans = list(zip(*earlier_strings(rows), strict=True)) or [(), (), ()]
             return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in spans], ["doc_id", "begin", "end"])
 
+        # Whole groups are merged together up to the limit, which no group exceeds.
+        held, group, size, own, last = [], [], 0, 0, None
         for batch in batches:
             for anchor, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if anchor != last and size >= MERGED_BYTES:
-                    yield flush()
+                if anchor != last:
+                    held += group
+                    size, group, own, last = size + own, [], 0, anchor
+                group.append(tuple(row))
+                own += len(row[2])
+                if held and size + own > MERGED_BYTES:
+                    yield merge(held)
                     held, size = [], 0
-                held.append(tuple(row))
-                size, last = size + len(row[2]), anchor
-        if held:
-            yield flush()
+        if held or group:
+            yield merge(held + group)
 
     return (texts.select("anchor", "doc_id", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(settle, "doc_id long, begin long, end long"))
@@ -320,7 +324,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     clash = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
     numbered = not clash.isEmpty()
     if numbered:
-        docs = number_in_order(docs.withColumnRenamed("doc_id", "given_id"), ["given_id", "text"], "doc_id").withColumn(
+        given_id = unused(docs, "given_id")
+        docs = number_in_order(docs.withColumnRenamed("doc_id", given_id), [given_id, "text"], "doc_id").withColumn(
             "doc_id", F.col("doc_id").cast("long"))
     spans = stage(repeated_spans(docs.select("doc_id", F.col("text").cast("string").alias("text"))), "spans")
     none = F.expr("cast(null as array<struct<begin: bigint, end: bigint>>)")
@@ -331,7 +336,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     names = both.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 8 << 20):
+        for batch in bounded(batches, "text", 2 << 20):
             rows = [keep_rest((text or "").encode(), spans or []) for text, spans in zip(
                 batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
@@ -342,7 +347,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     out = both.mapInArrow(cut, extended(both.drop("spans").schema, kept=BinaryType(), n_bytes=LongType(),
                                         n_removed=LongType(), n_spans=LongType()))
-    return out.drop("doc_id").withColumnRenamed("given_id", "doc_id") if numbered else out
+    return out.drop("doc_id").withColumnRenamed(given_id, "doc_id") if numbered else out
 
 
 def keep_rest(data: bytes, spans: list[dict]) -> tuple[bytes, int, int, int]:
