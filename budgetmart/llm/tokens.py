@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -17,7 +18,10 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-MAX_CACHED = 500_000
+#: Words that a worker remembers, about 200 bytes each; it keeps them between tasks.
+MAX_CACHED = 200_000
+#: Marks that form a piece of their own behind a word; an apostrophe may begin a contraction.
+MARKS = string.punctuation.replace("'", "")
 _ODD_SPACE = re.compile(r" (?!\S)")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
@@ -48,7 +52,9 @@ class Encoder:
         self.model = self.tokenizer.model
         self.alphabet = byte_alphabet()
         self.space = self.alphabet[ord(" ")]
+        self.line_break = self.whole("\n")
         self.known: dict[str, bytes] = {}
+        self.openings: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
@@ -56,20 +62,44 @@ class Encoder:
 
     def after_space(self, word: str) -> bytes:
         """Ids of a space and ``word``."""
-        letters = word.rstrip(".,;:!?")
-        if letters.isalpha() and (letters.isascii() or max(letters) < "ɐ"):
-            # ASCII letters stand for themselves in the byte alphabet.
-            mapped = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.alphabet)
-            ids = array("I", [token.id for token in self.model.tokenize(self.space + mapped)]).tobytes()
-            if letters != word:  # marks behind letters are a piece of their own
-                mark = word[len(letters):]
-                ids += self.marks.get(mark) or self.marks.setdefault(mark, self.whole(mark))
-        else:
-            ids = self.whole(f" {word}")
+        if "\n" in word:
+            # A line break before a visible character is a piece of its own, so both sides are words as well.
+            first, *lines = word.split("\n")
+            if first and all(line and not line[0].isspace() for line in lines) and not first[-1].isspace():
+                parts = [self.known.get(first) or self.after_space(first)]
+                for line in lines:
+                    parts += self.line_break, self.openings.get(line) or self.after_break(line)
+                return b"".join(parts)
+            return self.whole(f" {word}")
+        ids = self.piece(word, self.space)
         if len(self.known) < MAX_CACHED and len(word) < 100:
             self.known[word] = ids
         return ids
 
+    def after_break(self, word: str) -> bytes:
+        """Ids of ``word`` at the beginning of a line."""
+        ids = self.piece(word, "")
+        if len(self.openings) < MAX_CACHED and len(word) < 100:
+            self.openings[word] = ids
+        return ids
+
+    def piece(self, word: str, space: str) -> bytes:
+        """Ids of ``word`` behind ``space`` (in the byte alphabet) or nothing."""
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha() or not letters.isascii() and max(letters) >= "ɐ":
+            return self.whole(f" {word}" if space else word)
+        # ASCII letters stand for themselves in the byte alphabet.
+        mapped = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.alphabet)
+        ids = array("I", [token.id for token in self.model.tokenize(space + mapped)]).tobytes()
+        return ids if letters == word else ids + self.mark(word[len(letters):])
+
+    def mark(self, marks: str) -> bytes:
+        """Ids of ``marks`` behind letters: a piece of their own."""
+        ids = self.marks.get(marks) or self.whole(marks)
+        if len(marks) < 4:
+            self.marks[marks] = ids
+        return ids
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; null counts as empty."""
         if not text:
