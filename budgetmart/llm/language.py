@@ -53,7 +53,7 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             bins, _, first = letter_trigrams(batch.column("text"))
             lang = np.repeat(batch.column("lang").to_numpy(zero_copy_only=False), np.diff(first))
             for name in set(batch.column("lang").to_pylist()):
@@ -125,7 +125,7 @@ def identify_languages(docs: DataFrame, names: list[str], scores: np.ndarray) ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table = model.value
         labels = np.array([*known, UNKNOWN], object)
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             share = mixtures(batch.column("text"), table)
             score = share.max(1, initial=0)
             found = np.where(score > 0, share.argmax(1) if known else 0, len(known))

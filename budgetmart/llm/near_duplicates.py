@@ -78,7 +78,7 @@ def shingle_weights(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(1 << BIN_BITS, np.int64), 0
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             ids = text_shingles(batch.column("text"))[1]
             held += np.bincount((ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64), minlength=1 << BIN_BITS)
             total += batch.num_rows
@@ -208,7 +208,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs.select("text")))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             text, ids, count, nodes = text_shingles(batch.column("text"))
             bins = (ids >> np.uint64(ID_BITS - BIN_BITS)).astype(np.int64)
             weight, frequency = (values[bins] for values in weights.value)
@@ -266,7 +266,7 @@ def compare(sources: DataFrame, nodes: DataFrame, pairs: DataFrame, weights: Bro
     """The similarity of each of ``pairs`` (node, other), from the whole texts."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 2 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             found = similarities(batch.column("text"), batch.column("other_text"), weights.value[0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("other"), pa.array(found)], ["node", "other", "similarity"])
