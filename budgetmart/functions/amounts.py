@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)(\.0+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,6 +29,15 @@ def parse_amount(text: Column | str) -> Column:
     return F.when(is_plain_decimal(t), F.trim(t).cast("double"))
 
 
+def parse_whole(text: Column | str, kind: str = "bigint") -> Column:
+    """Text to a whole number, exact at any size; null if it isn't one or doesn't fit ``kind``.
+
+    A fraction of zeros is allowed: a column of whole numbers with gaps is often
+    stored as real numbers.
+    """
+    return F.regexp_extract(_col(text), WHOLE_NUMBER, 1).try_cast(kind)
+
+
 def is_unparseable_amount(text: Column | str) -> Column:
     """Text that is present and not blank, yet not a number (the quarantine rule)."""
     t = _col(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetmart.functions.amounts import parse_amount
+from budgetmart.functions.amounts import parse_amount, parse_whole
 from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import folder_key, write_table
@@ -19,9 +19,14 @@ COLUMNS = {"path": "string", "status": "string", "id": "bigint", "year": "int",
            "original_currency": "string"}
 
 
+def in_landing_folders(deliveries: DataFrame) -> DataFrame:
+    """Deliveries directly in one of the two folders, not in a sub-folder."""
+    return deliveries.where(F.col("path").rlike(r"^landing/(budget|expenses)/[^/]+\z"))
+
+
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The last delivery of each path directly in one of the two folders."""
-    here = deliveries.where(F.col("path").rlike(r"^landing/(budget|expenses)/[^/]+\z"))
+    here = in_landing_folders(deliveries)
     last = here.groupBy("path").agg(F.max(F.struct("delivered_at", "delivery_id")).alias("last"))
     return here.join(last.select("path", F.col("last.delivery_id")), ["path", "delivery_id"], "left_semi")
 
@@ -44,9 +49,9 @@ def _typed(rows: DataFrame, cells: dict[str, Column]) -> DataFrame:
     out = []
     for name, kind in COLUMNS.items():
         cell = cells.get(name, F.lit(None).cast("string"))
-        if kind in ("double", "bigint", "int"):
-            cell = parse_amount(cell)
-        out.append((cell if kind in ("string", "double") else cell.try_cast(kind)).alias(name))
+        if kind != "string":
+            cell = parse_amount(cell) if kind == "double" else parse_whole(cell, kind)
+        out.append(cell.alias(name))
     return rows.select(*out)
 
 

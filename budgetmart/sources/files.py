@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetmart.functions.amounts import parse_whole
 from budgetmart.plans.sinks import file_system, path_exists
 from budgetmart.session import work_path
 from budgetmart.schemas import (BUDGET_FILE_COLUMNS, BUDGET_ROWS, EXPENSE_FILE_COLUMNS, EXPENSE_ROWS,
@@ -50,6 +51,8 @@ def _typed(df: DataFrame, schema, text_cols: dict[str, str]) -> DataFrame:
             c = F.col(text_cols[name])
             if field.dataType.simpleString() == "string":
                 out.append(c.alias(name))
+            elif field.dataType.simpleString() in ("int", "bigint"):
+                out.append(parse_whole(c, field.dataType.simpleString()).alias(name))
             else:
                 casted = c.try_cast(field.dataType)
                 if field.dataType.simpleString() == "double":
