@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetmart.operators import (bronze, currency, dated_rates, forecast, gold, labels, quality, registry, reporting, sampling,
-                                  silver, star, triangulation, versions)
-from budgetmart.plans import incremental, publish
+from budgetmart.operators import (bronze, currency, dated_rates, forecast, gold, labels, publications, quality, registry, reporting,
+                                  sampling, silver, star, triangulation, versions)
+from budgetmart.plans import incremental, publish, stable_keys
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import folder_key, write_csv_export, write_table
 from budgetmart.session import work_path
@@ -80,6 +80,12 @@ def unmatched_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.unmatched_expenses(layers.clean_budget, layers.clean_expenses)
 
 
+def unmatched_spend_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why expense rows have no budget line, with the EUR spend that each cause hides per project."""
+    layers = Layers(spark, tables_dir)
+    return gold.unmatched_spend_reasons(layers.clean_budget, layers.clean_expenses)
+
+
 def unspent_budget_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget lines without any expense row on their grain."""
     layers = Layers(spark, tables_dir)
@@ -164,6 +170,18 @@ def unmapped_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return currency.unmapped_currencies(Layers(spark, tables_dir).clean_expenses)
 
 
+def publication_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget and actual EUR per project as each monthly run knew them."""
+    layers = Layers(spark, tables_dir)
+    return publications.publication_history(layers.budget_lines, layers.expense_rows, layers.projects, layers.aliases,
+                                            layers.lookup, layers.rate_responses)
+
+
+def stable_key_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the long fact of every monthly run with dimension keys that never change; returns the keys."""
+    return stable_keys.stable_key_publication(spark, tables_dir)
+
+
 # ---- versions and control totals --------------------------------------------
 
 def latest_budget_version(spark: SparkSession, tables_dir: str) -> DataFrame:
