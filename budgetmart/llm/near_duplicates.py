@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,12 @@ from budgetmart.sources.tables import table_path
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, BAND_SAMPLES = 10, 3
-#: Document frequencies are counted in so many bins; shingles in over 2 % of documents lose weight.
-BIN_BITS, COMMON = 18, 0.02
+#: Document frequencies are counted in so many bins.
+BIN_BITS = 18
 ID_BITS = 44
-#: Texts of a crowded band are compared in cells of two such blocks.
-BLOCK_TEXTS = 256
-SIGNED = "doc_id long, text_key long, source long, node long, central float, bands array<long>"
+#: Texts of a crowded band are compared in cells of two such blocks, which takes about 25 times their size.
+BLOCK_BYTES = 2 << 20
+SIGNED = "doc_id long, text_key long, source long, node long, size int, central float, bands array<long>"
 
 
 def text_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +92,7 @@ def shingle_weights(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     bins = rows["bin"] >= 0
     held[rows["bin"][bins]] = rows["n"][bins]
     total = max(1, rows["n"][~bins].sum())
-    return np.log1p(total / np.maximum(held, COMMON * total)).astype(np.float32), held.astype(np.float32)
+    return np.log1p(total / np.maximum(held, 1)).astype(np.float32), held.astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +121,7 @@ def band_hashes(text: np.ndarray, ids: np.ndarray, weight: np.ndarray, texts: in
         value = np.log(np.maximum(c, np.float32(1e-12))) - r * (level - beta) - r
         bits = value.view(np.int32)
         order = (bits ^ ((bits >> 31) & 0x7FFFFFFF)).astype(np.int64) + (1 << 31)
-        name = (drawn ^ level.astype(np.int64).astype(np.uint64)) >> np.uint64(32)
+        name = (drawn + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
         least = np.minimum.reduceat(order.astype(np.uint64) << np.uint64(32) | name, starts)
         band = sample // BAND_SAMPLES
         own[:, band] = mix(own[:, band] ^ (least & np.uint64(0xFFFFFFFF)) + np.uint64(band + 1))
@@ -219,15 +220,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             central = np.bincount(text, frequency, batch.num_rows) / np.sqrt(np.maximum(size, 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), batch.column("source"), pa.array(nodes),
-                 pa.array(central, pa.float32()), lists],
-                ["doc_id", "text_key", "source", "node", "central", "bands"])
+                 pc.fill_null(pc.binary_length(batch.column("text")), 0), pa.array(central, pa.float32()), lists],
+                ["doc_id", "text_key", "source", "node", "size", "central", "bands"])
 
     signed = stage(keyed.mapInArrow(sign, SIGNED)
                    .withColumn("row", F.monotonically_increasing_id()), "samples")
     owner = signed.groupBy("node").agg(F.min(F.struct("doc_id", "row")).alias("owner"))
-    unique = signed.join(owner.select("node", "owner.row"), ["node", "row"]).select("node", "source", "central", "bands")
+    unique = signed.join(owner.select("node", "owner.row"), ["node", "row"]).select("node", "source", "size", "central", "bands")
     nodes = stage(unique.where(F.get("bands", F.lit(0)) != 0), "nodes")
-    members = nodes.select("node", "central", F.explode("bands").alias("value"))
+    members = nodes.select("node", "size", "central", F.explode("bands").alias("value"))
     middles = members.groupBy("value").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct("central", "node"))["node"].alias("other")).where("n > 1")
     members = stage(members.drop("central").join(middles, "value"), "candidates")
@@ -278,7 +279,7 @@ def compare(sources: DataFrame, nodes: DataFrame, pairs: DataFrame, weights: Bro
 
 
 def compare_rest(sources: DataFrame, nodes: DataFrame, members: DataFrame, labels: DataFrame, weights: Broadcast) -> DataFrame:
-    """Links (node, other) that join groups, among ``members`` (value, node, n, other) of one band that ``labels`` leaves apart.
+    """Links (node, other) that join groups, among ``members`` (value, node, size, n, other) of one band that ``labels`` leaves apart.
 
     ``other`` is the text that all members of the band were compared with.
     Members outside its group are compared with all members, in cells of two
@@ -288,10 +289,10 @@ def compare_rest(sources: DataFrame, nodes: DataFrame, members: DataFrame, label
     main = named.where("node = other").select("value", F.col("label").alias("main"))
     named = stage(named.join(main, "value").withColumn("apart", F.col("label") != F.col("main")), "bands")
     # Bands with the same members are compared once.
-    bands = (named.groupBy("value").agg(F.first("n").alias("n"), F.count_if("apart").alias("rest"),
+    bands = (named.groupBy("value").agg(F.sum("size").alias("n"), F.sum(F.when(F.col("apart"), F.col("size"))).alias("rest"),
                                         F.bit_xor(F.xxhash64("node")).alias("all"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("same"))
              .where("rest > 0").groupBy("n", "rest", "all", "same").agg(F.min("value").alias("value")))
-    blocks = lambda count: F.ceil(F.col(count) / BLOCK_TEXTS).cast("int")
+    blocks = lambda count: F.ceil(F.greatest(F.col(count), F.lit(1)) / BLOCK_BYTES).cast("int")
     block = lambda count: F.pmod(F.xxhash64("node"), blocks(count)).cast("int")
     cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
     across = F.transform(F.sequence(F.lit(0), blocks("rest") - 1), lambda row: cell(row, block("n")))
