@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,23 @@ from budgetmart.sources.tables import table_path
 
 #: Equal payloads of at least so many bytes are written as revisits of one response.
 REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 8192
+#: A file is read back whole, so it should stay well below 2 GB.
+RECORDS_PER_FILE = 512
+REVISIT_PROFILE = "http://netpreservation.org/warc/1.1/revisit/identical-payload-digest"
 LINE, RECORD_END = "\r\n", "\r\n\r\n"
 
 
-def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
+def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES, archived_at: datetime | None = None) -> None:
     """Archive ``pages`` (page_id, url, html) below ``path``.
 
     The payload is the html in UTF-8; null counts as empty.  Of equal payloads
     of at least ``revisit_bytes``, the record with the largest page_id is the
     response and the others refer to it.  A null page_id gives an id-less record;
     rows that share the largest page_id are all responses.  Line breaks in a url
-    are written as spaces, as they would end the header.
+    are written as spaces, as they would end the header.  All records are dated
+    ``archived_at``, by default now.
     """
+    dated = f"WARC-Date: {(archived_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}{LINE}"
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("payload"),
@@ -45,10 +50,10 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit(LINE))
     header = F.concat(
         F.lit(f"WARC/1.1{LINE}"),
-        line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), F.lit(dated),
         F.coalesce(line("WARC-Record-ID", name(F.col("page_id"))), F.lit("")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", " ")), F.lit("")),
-        F.when(revisit, line("WARC-Refers-To", name(F.col("keeper")))).otherwise(""),
+        F.when(revisit, F.concat(line("WARC-Refers-To", name(F.col("keeper"))), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("size")).cast("string")))
     heads.select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/records")
@@ -58,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
             .join(keepers, ["digest", "keeper"], "left_semi").dropDuplicates(["digest", "keeper"]))
     size = F.octet_length("payload")
     stored = F.concat(
-        F.lit(f"WARC/1.1{LINE}WARC-Type: resource{LINE}"),
+        F.lit(f"WARC/1.1{LINE}WARC-Type: resource{LINE}{dated}"),
         line("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), F.col("digest"), F.lit(">"))),
         line("Content-Length", size.cast("string")), F.lit(LINE), F.col("payload").cast("string"))
     (kept.select(stored).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE)

@@ -135,6 +135,9 @@ def test_archive_gives_every_record_back(spark, tmp_path):
         data, row = (html or "").encode(), rows[page_id]
         assert bytes(row["payload"]) == data and row["payload_digest"] == hashlib.sha1(data).hexdigest()
         assert (row["record_type"], row["refers_to"]) == (("revisit", 2) if page_id == 1 else ("response", None))
+        # A date is mandatory in every record, and revisits name their profile.
+        fields = dict(line.split(": ", 1) for line in row["header"].strip().split("\r\n")[1:])
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"]) and ("WARC-Profile" in fields) == (page_id == 1)
 
 
 def test_groups_are_the_texts_with_similar_shingles(docs, odd_ids):
