@@ -15,8 +15,6 @@ from budgetmart.functions.rates import outcome, usable, with_payload_fields
 from budgetmart.operators.joins import broadcast_if_small
 
 REPORTING_CURRENCY = "EUR"
-# Three-letter codes bound the rate table: 26**3 rows at most.
-RATE_TABLE_MAX_ROWS = 26 ** 3
 
 
 def usable_rates(rate_responses: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def rate_table(rate_responses: DataFrame) -> DataFrame:
 def attach_rate(rows: DataFrame, rates: DataFrame, currency_col: str = "original_currency") -> DataFrame:
     """Left-join the rate of each row's currency as ``rate`` (null when unknown)."""
     side = broadcast_if_small(rates.select(F.col("currency").alias("_rate_currency"),
-                                           F.col("rate").alias("rate")), RATE_TABLE_MAX_ROWS)
+                                           F.col("rate").alias("rate")))
     return rows.join(side, rows[currency_col] == side["_rate_currency"], "left").drop("_rate_currency")
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetmart.operators.currency import RATE_TABLE_MAX_ROWS, REPORTING_CURRENCY, usable_rates
+from budgetmart.operators.currency import REPORTING_CURRENCY, usable_rates
 from budgetmart.operators.joins import broadcast_if_small
 from budgetmart.operators.silver import SILVER_SQL
 
@@ -95,8 +95,7 @@ def rate_staleness(clean_expenses: DataFrame, rates: DataFrame) -> DataFrame:
     """
     per = (clean_expenses.filter(F.col("date").isNotNull())
            .groupBy("original_currency", "date").agg(F.count(F.lit(1)).alias("n_rows")))
-    side = broadcast_if_small(rates.select(F.col("currency").alias("original_currency"), "rate", "rated_at"),
-                              RATE_TABLE_MAX_ROWS)
+    side = broadcast_if_small(rates.select(F.col("currency").alias("original_currency"), "rate", "rated_at"))
     j = per.join(side, "original_currency", "left")
     age = F.datediff(F.col("date"), F.to_date("rated_at"))
     return j.select("original_currency", "date", "n_rows", "rate", "rated_at", age.alias("rate_age_days"),

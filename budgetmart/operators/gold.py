@@ -33,6 +33,12 @@ def budget_vs_actual(clean_budget: DataFrame, clean_expenses: DataFrame) -> Data
                          e["amount_local"], e["original_currency"], e["rate"], e["amount_eur"])
 
 
+def gold_grains(clean_budget: DataFrame, clean_expenses: DataFrame) -> DataFrame:
+    """The distinct grains that gold holds, found without multiplying its rows."""
+    budgeted, spent = (df.select(*GRAIN).distinct() for df in (clean_budget, clean_expenses))
+    return budgeted.join(spent, null_safe_on(budgeted, spent, GRAIN), "left_semi")
+
+
 def unmatched_expenses(clean_budget: DataFrame, clean_expenses: DataFrame) -> DataFrame:
     """Expense rows with no budget line on their grain (they vanish from gold)."""
     keys = clean_budget.select(*GRAIN).distinct()

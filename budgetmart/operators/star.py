@@ -60,7 +60,8 @@ def dimensions(gold: DataFrame) -> dict[str, DataFrame]:
     dimension's keys are shifted to start at 1 by subtracting its first
     number (a four-row table, broadcast).
     """
-    pairs = gold.select(F.explode(F.array(*[
+    members = gold.select(*(value_col for _, value_col, _ in NAMED_DIMENSIONS)).distinct()
+    pairs = members.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("_d"), F.col(value_col).alias("_v"))
         for i, (_, value_col, _) in enumerate(NAMED_DIMENSIONS)])).alias("_kv"))
     values = pairs.select("_kv._d", "_kv._v").distinct()

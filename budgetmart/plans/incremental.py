@@ -6,6 +6,9 @@ Incremental ingest keeps its own bookkeeping below a state folder:
 * ``loaded/batch=N`` -- the (path, modified_at) pairs run N loaded
 * ``commits/batch=N`` -- written last; a batch without it never happened
 
+Stored expenses carry no rate: it is attached when they are read, so that all of
+them convert at today's rates whenever they were loaded.
+
 A run that stops before its commit marker leaves an uncommitted batch, which
 the next run overwrites; so a stop between runs loses nothing and loads
 nothing twice.
@@ -19,6 +22,7 @@ from pyspark.sql import types as T
 
 from budgetmart import schemas
 from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX
+from budgetmart.operators.currency import attach_rate
 from budgetmart.operators.joins import broadcast_if_small
 from budgetmart.operators.silver import SILVER_BUDGET_COLUMNS, SILVER_EXPENSE_COLUMNS, budget_lines_dated
 from budgetmart.plans.layers import Layers
@@ -66,6 +70,7 @@ def qualifying_files(landing_files: DataFrame) -> DataFrame:
 
 
 LOADED_SCHEMA = "path string, modified_at timestamp_ntz"
+STORED_EXPENSES = T.StructType([f for f in schemas.SILVER_EXPENSES.fields if f.name not in ("rate", "amount_eur")])
 
 
 def incremental_file_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -86,12 +91,14 @@ def incremental_file_ingest(spark: SparkSession, tables_dir: str, state_dir: str
         expense_new = layers.expense_rows.join(expense_files, "source_file", "left_semi")
         budget_clean = budget_lines_dated(budget_new, layers.projects, layers.aliases, layers.lookup).select(
             *SILVER_BUDGET_COLUMNS, "source_file")
-        expense_clean = layers.prepared_expenses(expense_new).select(*SILVER_EXPENSE_COLUMNS, "source_file")
+        expense_clean = layers.prepared_expenses(expense_new).select(*STORED_EXPENSES.fieldNames(), "source_file")
         write_parquet(budget_clean, f"{root}/silver_budget/{BATCH_PREFIX}{batch}")
         write_parquet(expense_clean, f"{root}/silver_expenses/{BATCH_PREFIX}{batch}")
         write_parquet(new_files.select("path", "modified_at"), f"{root}/loaded/{BATCH_PREFIX}{batch}")
         write_parquet(spark.range(1).select(F.lit(batch).alias("batch")), f"{root}/commits/{BATCH_PREFIX}{batch}")
-    return _current(spark, root, "silver_expenses", "expenses", schemas.SILVER_EXPENSES)
+    stored = _current(spark, root, "silver_expenses", "expenses", STORED_EXPENSES)
+    return (attach_rate(stored, layers.rates).withColumn("amount_eur", F.col("amount_local") * F.col("rate"))
+            .select(*SILVER_EXPENSE_COLUMNS))
 
 
 def incremental_silver_budget(spark: SparkSession, state_dir: str) -> DataFrame:

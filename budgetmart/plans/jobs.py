@@ -96,32 +96,32 @@ def unspent_budget_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date dimension: one row per month-end in gold, with calendar attributes."""
-    return star.dim_date(Layers(spark, tables_dir).gold)
+    return star.dim_date(Layers(spark, tables_dir).gold_grains)
 
 
 def dim_date_minimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimal date dimension: integer key and date for every month-end in gold."""
-    return star.dim_date_minimal(Layers(spark, tables_dir).gold)
+    return star.dim_date_minimal(Layers(spark, tables_dir).gold_grains)
 
 
 def dim_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departments seen in gold, numbered 1..n by value (null last)."""
-    return star.named_dimension(Layers(spark, tables_dir).gold, "department", "department_id")
+    return star.named_dimension(Layers(spark, tables_dir).gold_grains, "department", "department_id")
 
 
 def dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries seen in gold, numbered 1..n by value (null last)."""
-    return star.named_dimension(Layers(spark, tables_dir).gold, "country", "country_id")
+    return star.named_dimension(Layers(spark, tables_dir).gold_grains, "country", "country_id")
 
 
 def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories seen in gold, numbered 1..n by value (null last)."""
-    return star.named_dimension(Layers(spark, tables_dir).gold, "category", "category_id")
+    return star.named_dimension(Layers(spark, tables_dir).gold_grains, "category", "category_id")
 
 
 def dim_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects seen in gold, numbered 1..n by id."""
-    return star.named_dimension(Layers(spark, tables_dir).gold, "project_id", "project_id_numeric")
+    return star.named_dimension(Layers(spark, tables_dir).gold_grains, "project_id", "project_id_numeric")
 
 
 def fact_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def fact_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_keyed_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department, category and project as (dimension, key, name) rows in one table."""
-    return star.dim_keyed_variant(Layers(spark, tables_dir).gold)
+    return star.dim_keyed_variant(Layers(spark, tables_dir).gold_grains)
 
 
 def dim_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,11 @@ class Layers:
     def gold(self) -> DataFrame:
         return gold.budget_vs_actual(self.clean_budget, self.clean_expenses)
 
+    @cached_property
+    def gold_grains(self) -> DataFrame:
+        """Distinct (date, project, country, department, category) in gold; all that the dimensions need."""
+        return gold.gold_grains(self.clean_budget, self.clean_expenses)
+
     @cached_property
     def staged_gold(self) -> DataFrame:
         """Gold computed once and materialized, for jobs that read it several times."""

@@ -84,6 +84,18 @@ def test_incremental_ingest_over_two_runs_equals_full_load(spark, small_dir, scr
     assert _rows(incremental.incremental_silver_budget(spark, state)) == _rows(layers.clean_budget)
 
 
+def test_files_loaded_earlier_convert_at_new_rates(spark, small_dir, scratch):
+    state, later = os.path.join(scratch, "state"), os.path.join(scratch, "later")
+    before = incremental.incremental_file_ingest(spark, small_dir, state)
+    assert _rows(before) == _rows(Layers(spark, small_dir).clean_expenses)
+    _folder_with_listing(spark, small_dir, later, F.lit(True))
+    doubled = F.regexp_replace("payload", '"EUR": *([0-9.]+)', '"EUR": 2.5')
+    responses = read_table(spark, small_dir, "rate_responses").withColumn("payload", doubled)
+    responses.write.mode("overwrite").parquet(os.path.join(later, "rate_responses.parquet"))
+    after = _rows(incremental.incremental_file_ingest(spark, later, state))
+    assert after == _rows(Layers(spark, later).clean_expenses) != _rows(before)
+
+
 def test_file_delivered_again_replaces_its_rows(spark, small_dir, scratch):
     state = os.path.join(scratch, "state")
     first = _folder_with_listing(spark, small_dir, os.path.join(scratch, "first"), F.lit(True))
