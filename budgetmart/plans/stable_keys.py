@@ -2,18 +2,16 @@
 
 The keys of a run hold for all later ones, so a row is written once, by the
 first run that sees it.  A run's fact is what all runs up to it have written,
-converted at its own rates:
+converted at its own rates (see :mod:`budgetmart.plans.runs` for the folders):
 
 * ``keys/upto=R`` -- the keys given by the runs up to R that were not published before
 * ``rows/upto=R/run_date=...`` -- the rows that each of these runs saw first, with keys
 * ``rates/upto=R`` -- the EUR rates as of each of these runs
-* ``commits/upto=R`` -- written last; without it, the next attempt writes all three again
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,8 @@ from budgetmart.functions import calendar as cal
 from budgetmart.operators.joins import broadcast_if_small, number_in_order
 from budgetmart.operators.publications import FIRST_RUN, LAST_RUN, rates_by_run, seen_in
 from budgetmart.plans.layers import Layers
-from budgetmart.plans.sinks import folder_key, is_complete, list_children, write_parquet
+from budgetmart.plans.runs import RunTables
+from budgetmart.plans.sinks import folder_key, write_parquet
 from budgetmart.session import work_path
 
 DIMENSIONS = {"department": "department", "country": "country", "category": "category", "project": "project_id"}
@@ -30,31 +29,19 @@ KEYS = "dimension string, key int, name string, first_run date"
 ROWS = ("date date, record_type string, amount double, currency string, project_id string, country string, department string, "
         "category string, department_key int, country_key int, category_key int, project_key int, run_date date")
 RATES = "currency string, run_date date, rate double"
-PREFIX = "upto="
-
-
-def published_runs(spark: SparkSession, root: str) -> list[str]:
-    """The last run of each completed publication, in order."""
-    names = [name for name in list_children(spark, f"{root}/commits") if name.startswith(PREFIX)]
-    return sorted(name[len(PREFIX):] for name in names if is_complete(spark, f"{root}/commits/{name}"))
-
-
-def _read(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    paths = [f"{root}/{table}/{PREFIX}{run}" for run in published_runs(spark, root)]
-    parts = [spark.read.schema(schema).parquet(path) for path in paths]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def published_dimensions(spark: SparkSession, root: str, run: date | None = None) -> DataFrame:
     """The key table as of ``run``, or the newest."""
-    keys = _read(spark, root, "keys", KEYS)
+    keys = RunTables(spark, root).read("keys", KEYS)
     return keys if run is None else keys.where(F.col("first_run") <= F.lit(run))
 
 
 def published_fact(spark: SparkSession, root: str, run: date) -> DataFrame:
     """The long fact that ``run`` published, with its keys and at its rates."""
-    rows = _read(spark, root, "rows", ROWS).where(F.col("run_date") <= F.lit(run))
-    rates = _read(spark, root, "rates", RATES).where(F.col("run_date") == F.lit(run)).select("currency", "rate")
+    tables = RunTables(spark, root)
+    rows = tables.read("rows", ROWS).where(F.col("run_date") <= F.lit(run))
+    rates = tables.read("rates", RATES).where(F.col("run_date") == F.lit(run)).select("currency", "rate")
     amount = F.when(F.col("record_type") == "Budget", F.col("amount")).otherwise(F.col("amount") * F.col("rate"))
     return rows.join(broadcast_if_small(rates), "currency", "left").select(
         cal.date_id("date").alias("date_key"), cal.year_month_id("date").alias("year_month_key"), "date", "record_type",
@@ -81,32 +68,31 @@ def publish(layers: Layers, root: str, first: date = FIRST_RUN, last: date = LAS
     Rows that earlier runs saw are not written again, though finding the new ones
     reads the landing times of all.  A run that was published before changes nothing.
     """
-    spark, root = layers.spark, root.rstrip("/")
-    done = published_runs(spark, root)
-    if done and done[-1] >= last.isoformat():
+    spark, tables = layers.spark, RunTables(layers.spark, root)
+    done = tables.done()
+    if done and done[-1] >= last:
         return published_dimensions(spark, root)
     if done:
-        first = (date.fromisoformat(done[-1]) + timedelta(days=32)).replace(day=1) - timedelta(days=1)
+        first = (done[-1] + timedelta(days=32)).replace(day=1) - timedelta(days=1)
     names = ["date", "project_id", "country", "department", "category"]
     shape = lambda df, kind, amount, currency: df.select(
         *names, F.lit(kind).alias("record_type"), F.col(amount).alias("amount"), currency.alias("currency"), "landed_at")
     rows = shape(layers.expense_lines, "Expense", "amount_local", F.col("original_currency")).unionByName(
         shape(layers.budget_lines, "Budget", "budget_eur", F.lit(None).cast("string")))
     if done:
-        rows = rows.where(F.last_day(F.to_date("landed_at")) > F.lit(done[-1]).cast("date"))
+        rows = rows.where(F.last_day(F.to_date("landed_at")) > F.lit(done[-1]))
     rows = rows.withColumn("run_date", seen_in("landed_at", first, last)).where("run_date is not null").drop("landed_at")
 
-    part = f"{PREFIX}{last.isoformat()}"
     known = published_dimensions(spark, root)
-    write_parquet(new_keys(rows, known), f"{root}/keys/{part}")
-    keys = known.unionByName(spark.read.schema(KEYS).parquet(f"{root}/keys/{part}"))
+    write_parquet(new_keys(rows, known), tables.path("keys", last))
+    keys = known.unionByName(spark.read.schema(KEYS).parquet(tables.path("keys", last)))
     for name, column in DIMENSIONS.items():
         own = broadcast_if_small(keys.where(F.col("dimension") == name).select(F.col("name").alias("_name"), F.col("key").alias(f"{name}_key")))
         rows = rows.join(own, rows[column].eqNullSafe(own["_name"]), "left").drop("_name")
-    rows.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/rows/{part}")
+    rows.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(tables.path("rows", last))
     rates = rates_by_run(layers.rate_responses, FIRST_RUN, last).where(F.col("run_date") >= F.lit(first))
-    write_parquet(rates, f"{root}/rates/{part}")
-    write_parquet(spark.range(1).select(F.lit(last).alias("run_date")), f"{root}/commits/{part}")
+    write_parquet(rates, tables.path("rates", last))
+    tables.commit(last)
     return published_dimensions(spark, root)
 
 

@@ -15,8 +15,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from budgetmart.plans import deliveries
+from budgetmart.plans import deliveries, gold_changes
 from budgetmart.plans.landing import ingest_landing_folders
+from budgetmart.plans.layers import Layers
 from budgetmart.schemas import LANDING_DELIVERIES, PROJECT_ALIASES, PROJECTS, RATE_RESPONSES
 from budgetmart.streaming import jobs, landing
 
@@ -151,6 +152,55 @@ def test_stream_follows_deliveries_across_stops(spark, sent, tables, tmp_path):
     assert totals() == before
 
 
+def plain_gold(sent: list, before: dt.datetime) -> Counter:
+    last, out, currency = {}, Counter(), {project: (country, code) for project, country, code in PROJECTS_ROWS}
+    for delivery_id, path, at, _, rows in sorted(sent, key=lambda row: (row[2], row[0])):
+        if delivery_id < 400 and at < before:
+            last[path] = rows
+    sides = ([], [])
+    for path, rows in last.items():
+        token = path.split("/")[-1].split(".")[0].removesuffix("_budget")
+        for _, year, month, department, category, text in rows:
+            date = dt.date(year, int(month), calendar.monthrange(year, int(month))[1]) if month in ("01", "3") else None
+            sides[path.endswith(".db")].append(((ALIAS.get(token, token), date, department, category), amount(text)))
+    for key, budget in sides[0]:
+        for other, spent in sides[1]:
+            if key == other:
+                (project, date, department, category), (country, code) = key, currency[key[0]]
+                eur = None if spent is None or RATE[code] is None else spent * RATE[code]
+                out[department, category, budget, project, country, date, spent, code, RATE[code], eur] += 1
+    return out
+
+
+def test_changes_add_up_to_gold_in_every_run(spark, sent, tables, tmp_path):
+    # Spread over months, so that files change from run to run.
+    spread = [(row[0], row[1], START + 60 * (row[2] - START) if row[0] != 300 else dt.datetime(2027, 1, 1), *row[3:]) for row in sent]
+    frame = spark.createDataFrame([row[:4] for row in spread], LANDING_DELIVERIES)
+    layers, steps, whole = Layers(spark, tables), str(tmp_path / "steps"), str(tmp_path / "whole")
+    last = dt.date(2027, 1, 31)
+    for run in (dt.date(2024, 2, 29), dt.date(2024, 9, 30)):
+        gold_changes.refresh_gold(layers, frame, steps, run)
+    with pytest.MonkeyPatch.context() as patch:  # a stop before the last step
+        patch.setattr(gold_changes.RunTables, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            gold_changes.refresh_gold(layers, frame, steps, last)
+    found = [gold_changes.refresh_gold(layers, frame, root, last) for root in (steps, whole)]
+    assert Counter(found[0].collect()) == Counter(found[1].collect())
+    rows = [tuple(row) for row in found[1].collect()]
+    assert all(row[-1] for row in rows) and len({row[0] for row in rows}) > 3
+    for year, month in ((2024, 1), (2024, 4), (2024, 8), (2025, 1), (2027, 1)):
+        end = dt.date(year, month, calendar.monthrange(year, month)[1])
+        total = Counter()
+        for row in rows:
+            if row[0] <= end:
+                total[row[1:-1]] += row[-1]
+        want = plain_gold(spread, dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+        assert {key: n for key, n in total.items() if n} == want
+    copies = {tuple(row)[:-1]: row["copies"] for row in gold_changes.gold_as_of(found[1], last).collect()}
+    assert copies == plain_gold(spread, dt.datetime(2028, 1, 1)) and copies
+    assert not [row for row in rows if row[0] == last]  # a file sent again unchanged
+
+
 def test_whole_numbers_are_read_exactly(spark, tmp_path):
     big = 9007199254740993
     content = f"id,year,month,department,category,budget_eur\n{big},2024.0,1,a,b,5\n7,2024.7,1,a,b,5\n".encode()
