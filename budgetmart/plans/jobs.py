@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetmart.operators import (bronze, currency, dated_rates, forecast, gold, labels, publications, quality, registry, reporting,
-                                  sampling, silver, star, triangulation, versions)
+from budgetmart.operators import (bronze, currency, dated_rates, dependencies, forecast, gold, labels, publications, quality,
+                                  registry, reporting, sampling, silver, sketches, star, suggestions, totals, triangulation,
+                                  versions)
 from budgetmart.plans import incremental, publish, stable_keys
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import folder_key, write_csv_export, write_table
@@ -539,3 +540,29 @@ def rate_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per booking currency and month-end: the rate applied and its age in days."""
     layers = Layers(spark, tables_dir)
     return dated_rates.rate_staleness(layers.clean_expenses, layers.rates)
+
+
+def suggest_project_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered projects that an unknown file name probably means, and the rows that an alias would bring back."""
+    layers = Layers(spark, tables_dir)
+    return suggestions.suggest_project_aliases(layers.budget_rows, layers.expense_rows, layers.projects, layers.lookup)
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the landed tables determine others, and how many rows break each rule."""
+    layers = Layers(spark, tables_dir)
+    return dependencies.column_dependencies(spark, {"budget_rows": layers.budget_rows, "expense_rows": layers.expense_rows})
+
+
+def spend_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active budget lines and median amounts for any mix of country, department and month, from one stored summary."""
+    stored = write_table(sketches.summarize_spend(_actuals(Layers(spark, tables_dir))),
+                         _table_path(spark, tables_dir, "spend_summaries"))
+    return sketches.spend_by_level(stored)
+
+
+def published_totals_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From each project's true budget and spend to the totals of the published fact, cause by cause."""
+    layers = Layers(spark, tables_dir)
+    counted = layers.expense_rows.groupBy(*layers.expense_rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return totals.published_totals_bridge(layers.budget_lines, layers.prepared_expenses(counted, keep=("copies",)))

@@ -14,7 +14,7 @@ from budgetmart.plans import jobs
 from compare import assert_same_rows
 
 SQL_MODULES = ["registry", "bronze", "currency", "dated_rates", "silver", "gold", "star", "versions", "reporting",
-               "quality", "labels", "publications"]
+               "quality", "labels", "publications", "suggestions", "dependencies", "totals"]
 # Jobs whose result equals another job's reference SQL.
 SAME_AS = {
     "publish_star_schema": ("star", "FACT_EXPENSES_SQL"),
