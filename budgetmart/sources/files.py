@@ -9,6 +9,7 @@ cannot be read adds no rows and does not stop the run.
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import functools
 import io
@@ -68,13 +69,13 @@ def _typed(df: DataFrame, schema, text_cols: dict[str, str]) -> DataFrame:
 BUDGET_CELLS = "path string, landed_at timestamp, error string, " + ", ".join(f"{c} string" for c in BUDGET_FILE_COLUMNS)
 
 
-def parse_budget_file(content: bytes) -> list[dict[str, str | None]]:
-    """The data lines of a budget file by column name; empty cells and missing columns are null.
+def split_budget_file(content: bytes) -> tuple[list[str], list[list[str]]]:
+    """Header and data lines of a budget file.
 
     The text is UTF-8, with or without byte-order mark.  Quoted cells may hold
-    commas, line breaks and doubled quotes; blank lines don't count and short
-    lines are padded.  A line with more cells than the header, other damage or a
-    file without data lines raises ValueError.
+    commas, line breaks and doubled quotes; blank lines don't count.  A line with
+    more cells than the header, other damage or a file without data lines raises
+    ValueError.
     """
     try:
         lines = [line for line in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True) if line]
@@ -82,11 +83,17 @@ def parse_budget_file(content: bytes) -> list[dict[str, str | None]]:
         raise ValueError(str(exc)) from exc
     if len(lines) < 2:
         raise ValueError("no data lines")
-    names = [name.strip() for name in lines[0]]
-    if any(len(line) > len(names) for line in lines):
+    if any(len(line) > len(lines[0]) for line in lines):
         raise ValueError("a line has more cells than the header")
+    return lines[0], lines[1:]
+
+
+def parse_budget_file(content: bytes) -> list[dict[str, str | None]]:
+    """The data lines of a budget file by column name; empty cells, missing columns and the ends of short lines are null."""
+    header, lines = split_budget_file(content)
+    names = [name.strip() for name in header]
     empty = dict.fromkeys(BUDGET_FILE_COLUMNS)
-    return [empty | {name: cell or None for name, cell in zip(names, line, strict=False) if name in empty} for line in lines[1:]]
+    return [empty | {name: cell or None for name, cell in zip(names, line, strict=False) if name in empty} for line in lines]
 
 
 def decode_budget_files(files: DataFrame) -> DataFrame:
@@ -251,27 +258,32 @@ def _as_rollback_file(content: bytes) -> bytes:
     return bytes(data)
 
 
+@contextlib.contextmanager
+def open_in_memory(content: bytes) -> Iterator[sqlite3.Connection]:
+    """A sound database opened from its bytes; a damaged one raises sqlite3.Error."""
+    con = sqlite3.connect(":memory:")
+    try:
+        con.deserialize(_as_rollback_file(content))
+        if (state := con.execute("PRAGMA quick_check(1)").fetchone()[0]) != "ok":
+            raise sqlite3.DatabaseError(state)
+        yield con
+    finally:
+        con.close()
+
+
 def decode_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Open each database file from its bytes and stream its ``expenses`` rows as text."""
     for files in batches:
         for _, f in files.iterrows():
             name = f["path"].rsplit("/", 1)[-1]
             landed = f["modificationTime"]
-            con = sqlite3.connect(":memory:")
             try:
-                con.deserialize(_as_rollback_file(bytes(f["content"])))
-                if (state := con.execute("PRAGMA quick_check(1)").fetchone()[0]) != "ok":
-                    raise sqlite3.DatabaseError(state)
-                cur = con.execute(_select_sql(_columns(con)))
-                while True:
-                    rows = cur.fetchmany(FETCH_ROWS)
-                    if not rows:
-                        break
-                    yield _rows_frame(rows, name, landed)
+                with open_in_memory(bytes(f["content"])) as con:
+                    cur = con.execute(_select_sql(_columns(con)))
+                    while rows := cur.fetchmany(FETCH_ROWS):
+                        yield _rows_frame(rows, name, landed)
             except (sqlite3.Error, ValueError, MemoryError) as exc:
                 yield _error_frame(name, landed, exc)
-            finally:
-                con.close()
 
 
 def decode_expense_databases(spark: SparkSession, folder: str, rows_per_split: int = ROWS_PER_SPLIT,

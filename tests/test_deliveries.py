@@ -15,7 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from budgetmart.plans import deliveries, gold_changes
+from budgetmart.plans import audited, deliveries, gold_changes, schema_drift
 from budgetmart.plans.landing import ingest_landing_folders
 from budgetmart.plans.layers import Layers
 from budgetmart.schemas import LANDING_DELIVERIES, PROJECT_ALIASES, PROJECTS, RATE_RESPONSES
@@ -220,3 +220,72 @@ def test_whole_numbers_are_read_exactly(spark, tmp_path):
     (folder / "BE000002.db").write_bytes(database)
     for read in (read_budget_csv_folder(spark, str(folder)), *(read_expense_databases(spark, str(folder), in_place=way) for way in (True, False))):
         assert sorted((r["id"], r["year"] or 0) for r in read.collect()) == [(7, 0), (big, 2024)]
+
+
+def test_only_sound_projects_are_published_anew(spark, sent, tables, tmp_path):
+    spread = sorted(((row[0], row[1], START + 60 * (row[2] - START), *row[3:]) for row in sent), key=lambda row: (row[2], row[0]))
+    frame = spark.createDataFrame([row[:4] for row in spread], LANDING_DELIVERIES)
+    report = audited.publish_sound_projects(Layers(spark, tables), frame, str(tmp_path))
+    currency, want, kept, rejected = {project: code for project, _, code in PROJECTS_ROWS}, {}, {}, set()
+    month = lambda at: dt.date(at.year, at.month, calendar.monthrange(at.year, at.month)[1])
+    for run in sorted({month(row[2]) for row in spread}):
+        last = {row[1]: row for row in spread if month(row[2]) <= run and row[0] < 400}
+        rejected |= {row[0] for row in last.values() if not row[4]}
+        projects = {}
+        for path, row in last.items():
+            token = path.split("/")[-1].split(".")[0].removesuffix("_budget")
+            projects.setdefault(ALIAS.get(token, token), []).append(row)
+        for project, files in projects.items():
+            bad = sum(not row[4] for row in files)
+            if not bad:
+                sums = [None, None]
+                for row in files:
+                    for value in (amount(cells[5]) for cells in row[4]):
+                        rate = 1.0 if row[1].endswith(".csv") else RATE[currency[project]]
+                        if value is not None and rate is not None:
+                            side = row[1].endswith(".db")
+                            sums[side] = (sums[side] or 0) + value * rate
+                kept[project] = (run, *sums, sum(len(row[4]) for row in files))
+            want[run, project] = (not bad, bad, *kept.get(project, (None, None, None))[:3])
+    assert {tuple(row)[:2]: tuple(row)[2:] for row in report.collect()} == want
+    assert {row[0] for row in want.values()} == {True, False}
+    read = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+    assert {row["delivery_id"] for row in read("rejected").collect()} == rejected
+    assert read("budget").count() + read("expenses").count() == sum(row[3] for row in kept.values())
+
+
+def test_changed_columns(spark, tables, tmp_path):
+    def database(columns: str, *rows: tuple) -> bytes:
+        con = sqlite3.connect(":memory:")
+        con.execute(f"create table expenses ({columns})")
+        con.executemany(f"insert into expenses values ({','.join('?' * len(rows[0]))})", rows)
+        con.commit()
+        return con.serialize()
+
+    budget, spent = "landing/budget/KE000001_budget.csv", "landing/expenses/BE000002.db"
+    known = "id, year, month, department, category, amount_local, amount_eur, currency"
+    files = [
+        (budget, b"id,year,month,department,category,budget_eur,version,Note\n1,2024,1,a,b,5.5,v1,\n2,2024,,a,b, 7 ,v1, \n"),
+        (budget, b"id\n1,2\n"),  # damaged: not compared
+        (budget, b'\xef\xbb\xbf"Note","year","id","month","department","category","budget_eur"\r\n"x","2024","1.0","1","a","b","5"\r\n"3"\r\n'),
+        (budget, b"id,year,month,department,category,budget_eur,Note\n1,2024,1,a,b,5,x\n"),
+        (spent, database(known, (1, 2024, "1", "a", "b", "5", None, "EUR"))),
+        (spent, database("id, year, month, department, category, amount_local, currency, \"odd \"\"name\"",
+                         (1, 2024.0, "1", "a", "b", 5, "EUR", b"\xff"), (None, None, "", "a", "b", "n/a", "EUR", None))),
+        (spent, database(known.replace(",", " text,"), (b"\xff", *[None] * 7))),  # can't be loaded: not compared
+        ("landing/expenses/XX999999.db", database("id", (1,))),
+    ]
+    rows = [(k, path, START + dt.timedelta(days=k), content) for k, (path, content) in enumerate(files)]
+    put = lambda name, frame: frame.write.parquet(f"{tmp_path}/{name}.parquet")
+    put("landing_deliveries", spark.createDataFrame(rows, LANDING_DELIVERIES))
+    for name in ("projects", "project_aliases"):
+        put(name, spark.read.parquet(f"{tables}/{name}.parquet"))
+    found = {(r.delivery_id, r.column_name): tuple(r)[3:] for r in schema_drift.landing_schema_drift(spark, str(tmp_path)).collect()}
+    assert found == {
+        (0, "Note"): ("added", None, "none"),
+        (2, "version"): ("removed", "text", None), (2, "id"): ("retyped", "whole", "decimal"),
+        (2, "Note"): ("retyped", "none", "text"), (2, "budget_eur"): ("retyped", "decimal", "whole"),
+        (3, "id"): ("retyped", "decimal", "whole"),
+        (5, "amount_eur"): ("removed", "none", None), (5, 'odd "name'): ("added", None, "text"),
+        (5, "year"): ("retyped", "whole", "decimal"), (5, "amount_local"): ("retyped", "whole", "text"),
+    }
