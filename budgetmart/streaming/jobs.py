@@ -1,30 +1,29 @@
 """Streaming versions of the ingest and reporting jobs.
 
-Each ``*_stream`` function turns a streaming DataFrame of landed rows into the
-streaming result; each ``start_*`` function attaches the sink and the
-checkpoint that make the job survive stops and restarts.  Registry, aliases
-and rates are static sides of stream-static joins.
+Each ``start_*`` function takes a streaming DataFrame of landed rows and attaches
+the sink and the checkpoint that make the job survive stops and restarts.
+Registry, aliases and rates are static sides of stream-static joins.
 
-Totals stay open for rows that land late: their state is one row per
-project-month, and repeats are recognised however late they come.
+Totals stay open for rows that land late: each micro-batch is added to the stored
+row of its project-month, and repeats are recognised however late they come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from budgetmart.functions.rates import usable, with_payload_fields
 from budgetmart.operators.currency import REPORTING_CURRENCY
+from budgetmart.operators.row_hash import ROW_HASH, with_row_hash
 from budgetmart.operators.silver import SILVER_EXPENSE_COLUMNS, budget_lines_dated, expense_rows_prepared
-from budgetmart.schemas import EXPENSE_ROWS
 from budgetmart.streaming import sinks
 
 GRACE_DAYS = 90
 
 MONTHLY_KEYS = ["project_id", "date"]
-BUDGET_KEYS = ["project_id", "date", "department", "category"]
-RAW_EXPENSE_COLUMNS = [f.name for f in EXPENSE_ROWS.fields]
+BUDGET_KEYS = ["project_id", "country", "date", "department", "category"]
+BUDGET_ORDER = ["version", "landed_at", "budget_eur"]
 
 
 def clean_expense_stream(rows: DataFrame, projects: DataFrame, aliases: DataFrame,
@@ -40,50 +39,33 @@ def start_expense_ingest(rows: DataFrame, projects: DataFrame, aliases: DataFram
                                 trigger)
 
 
-def _distinct_dated_actuals(rows: DataFrame, projects: DataFrame, aliases: DataFrame,
-                            rates: DataFrame) -> DataFrame:
-    """Dated actual rows of a stream, identical raw rows counted once however late they arrive.
+def _start_totals(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame, target: str,
+                  checkpoint: str, values: dict[str, Column], totals: dict[str, Column], trigger: dict | None):
+    """Keep ``totals`` of ``values`` per project and month over dated actual rows.
 
-    The state holds two hashes and the file name of each row, without a time
-    limit: a limit would drop rows that land late.
+    Raw rows that are identical in every column count once however late they arrive.
     """
-    seen = rows.withColumn("_a", F.xxhash64(*RAW_EXPENSE_COLUMNS)).withColumn(
-        "_b", F.xxhash64(F.lit("second"), F.to_json(F.struct(*RAW_EXPENSE_COLUMNS))))
-    prepared = expense_rows_prepared(seen.dropDuplicates(["source_file", "_a", "_b"]), projects, aliases, rates)
-    return prepared.filter(F.col("date").isNotNull())
+    dated = (expense_rows_prepared(with_row_hash(rows), projects, aliases, rates, keep=tuple(ROW_HASH))
+             .where("date is not null").select(*MONTHLY_KEYS, "landed_at", "amount_eur", *ROW_HASH))
+    add = sinks.fold_each_batch(target, MONTHLY_KEYS, totals)
 
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = sinks.first_seen(batch, ROW_HASH, "landed_at", target, batch_id)
+        add(new.select(*MONTHLY_KEYS, *(value.alias(name) for name, value in values.items())), batch_id)
 
-def monthly_actuals_stream(rows: DataFrame, projects: DataFrame, aliases: DataFrame,
-                           rates: DataFrame) -> DataFrame:
-    """Running EUR actuals, row count and last landing per (project, month)."""
-    actuals = _distinct_dated_actuals(rows, projects, aliases, rates)
-    return actuals.groupBy(*MONTHLY_KEYS).agg(
-        F.sum("amount_eur").alias("actual_eur"), F.count(F.lit(1)).alias("n_rows"),
-        F.max("landed_at").alias("last_landed_at"))
+    return sinks.each_batch(dated, refresh, checkpoint, trigger)
 
 
 def start_monthly_actuals(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame,
                           target: str, checkpoint: str, trigger: dict | None = None):
-    return sinks.keyed_table(monthly_actuals_stream(rows, projects, aliases, rates), target, checkpoint,
-                             MONTHLY_KEYS, "update", trigger)
+    """Running EUR actuals, row count and last landing per (project, month)."""
+    values = {"actual_eur": F.col("amount_eur"), "n_rows": F.lit(1).cast("long"), "last_landed_at": F.col("landed_at")}
+    totals = {"actual_eur": F.sum("actual_eur"), "n_rows": F.sum("n_rows"), "last_landed_at": F.max("last_landed_at")}
+    return _start_totals(rows, projects, aliases, rates, target, checkpoint, values, totals, trigger)
 
 
 # ---- month closing with a grace period ------------------------------------------
 
-def month_closing_stream(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame,
-                         grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Monthly actuals that landed up to ``grace_days`` after the month's end, and the number of later rows.
-
-    Whether a row is on time depends on its own landing only, so files may arrive
-    in any order.
-    """
-    actuals = _distinct_dated_actuals(rows, projects, aliases, rates)
-    on_time = F.col("landed_at") <= F.date_add("date", 1 + grace_days).cast("timestamp_ntz")
-    return actuals.groupBy(*MONTHLY_KEYS).agg(
-        F.sum(F.when(on_time, F.col("amount_eur"))).alias("actual_eur"), F.count_if(on_time).alias("n_on_time"),
-        F.count_if(~on_time).alias("n_too_late"), F.max("landed_at").alias("last_landed_at"))
-
-
 def closed_months(table: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """The months of :func:`month_closing_stream` whose grace period was over at the newest landing."""
     newest = table.agg(F.max("last_landed_at")).scalar()
@@ -93,40 +75,43 @@ def closed_months(table: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
 def start_month_closing(rows: DataFrame, projects: DataFrame, aliases: DataFrame, rates: DataFrame,
                         target: str, checkpoint: str, grace_days: int = GRACE_DAYS,
                         trigger: dict | None = None):
-    return sinks.keyed_table(month_closing_stream(rows, projects, aliases, rates, grace_days), target,
-                             checkpoint, MONTHLY_KEYS, "update", trigger)
-
+    """Monthly actuals that landed up to ``grace_days`` after the month's end, and the number of later rows.
 
-# ---- keyed budget table -------------------------------------------------------------
+    Whether a row is on time depends on its own landing only, so files may arrive
+    in any order.
+    """
+    on_time = F.col("landed_at") <= F.date_add("date", 1 + grace_days).cast("timestamp_ntz")
+    values = {"actual_eur": F.when(on_time, F.col("amount_eur")), "n_on_time": F.when(on_time, 1).otherwise(0).cast("long"),
+              "n_too_late": F.when(~on_time, 1).otherwise(0).cast("long"), "last_landed_at": F.col("landed_at")}
+    totals = {name: F.max(name) if name == "last_landed_at" else F.sum(name) for name in values}
+    return _start_totals(rows, projects, aliases, rates, target, checkpoint, values, totals, trigger)
 
-def budget_upsert_stream(rows: DataFrame, projects: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Current budget line per key: highest version, then latest landing, then largest amount."""
-    dated = budget_lines_dated(rows, projects, aliases).filter(F.col("date").isNotNull())
-    picked = dated.groupBy("project_id", "country", "date", "department", "category").agg(
-        F.max(F.struct("version", "landed_at", "budget_eur")).alias("_p"))
-    return picked.select("project_id", "country", "date", "department", "category",
-                         F.col("_p.version").alias("version"), F.col("_p.budget_eur").alias("budget_eur"))
 
+# ---- keyed budget table -------------------------------------------------------------
 
 def start_budget_upsert(rows: DataFrame, projects: DataFrame, aliases: DataFrame, target: str,
                         checkpoint: str, trigger: dict | None = None):
-    return sinks.keyed_table(budget_upsert_stream(rows, projects, aliases), target, checkpoint,
-                             BUDGET_KEYS, "update", trigger)
+    """Current budget line per key: highest version, then latest landing, then largest amount."""
+    dated = budget_lines_dated(rows, projects, aliases).where("date is not null").select(*BUDGET_KEYS, *BUDGET_ORDER)
+    last = F.max(F.struct(*BUDGET_ORDER))
+    return sinks.each_batch(dated, sinks.fold_each_batch(target, BUDGET_KEYS, {name: last[name] for name in BUDGET_ORDER}),
+                            checkpoint, trigger)
 
 
 # ---- current rates ------------------------------------------------------------------
 
-def latest_rates_stream(responses: DataFrame) -> DataFrame:
-    """Per base currency, the latest usable rate by (requested_at, response_id)."""
-    parsed = with_payload_fields(responses)
-    pick = F.when(usable(), F.struct("requested_at", "response_id", F.col("eur_rate").alias("rate")))
-    per = parsed.groupBy(F.col("base_currency").alias("currency")).agg(F.max(pick).alias("_p"))
-    return per.select("currency", F.col("_p.rate").alias("rate"), F.col("_p.requested_at").alias("rated_at"))
-
-
 def start_latest_rates(responses: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    """Complete mode: the table is bounded by the number of currency codes."""
-    return sinks.keyed_table(latest_rates_stream(responses), target, checkpoint, None, "complete", trigger)
+    """Per base currency, the latest usable rate by (requested_at, response_id).
+
+    The table is bounded by the number of currency codes.
+    """
+    rated = with_payload_fields(responses).select(
+        F.col("base_currency").alias("currency"),
+        *(F.when(usable(), F.col(name)).alias(alias) for name, alias in
+          (("requested_at", "rated_at"), ("response_id", "response_id"), ("eur_rate", "rate"))))
+    last = F.max(F.when(F.col("rate").isNotNull(), F.struct("rated_at", "response_id", "rate")))
+    latest = {name: last[name] for name in ("rated_at", "response_id", "rate")}
+    return sinks.each_batch(rated, sinks.fold_each_batch(target, ["currency"], latest, buckets=1), checkpoint, trigger)
 
 
 def current_rates(spark: SparkSession, target: str) -> DataFrame:

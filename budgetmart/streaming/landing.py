@@ -70,8 +70,7 @@ def start_landing_refresh(deliveries: DataFrame, projects: DataFrame, aliases: D
         totals = write_table(file_totals(files, lookup, rates), work_path(spark, "landing_refresh", "totals", unique=True))
         upsert(totals, batch_id)
 
-    return (deliveries.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return sinks.each_batch(deliveries, refresh, checkpoint, trigger)
 
 
 def landing_totals(spark: SparkSession, target: str) -> DataFrame:

@@ -103,3 +103,16 @@ def test_keyed_table_survives_a_stop_before_its_list_is_written(spark, tmp_path,
     write(frame([("a", 2)]), 1)
     write(frame([("a", 2)]), 1)  # the same batch once more
     assert {tuple(r) for r in sinks.read_latest(spark, root).select("k", "v").collect()} == {("a", 2), ("b", 1)}
+
+
+def test_totals_keep_no_state_beside_their_table(spark, tmp_path):
+    projects = spark.createDataFrame([("SN000002", "Senegal", "XOF")], PROJECTS)
+    aliases = spark.createDataFrame([], PROJECT_ALIASES)
+    landing, seen = str(tmp_path / "landing"), dt.datetime(2024, 2, 9)
+    for k in range(2):  # the same row again, beside a new one
+        _write_file(spark, landing, f"part-{k}", [_row(1, "01", "100", seen), _row(k + 2, "01", "5", seen)])
+    query = sj.start_monthly_actuals(_stream(spark, landing), projects, aliases, _rates(spark),
+                                     str(tmp_path / "monthly"), str(tmp_path / "ckpt"))
+    sj.await_done(query)
+    assert [p["stateOperators"] for p in query.recentProgress if p["numInputRows"]] == [[], []]
+    assert sinks.read_latest(spark, str(tmp_path / "monthly")).first()["n_rows"] == 3
