@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from budgetmart.functions.amounts import is_unparseable_amount
 from budgetmart.functions.periods import days_after, month_end, period_reason
 from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX, file_token
-from budgetmart.operators.joins import broadcast_if_small
+from budgetmart.operators.joins import broadcast_if_small, keep_small
+from budgetmart.operators.row_hash import ROW_HASH, with_row_hash
 from budgetmart.operators.silver import SILVER_BUDGET_COLUMNS, SILVER_EXPENSE_COLUMNS
 
 OPEN_PERIOD_START = "2025-07-31"
@@ -125,10 +126,16 @@ def unparseable_amounts(expense_rows: DataFrame) -> DataFrame:
 
 
 def duplicate_expense_rows(expense_rows: DataFrame) -> DataFrame:
-    """Raw expense rows landed more than once, identical in every column (NaN equals NaN)."""
-    cols = expense_rows.columns
-    return (expense_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
-            .filter(F.col("n_copies") > 1))
+    """Raw expense rows landed more than once, identical in every column (NaN equals NaN).
+
+    Hashes are counted first, so only rows that can have a copy are grouped by
+    all their columns.
+    """
+    cols, row_hash = expense_rows.columns, ROW_HASH[0]
+    hashed = with_row_hash(expense_rows)
+    repeated = keep_small(hashed.groupBy(row_hash).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(row_hash))
+    return (hashed.join(broadcast_if_small(repeated), row_hash, "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).filter(F.col("n_copies") > 1))
 
 
 def currency_mismatches(tagged_expenses: DataFrame) -> DataFrame:
