@@ -134,7 +134,8 @@ def changed_rows(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     merging the same rows again writes nothing.
     """
     columns = [*RAW_ORDER, *(c for c in updates.columns if c not in (*MERGE_KEY, *RAW_ORDER))]
-    newest = updates.groupBy(*MERGE_KEY).agg(F.max(F.struct(*columns)).alias("_new"))
+    # Most keys have one row, so sorting them by key before the shuffle would only fill memory.
+    newest = updates.repartition(*MERGE_KEY).groupBy(*MERGE_KEY).agg(F.max(F.struct(*columns)).alias("_new"))
     if stored is not None:
         held = stored.select(*(F.col(c).alias(f"_held_{c}") for c in MERGE_KEY), F.struct(*columns).alias("_held"))
         same_key = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in MERGE_KEY]
