@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetmart.operators.joins import broadcast_if_small
+from budgetmart.operators.row_hash import ROW_HASH, with_row_hash
 from budgetmart.operators.silver import expense_rows_prepared
 from budgetmart.operators.versions import LATEST_VERSION_SQL
 
@@ -25,12 +26,13 @@ def actual_rows(expense_rows: DataFrame, projects: DataFrame, aliases: DataFrame
                 rates: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Distinct raw expense rows, prepared as silver, keeping only dated rows.
 
-    The distinct runs on the raw rows (all ten columns, so one hot project
-    still spreads over every reducer); Spark aggregates partially before the
-    shuffle.
+    Equal rows meet by a hash over all their columns, so one hot project still
+    spreads over every reducer and the shuffle carries only the columns that a
+    report reads.
     """
-    prepared = expense_rows_prepared(expense_rows.distinct(), projects, aliases, rates, lookup=lookup)
-    return prepared.filter(F.col("date").isNotNull())
+    prepared = expense_rows_prepared(with_row_hash(expense_rows), projects, aliases, rates, tuple(ROW_HASH), lookup)
+    dated = prepared.filter(F.col("date").isNotNull())
+    return dated.repartition(*ROW_HASH).dropDuplicates(ROW_HASH).drop(*ROW_HASH)
 
 
 def monthly_actuals(actuals: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from budgetmart.plans import jobs
+from budgetmart.plans import incremental, jobs
 from budgetmart.plans.layers import Layers
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -41,3 +41,21 @@ def test_reports_have_no_cross_or_nested_loop_joins(spark, small_dir):
                  "dimension_key_integrity", "convert_at_dated_rate", "reporting_gaps", "budget_coverage"):
         plan = _plan(getattr(jobs, name)(spark, small_dir))
         assert "NestedLoop" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_reports_shuffle_only_the_columns_they_read(spark, small_dir):
+    plan = jobs.monthly_spend_pivot(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    dealt = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    assert "amount_eur" in plan[dealt + 1] and "department" not in plan[dealt + 1]
+
+
+def test_merge_picks_winners_after_the_shuffle(spark, small_dir):
+    """Rows of mostly different keys are not sorted in memory by the tasks that read them."""
+    plan = _plan(incremental.changed_rows(None, incremental.merge_rows(Layers(spark, small_dir))))
+    assert plan.count("Exchange hashpartitioning(source_file") == 1
+    assert plan.rindex("Aggregate(key=[source_file") < plan.index("Exchange hashpartitioning(source_file")
+
+
+def test_only_rows_that_can_have_a_copy_are_grouped_whole(spark, small_dir):
+    plan = _plan(jobs.duplicate_expense_rows(spark, small_dir))
+    assert plan.rindex("Aggregate(keys=[source_file") < plan.index("LeftSemi")
