@@ -1,12 +1,13 @@
 """Content-addressed web archive: payload bytes once, exact record headers for every record.
 
-An archive folder holds ``payloads``, WARC files with one record for each
+An archive folder holds ``payloads``, gzipped WARC files with one record for each
 distinct payload, and ``records``, a table with the header text of every record
 and the digest of its payload.  Joining both gives the original records back.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -67,7 +68,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
         line("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), F.col("digest"), F.lit(">"))),
         line("Content-Length", size.cast("string")), F.lit(LINE), F.col("payload").cast("string"))
     (kept.select(stored).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE)
-     .text(f"{path}/payloads"))
+     .option("compression", "gzip").text(f"{path}/payloads"))
 
 
 def split_records(data: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -94,7 +95,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for fields, block in split_records(memoryview(content.as_py())):
+                for fields, block in split_records(memoryview(gzip.decompress(content.as_py()))):
                     digest = hashlib.sha256(block).hexdigest()
                     if fields["WARC-Record-ID"] != f"<urn:sha256:{digest}>":
                         raise ValueError(f"{fields['WARC-Record-ID']} has other bytes than its digest says")

@@ -140,6 +140,13 @@ def test_archive_gives_every_record_back(spark, tmp_path):
         assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"]) and ("WARC-Profile" in fields) == (page_id == 1)
 
 
+def test_archive_takes_less_room_than_its_payloads(spark, tmp_path):
+    html = "<p>a line of a page</p>\n" * 2000
+    warc.write_archive(spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string"), str(tmp_path / "a"))
+    assert sum(file.stat().st_size for file in (tmp_path / "a" / "payloads").glob("part-*")) < len(html) / 4
+    assert bytes(warc.read_archive(spark, str(tmp_path / "a")).first()["payload"]) == html.encode()
+
+
 def test_groups_are_the_texts_with_similar_shingles(docs, odd_ids):
     rows = {r["doc_id"]: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert len(rows) == len(TEXTS)
