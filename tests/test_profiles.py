@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
@@ -62,6 +62,34 @@ def test_dependencies_at_the_limit_and_with_missing_values(spark):
     assert ("a", "b") not in {(r.determinant, r.dependent) for r in strict}
 
 
+def test_dependencies_with_frequent_values_equal_a_plain_count(spark):
+    # Half of the amounts are missing; a note follows the amount, and for missing ones the day.
+    rows = [(None if i % 2 else i % 90, i % 7, (i % 7 if i % 2 else i % 90) + (i % 301 == 0), i // 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "amount int, day int, note int, entry int")
+    expected = {}
+    for size in range(3):
+        for left in combinations(range(4), size):
+            for right in set(range(4)) - set(left):
+                groups = defaultdict(Counter)
+                for row in rows:
+                    groups[tuple(row[k] for k in left)][row[right]] += 1
+                broken = sum(sum(group.values()) - max(group.values()) for group in groups.values())
+                if broken <= 6 and not any(set(part) <= set(left) and to == right for part, to in expected):
+                    expected[left, right] = (broken, len(groups))
+    names = {(",".join(table.columns[k] for k in left), table.columns[right]): n for (left, right), n in expected.items()}
+    assert names["amount,day", "note"][0] > 0
+    assert {(r.determinant, r.dependent): (r.violations, r.n_values)
+            for r in dependencies.column_dependencies(spark, {"t": table}).collect()} == names
+
+
+def test_dependencies_shuffle_the_rows_and_not_each_candidate(spark, monkeypatch):
+    plans, count = [], dependencies._broken
+    monkeypatch.setattr(dependencies, "_broken", lambda rows, by_home, *more: plans.append((by_home, count(rows, by_home, *more))) or plans[-1][1])
+    dependencies.column_dependencies(spark, {"t": spark.range(400).selectExpr("id", "id % 50 as a", "id % 60 as b")}).collect()
+    dealt = [frame._jdf.queryExecution().executedPlan().toString() for by_home, frame in plans if by_home]
+    assert dealt and not any("Exchange" in line and "key_1" in line for plan in dealt for line in plan.splitlines())
+
+
 def test_every_level_from_summaries_is_within_its_bounds(spark, odd_dir):
     rows = reporting.actual_rows(*(getattr(Layers(spark, odd_dir), name) for name in ("expense_rows", "projects", "aliases", "rates")))
     groups = defaultdict(list)
