@@ -10,7 +10,7 @@ from budgetmart.plans.landing import in_landing_folders, with_file_status
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import write_table
 from budgetmart.session import work_path
-from budgetmart.sources.files import DECODED_SCHEMA, decode_budget_files, decode_in_memory
+from budgetmart.sources.files import DECODED_SCHEMA, decode_budget_files, decode_in_memory, spread_files
 from budgetmart.sources.tables import read_table
 
 #: What makes two rows of a file the same.
@@ -30,8 +30,8 @@ def decode_deliveries(files: DataFrame, path: str) -> DataFrame:
     """
     named = files.where(F.octet_length("content") > 0).select(
         F.col("delivery_id").cast("string").alias("path"), F.col("delivered_at").cast("timestamp").alias("landed_at"), "is_budget", "content")
-    budget = decode_budget_files(named.where("is_budget")).withColumnRenamed("path", "delivery")
-    expenses = (named.where("not is_budget").select("path", F.col("landed_at").alias("modificationTime"), "content")
+    budget = decode_budget_files(spread_files(named.where("is_budget"))).withColumnRenamed("path", "delivery")
+    expenses = (spread_files(named.where("not is_budget").select("path", F.col("landed_at").alias("modificationTime"), "content"))
                 .mapInPandas(decode_in_memory, DECODED_SCHEMA).withColumnRenamed("source_file", "delivery"))
     cells = write_table(budget.unionByName(expenses, allowMissingColumns=True), path)
     damaged = cells.where("error is not null").select("delivery").distinct()

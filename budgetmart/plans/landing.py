@@ -10,7 +10,7 @@ from budgetmart.operators.bronze import BUDGET_SUFFIX, EXPENSE_SUFFIX
 from budgetmart.plans.layers import Layers
 from budgetmart.plans.sinks import folder_key, write_table
 from budgetmart.session import work_path
-from budgetmart.sources.files import DECODED_SCHEMA, decode_budget_files, decode_in_memory
+from budgetmart.sources.files import DECODED_SCHEMA, decode_budget_files, decode_in_memory, spread_files
 from budgetmart.sources.tables import read_table
 
 COLUMNS = {"path": "string", "status": "string", "id": "bigint", "year": "int", "month": "string", "department": "string",
@@ -67,9 +67,9 @@ def ingest_landing_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = files.select("path", "project_token", "country", "original_currency")
     out = work_path(spark, "landing_bronze", folder_key(tables_dir), unique=True)
 
-    budget = write_table(decode_budget_files(open_files.where("is_budget")), f"{out}/budget_cells")
+    budget = write_table(decode_budget_files(spread_files(open_files.where("is_budget"))), f"{out}/budget_cells")
     databases = open_files.where("not is_budget").select("path", F.col("landed_at").alias("modificationTime"), "content")
-    expenses = write_table(databases.mapInPandas(decode_in_memory, DECODED_SCHEMA), f"{out}/expense_cells").withColumn(
+    expenses = write_table(spread_files(databases).mapInPandas(decode_in_memory, DECODED_SCHEMA), f"{out}/expense_cells").withColumn(
         "path", F.concat(F.lit("landing/expenses/"), "source_file"))
 
     bad = budget.where("error is not null").select("path").union(expenses.where("error is not null").select("path")).distinct()

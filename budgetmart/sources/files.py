@@ -96,6 +96,11 @@ def parse_budget_file(content: bytes) -> list[dict[str, str | None]]:
     return [empty | {name: cell or None for name, cell in zip(names, line, strict=False) if name in empty} for line in lines]
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal whole files evenly over the cores: they are small to move, but each takes long to decode."""
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, 1))
+
+
 def decode_budget_files(files: DataFrame) -> DataFrame:
     """Every data line of ``files`` (path, landed_at, content) as text cells; one row with an ``error`` for a bad file.
 

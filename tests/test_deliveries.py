@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from budgetmart.plans import audited, deliveries, gold_changes, schema_drift
 from budgetmart.plans.landing import ingest_landing_folders
@@ -122,6 +123,15 @@ def plain_totals(sent: list) -> dict:
     return {key: tuple(values) for key, values in out.items()}
 
 
+def test_files_are_decoded_by_several_tasks(spark, sent, tmp_path):
+    # All deliveries come from one partition, as from a table of one small file.
+    rows = [(i, path, at, content) for i, path, at, content, _ in sent]
+    files = spark.createDataFrame(rows, LANDING_DELIVERIES).coalesce(1).withColumn("is_budget", F.col("path").startswith("landing/budget/"))
+    deliveries.decode_deliveries(files.where("is_budget"), str(tmp_path / "cells"))
+    written = spark.read.parquet(str(tmp_path / "cells")).select(F.input_file_name().alias("file")).distinct().count()
+    assert written > 1
+
+
 def test_stream_follows_deliveries_across_stops(spark, sent, tables, tmp_path):
     from budgetmart.operators.currency import rate_table
     source, target, checkpoint = (str(tmp_path / name) for name in ("source", "target", "checkpoint"))
