@@ -189,6 +189,8 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
 
     Only documents longer than ``capacity`` are cut, and only their first piece
     may be shorter.  Null text counts as empty: its piece holds the end id.
+    The pieces are written once, so that a later Python step doesn't run in the
+    same tasks, with a second process beside each one that holds a vocabulary.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
@@ -208,7 +210,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
                 [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return stage(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES), "pieces")
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

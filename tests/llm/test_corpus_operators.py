@@ -82,6 +82,11 @@ def test_packing_places_every_piece_once_and_leaves_little_room(spark, docs, enc
     assert packing.pack_pieces(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def test_pieces_are_ranked_apart_from_cutting_them(docs):
+    # Python steps in a row would double the Python processes of every task.
+    assert "MapInArrow" not in packing.token_pieces(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def least_sequences(counts: dict[int, int], capacity: int) -> int:
     """A number of sequences that no packing can go below.
 
